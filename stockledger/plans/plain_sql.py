@@ -307,3 +307,334 @@ LEFT JOIN bulk_lookup b ON d.product_gtin = b.gtin"""
 
 PRODUCT_LEDGER_REFRESH = PRODUCT_INVENTORY_REPORT
 MATERIAL_LEDGER_REFRESH = MATERIAL_STOCK_SUMMARY
+
+
+# Audits of the raw sheets.
+
+ORPHAN_MOVEMENTS = """
+SELECT c.* FROM product_changes c
+WHERE c.inventory_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM product_log l WHERE l.inventory_id = c.inventory_id)"""
+
+IGNORED_EARLY_MOVEMENTS = """
+SELECT c.inventory_id, c.time, c.quantity_change_unit, c.quantity_change_net_weight,
+       c.quantity_change_gross_weight,
+       (SELECT min(l.time) FROM product_log l WHERE l.inventory_id = c.inventory_id) AS earliest_record_time
+FROM product_changes c
+WHERE EXISTS (SELECT 1 FROM product_log l WHERE l.inventory_id = c.inventory_id)
+  AND (c.time IS NULL
+       OR NOT EXISTS (SELECT 1 FROM product_log l WHERE l.inventory_id = c.inventory_id AND l.time < c.time))"""
+
+DUPLICATE_MOVEMENT_ENTRIES = """
+SELECT inventory_id, time, quantity_change_unit, quantity_change_net_weight, quantity_change_gross_weight,
+       stage_change, count(*) AS copies
+FROM product_changes GROUP BY ALL HAVING count(*) >= 2"""
+
+REPEATED_OPENING_RECORDS = """
+SELECT inventory_id, count(*) AS records,
+       count(*) FILTER (WHERE lower(status) IS DISTINCT FROM 'closed') AS open_records,
+       count(DISTINCT time) AS distinct_times
+FROM product_log WHERE inventory_id IS NOT NULL
+GROUP BY inventory_id HAVING count(*) > 1"""
+
+PACK_DATE_ISSUES = f"""
+SELECT inventory_id, pack_on_date, issue FROM (
+  SELECT inventory_id, pack_on_date,
+         CASE WHEN pack_on_date IS NULL OR pack_on_date = '' OR pack_on_date = 'NA' THEN 'missing'
+              WHEN pd IS NULL THEN 'unparsable'
+              WHEN pd > {AS_OF} THEN 'future' END AS issue
+  FROM (SELECT *, {_pack_date('pack_on_date')} AS pd FROM product_log) p
+) x WHERE issue IS NOT NULL"""
+
+UNMAPPED_STOCK_ITEMS = f"""{_PRODUCT_CHAIN}
+SELECT inventory_id, internal_sku, product_status, quantity_unit, net_weight FROM product_inv i
+WHERE i.internal_sku IS NULL OR NOT EXISTS (
+  SELECT 1 FROM gtin_skus g
+  WHERE g.sku_labelled = i.internal_sku OR g.sku_packaged = i.internal_sku OR g.sku_bulk = i.internal_sku)"""
+
+SKU_MAP_FANOUT = """
+SELECT tier, sku, count(*) AS map_rows,
+       COALESCE(list(DISTINCT gtin ORDER BY gtin) FILTER (WHERE gtin IS NOT NULL), CAST([] AS VARCHAR[])) AS gtins
+FROM (SELECT 'labelled' AS tier, sku_labelled AS sku, gtin FROM gtin_skus
+      UNION ALL SELECT 'packaged', sku_packaged, gtin FROM gtin_skus
+      UNION ALL SELECT 'bulk', sku_bulk, gtin FROM gtin_skus) s
+WHERE sku IS NOT NULL GROUP BY tier, sku HAVING count(*) > 1"""
+
+CUSTOMER_SKU_CONFLICTS = f"""WITH {_OPEN_LINES}
+SELECT c.customer_sku, c.map_rows, c.gtins,
+       (SELECT count(*) FROM open_lines o WHERE o.customer_sku = c.customer_sku) AS open_lines
+FROM (SELECT customer_sku, count(*) AS map_rows,
+             COALESCE(list(DISTINCT product_gtin ORDER BY product_gtin) FILTER (WHERE product_gtin IS NOT NULL),
+                      CAST([] AS VARCHAR[])) AS gtins
+      FROM customer_skus WHERE customer_sku IS NOT NULL GROUP BY customer_sku HAVING count(*) > 1) c"""
+
+UNMAPPED_ORDER_LINES = f"""WITH {_OPEN_LINES}
+SELECT po_number, customer_sku, product_name, po_shipdate, quantity_unit FROM open_lines o
+WHERE o.customer_sku IS NULL
+   OR NOT EXISTS (SELECT 1 FROM customer_skus c WHERE c.customer_sku = o.customer_sku)"""
+
+SHIP_DATE_ISSUES = f"""
+SELECT po_shipdate, count(*) AS lines, count(*) FILTER (WHERE lower(status) = 'not started') AS open_lines
+FROM planned_shipments WHERE {_ship_date('po_shipdate')} IS NULL GROUP BY po_shipdate"""
+
+WEIGHT_ENTRY_MISMATCH = """
+SELECT inventory_id, gross_weight, quantity_gram, tare_weight,
+       CAST(gross_weight - quantity_gram - tare_weight AS DECIMAL(12,2)) AS difference
+FROM product_log
+WHERE gross_weight IS NOT NULL AND quantity_gram IS NOT NULL AND tare_weight IS NOT NULL
+  AND gross_weight <> quantity_gram + tare_weight"""
+
+FUTURE_DATED_MOVEMENTS = f"""
+SELECT *, CAST(date_diff('day', {AS_OF}, CAST(time AS DATE)) AS INTEGER) AS days_ahead
+FROM product_changes WHERE CAST(time AS DATE) > {AS_OF}"""
+
+CLOSED_WITH_STOCK = f"""WITH {_PRODUCT_SUMS},
+{_PRODUCT_BALANCES.replace("product_bal AS", "closed_bal AS").replace(
+    "WHERE lower(l.status) IS DISTINCT FROM 'closed'", "WHERE lower(l.status) = 'closed'")}
+SELECT inventory_id, time, unit_rt, net_weight_rt FROM closed_bal
+WHERE COALESCE(unit_rt <> 0, FALSE) OR COALESCE(net_weight_rt <> 0, FALSE)"""
+
+NAME_VARIANT_GROUPS = """
+WITH names AS (
+  SELECT product_name, 1 AS line, 0 AS fc FROM planned_shipments WHERE product_name IS NOT NULL
+  UNION ALL SELECT product_name, 0, 1 FROM production_forecast WHERE product_name IS NOT NULL
+)
+SELECT norm_name, list(DISTINCT product_name ORDER BY product_name) AS spellings,
+       CAST(sum(line) AS BIGINT) AS lines, CAST(sum(fc) AS BIGINT) AS forecast_rows
+FROM (SELECT *, regexp_replace(regexp_replace(lower(product_name), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')
+             AS norm_name FROM names) n
+GROUP BY norm_name HAVING count(DISTINCT product_name) > 1"""
+
+
+def _quality(table: str, first: str, timed: bool) -> str:
+    checks = [
+        f"SELECT '{table}' AS table_name, 'null_key' AS check_name, "
+        f"(SELECT count(*) FROM {table} WHERE {first} IS NULL) AS failing",
+        f"SELECT '{table}', 'repeated_rows', "
+        f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d)",
+    ]
+    if timed:
+        checks.append(f"SELECT '{table}', 'null_time', (SELECT count(*) FROM {table} WHERE time IS NULL)")
+    return " UNION ALL ".join(checks)
+
+
+INPUT_QUALITY_SUMMARY = " UNION ALL ".join(
+    _quality(t, first, timed)
+    for t, first, timed in [
+        ("product_log", "inventory_id", True),
+        ("product_changes", "inventory_id", True),
+        ("material_log", "nc_inventory_id", True),
+        ("material_changes", "ncinventory_id", True),
+        ("gtin_skus", "gtin", False),
+        ("customer_skus", "customer_sku", False),
+        ("production_forecast", "product_gtin", False),
+        ("planned_shipments", "status", False),
+    ]
+)
+
+# Open-order reports.
+
+OVERDUE_OPEN_ORDERS = f"""WITH {_OPEN_LINES}
+SELECT po_number, customer_sku, product_name, po_shipdate, quantity_unit, receiver,
+       CAST(date_diff('day', po_shipdate, {AS_OF}) AS INTEGER) AS days_overdue
+FROM open_lines WHERE po_shipdate < {AS_OF}"""
+
+WEEKLY_OPEN_DEMAND = f"""WITH {_OPEN_LINES}
+SELECT CAST(date_trunc('week', po_shipdate) AS DATE) AS week, product_name, count(*) AS lines,
+       CAST(sum(quantity_unit) AS DECIMAL(18,1)) AS quantity_unit
+FROM open_lines GROUP BY ALL"""
+
+OPEN_DEMAND_BY_REGION = f"""WITH {_OPEN_LINES}
+SELECT cra, CAST(date_trunc('month', po_shipdate) AS DATE) AS month, count(*) AS lines,
+       CAST(sum(quantity_unit) AS DECIMAL(18,1)) AS quantity_unit, CAST(sum(cases) AS DECIMAL(18,1)) AS cases
+FROM open_lines GROUP BY ALL"""
+
+OPEN_DEMAND_BY_CHANNEL = f"""WITH {_OPEN_LINES}
+SELECT sales_stream, distributor_stream, count(DISTINCT po_number) AS orders, count(*) AS lines,
+       CAST(sum(quantity_unit) AS DECIMAL(18,1)) AS quantity_unit
+FROM open_lines GROUP BY ALL"""
+
+RECEIVER_OPEN_DEMAND = f"""WITH {_OPEN_LINES}
+SELECT receiver, count(DISTINCT po_number) AS orders, count(*) AS lines,
+       CAST(sum(quantity_unit) AS DECIMAL(18,1)) AS quantity_unit,
+       min(po_shipdate) AS first_shipdate, max(po_shipdate) AS last_shipdate
+FROM open_lines GROUP BY receiver"""
+
+FORECAST_WITHOUT_ORDERS = f"""WITH {_OPEN_LINES},{_ORDER_SUMMARY},{_DEMAND}
+SELECT CASE WHEN po_qty_unit IS NULL THEN 'forecast_only' ELSE 'orders_only' END AS side,
+       product_gtin, product_name,
+       CASE WHEN po_qty_unit IS NULL THEN threshold_qty_unit ELSE po_qty_unit END AS quantity
+FROM demand WHERE po_qty_unit IS NULL OR threshold_qty_unit IS NULL"""
+
+# Movement analytics with exact answers.
+
+_PRODUCT_PAIRS = """
+pairs AS (
+  SELECT c.inventory_id, l.time AS record_time, l.internal_sku, c.time, c.quantity_change_unit,
+         c.quantity_change_gross_weight
+  FROM product_changes c JOIN product_log l ON c.inventory_id = l.inventory_id AND c.time > l.time
+)"""
+
+HEAVY_HITTER_ITEMS = """
+SELECT inventory_id, count(*) / (SELECT count(*) FROM product_changes WHERE inventory_id IS NOT NULL) AS share
+FROM product_changes WHERE inventory_id IS NOT NULL GROUP BY inventory_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM product_changes WHERE inventory_id IS NOT NULL)"""
+
+TOP_MOVING_ITEMS = """
+SELECT CAST(row_number() OVER (ORDER BY gross_moved DESC, inventory_id ASC) AS INTEGER) AS rank,
+       inventory_id, movements, gross_moved
+FROM (SELECT inventory_id, count(*) AS movements,
+             CAST(COALESCE(sum(abs(quantity_change_gross_weight)), 0) AS DECIMAL(18,2)) AS gross_moved
+      FROM product_changes WHERE inventory_id IS NOT NULL GROUP BY inventory_id) t
+QUALIFY rank <= 100"""
+
+DAILY_MOVEMENT_VOLUME = """
+SELECT CAST(time AS DATE) AS day, count(*) AS movements, count(DISTINCT inventory_id) AS items,
+       CAST(COALESCE(sum(quantity_change_gross_weight) FILTER (WHERE quantity_change_gross_weight < 0), 0)
+            AS DECIMAL(18,2)) AS gross_out,
+       CAST(COALESCE(sum(quantity_change_gross_weight) FILTER (WHERE quantity_change_gross_weight > 0), 0)
+            AS DECIMAL(18,2)) AS gross_in
+FROM product_changes WHERE time IS NOT NULL GROUP BY 1"""
+
+MONTHLY_SKU_FLOW = f"""WITH {_PRODUCT_PAIRS}
+SELECT CAST(date_trunc('month', time) AS DATE) AS month, internal_sku, count(*) AS pairs,
+       CAST(COALESCE(sum(quantity_change_unit) FILTER (WHERE quantity_change_unit > 0), 0) AS DECIMAL(18,1)) AS units_in,
+       CAST(COALESCE(sum(quantity_change_unit) FILTER (WHERE quantity_change_unit < 0), 0) AS DECIMAL(18,1)) AS units_out,
+       CAST(COALESCE(sum(quantity_change_gross_weight), 0) AS DECIMAL(18,2)) AS gross_change
+FROM pairs GROUP BY 1, 2"""
+
+LOCATION_STOCK_SUMMARY = f"""{_PRODUCT_CHAIN}
+SELECT location, product_status, count(*) AS items, CAST(sum(quantity_unit) AS DECIMAL(18,1)) AS quantity_unit,
+       CAST(sum(net_weight) AS DECIMAL(18,2)) AS net_weight
+FROM product_inv GROUP BY ALL"""
+
+SHELF_AGE_BUCKETS = f"""{_PRODUCT_CHAIN},
+aged AS (
+  SELECT i.quantity_unit, i.net_weight,
+         date_diff('day', {_pack_date('i.pack_on_date')}, {AS_OF}) AS age
+  FROM product_inv i JOIN gtin_skus g ON i.internal_sku = g.sku_labelled
+  WHERE i.product_status = 'in-vault'
+),
+bucketed AS (
+  SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age < 0 THEN 'future' WHEN age <= 30 THEN '0-30'
+              WHEN age <= 90 THEN '31-90' WHEN age <= 180 THEN '91-180' WHEN age <= 365 THEN '181-365'
+              ELSE 'over_365' END AS bucket, quantity_unit, net_weight
+  FROM aged
+)
+SELECT b.bucket, count(x.bucket) AS rows,
+       CAST(COALESCE(sum(x.quantity_unit), 0) AS DECIMAL(18,1)) AS quantity_unit,
+       CAST(COALESCE(sum(x.net_weight), 0) AS DECIMAL(18,2)) AS net_weight
+FROM (VALUES ('unknown'), ('future'), ('0-30'), ('31-90'), ('91-180'), ('181-365'), ('over_365')) b(bucket)
+LEFT JOIN bucketed x ON x.bucket = b.bucket GROUP BY b.bucket"""
+
+LOT_TRACE = f"""{_PRODUCT_CHAIN},
+cur AS (
+  SELECT lot_number, CAST(sum(quantity_unit) AS DECIMAL(18,1)) AS current_units,
+         CAST(sum(net_weight) AS DECIMAL(18,2)) AS current_net,
+         list(DISTINCT location ORDER BY location) FILTER (WHERE location IS NOT NULL) AS locations
+  FROM product_inv WHERE lot_number IS NOT NULL GROUP BY lot_number
+)
+SELECT l.lot_number, l.records, l.items, l.first_opened, c.current_units, c.current_net,
+       COALESCE(c.locations, CAST([] AS VARCHAR[])) AS locations
+FROM (SELECT lot_number, count(*) AS records, count(DISTINCT inventory_id) AS items, min(time) AS first_opened
+      FROM product_log WHERE lot_number IS NOT NULL GROUP BY lot_number) l
+LEFT JOIN cur c ON l.lot_number = c.lot_number"""
+
+RETIRED_DEPLETED_ITEMS = f"""WITH {_PRODUCT_SUMS},{_PRODUCT_BALANCES},{_PRODUCT_STATUS}
+SELECT inventory_id, time, real_time,
+       CAST(date_diff('day', CAST(real_time AS DATE), {AS_OF}) AS INTEGER) AS days_idle
+FROM product_stat
+WHERE status_rt = 'outside-vault' AND date_diff('day', CAST(real_time AS DATE), {AS_OF}) > 31"""
+
+SKU_TURNOVER = f"""{_PRODUCT_CHAIN},{_PRODUCT_PAIRS},
+hand AS (
+  SELECT internal_sku,
+         CAST(sum(quantity_unit) FILTER (WHERE product_status = 'in-vault') AS DECIMAL(18,1)) AS on_hand
+  FROM product_inv WHERE internal_sku IS NOT NULL GROUP BY internal_sku
+),
+drawn AS (
+  SELECT internal_sku, -sum(quantity_change_unit) FILTER (WHERE quantity_change_unit < 0) AS drawn
+  FROM pairs
+  WHERE internal_sku IS NOT NULL AND CAST(time AS DATE) >= {AS_OF} - INTERVAL 365 DAY AND CAST(time AS DATE) < {AS_OF}
+  GROUP BY internal_sku
+)
+SELECT h.internal_sku, h.on_hand, CAST(COALESCE(d.drawn, 0) AS DECIMAL(18,1)) AS drawn_365,
+       CASE WHEN h.on_hand > 0 THEN CAST(COALESCE(d.drawn, 0) AS DOUBLE) / CAST(h.on_hand AS DOUBLE) END AS turnover
+FROM hand h LEFT JOIN drawn d ON h.internal_sku = d.internal_sku"""
+
+MATERIAL_USAGE_BY_CATEGORY = """
+SELECT lower(regexp_replace(l.category, '^\\s+|\\s+$', '', 'g')) AS category,
+       CAST(date_trunc('month', c.time) AS DATE) AS month, count(*) AS pairs,
+       CAST(COALESCE(-sum(c.quantity_change_unit) FILTER (WHERE c.quantity_change_unit < 0), 0) AS DECIMAL(18,1))
+         AS units_used
+FROM material_changes c JOIN material_log l ON c.ncinventory_id = l.nc_inventory_id AND c.time > l.time
+GROUP BY 1, 2"""
+
+GTIN_SKU_GROUPS = """
+WITH RECURSIVE edges AS (
+  SELECT gtin, 'labelled:' || sku_labelled AS node FROM gtin_skus WHERE gtin IS NOT NULL AND sku_labelled IS NOT NULL
+  UNION SELECT gtin, 'packaged:' || sku_packaged FROM gtin_skus WHERE gtin IS NOT NULL AND sku_packaged IS NOT NULL
+  UNION SELECT gtin, 'bulk:' || sku_bulk FROM gtin_skus WHERE gtin IS NOT NULL AND sku_bulk IS NOT NULL
+),
+near AS (SELECT DISTINCT a.gtin AS g1, b.gtin AS g2 FROM edges a JOIN edges b ON a.node = b.node),
+reach(start, g) AS (
+  SELECT DISTINCT gtin, gtin FROM gtin_skus WHERE gtin IS NOT NULL
+  UNION SELECT r.start, n.g2 FROM reach r JOIN near n ON r.g = n.g1
+)
+SELECT start AS gtin, min(g) AS group_gtin, count(DISTINCT g) AS group_size FROM reach GROUP BY start"""
+
+# Movement history.
+
+STOCK_AS_OF = f"""
+WITH sums AS (
+  SELECT c.inventory_id, sum(c.quantity_change_unit) AS du, sum(c.quantity_change_gross_weight) AS dg,
+         sum(c.quantity_change_net_weight) AS dn
+  FROM product_changes c JOIN product_log l
+    ON c.inventory_id = l.inventory_id AND c.time > l.time AND c.time <= CAST({AS_OF} AS TIMESTAMP)
+       AND l.time <= CAST({AS_OF} AS TIMESTAMP)
+  GROUP BY c.inventory_id
+)
+SELECT l.inventory_id, l.time,
+  CAST(l.number_of_unit + COALESCE(s.du, 0) AS DECIMAL(10,1)) AS unit_rt,
+  CAST(l.gross_weight + COALESCE(s.dg, 0) AS DECIMAL(10,2)) AS gross_weight_rt,
+  CAST(CASE WHEN lower(l.calculation_method) = 'net' THEN l.quantity_gram + COALESCE(s.dn, 0)
+            WHEN lower(l.calculation_method) = 'gross' AND l.quantity_gram + COALESCE(s.dg, 0) + l.tare_weight = 0 THEN 0
+            WHEN lower(l.calculation_method) = 'gross' AND l.quantity_gram + COALESCE(s.dg, 0) >= 0
+                 THEN l.quantity_gram + COALESCE(s.dg, 0) END AS DECIMAL(10,2)) AS net_weight_rt
+FROM product_log l LEFT JOIN sums s ON l.inventory_id = s.inventory_id
+WHERE l.time <= CAST({AS_OF} AS TIMESTAMP) AND lower(l.status) IS DISTINCT FROM 'closed'"""
+
+ITEM_MOVEMENT_STATEMENT = f"""WITH {_PRODUCT_PAIRS}
+SELECT inventory_id, record_time, time, quantity_change_unit, quantity_change_gross_weight,
+       CAST(COALESCE(sum(quantity_change_unit) OVER w, 0) AS DECIMAL(18,1)) AS running_unit_change,
+       CAST(COALESCE(sum(quantity_change_gross_weight) OVER w, 0) AS DECIMAL(18,2)) AS running_gross_change
+FROM pairs
+WINDOW w AS (PARTITION BY inventory_id ORDER BY time RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+DAILY_ITEM_BALANCES = f"""WITH {_PRODUCT_PAIRS},
+days AS (
+  SELECT inventory_id, CAST(time AS DATE) AS day, COALESCE(sum(quantity_change_unit), 0) AS u,
+         COALESCE(sum(quantity_change_gross_weight), 0) AS g
+  FROM pairs GROUP BY 1, 2
+)
+SELECT inventory_id, day, CAST(u AS DECIMAL(18,1)) AS units_moved, CAST(g AS DECIMAL(18,2)) AS gross_moved,
+       CAST(sum(u) OVER w AS DECIMAL(18,1)) AS end_unit_change, CAST(sum(g) OVER w AS DECIMAL(18,2)) AS end_gross_change
+FROM days WINDOW w AS (PARTITION BY inventory_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+NEGATIVE_BALANCE_EPISODES = f"""WITH {_PRODUCT_PAIRS},
+running AS (
+  SELECT DISTINCT inventory_id, time,
+         COALESCE(sum(quantity_change_unit) OVER (PARTITION BY inventory_id ORDER BY time
+                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run
+  FROM pairs
+),
+recs AS (
+  SELECT row_number() OVER () AS rid, inventory_id, time AS record_time, number_of_unit FROM product_log
+  WHERE lower(status) IS DISTINCT FROM 'closed' AND number_of_unit IS NOT NULL
+)
+SELECT r.inventory_id, r.record_time,
+       min(x.time) FILTER (WHERE r.number_of_unit + x.run < 0) AS first_negative_time,
+       CAST(min(r.number_of_unit + x.run) AS DECIMAL(18,1)) AS lowest_unit_balance
+FROM recs r JOIN running x ON r.inventory_id = x.inventory_id
+GROUP BY r.rid, r.inventory_id, r.record_time, r.number_of_unit
+HAVING min(r.number_of_unit + x.run) < 0"""

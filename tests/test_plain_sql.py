@@ -2,7 +2,7 @@
 
 import pytest
 
-from stockledger.plans import demand, material, plain_sql, product
+from stockledger.plans import analytics, audits, demand, history, material, orders, plain_sql, product
 from tests.conftest import data_dir, diff_rows, duckdb_rows, rows_of, same_rows
 
 JOBS = {
@@ -28,9 +28,49 @@ JOBS = {
     "open_order_pick_list": (demand.open_order_pick_list, plain_sql.OPEN_ORDER_PICK_LIST),
     "demand_by_product": (demand.demand_by_product, plain_sql.DEMAND_BY_PRODUCT),
     "demand_plan_refresh": (demand.demand_versus_stock, plain_sql.DEMAND_PLAN_REFRESH),
+    "orphan_movements": (audits.orphan_movements, plain_sql.ORPHAN_MOVEMENTS),
+    "ignored_early_movements": (audits.ignored_early_movements, plain_sql.IGNORED_EARLY_MOVEMENTS),
+    "duplicate_movement_entries": (audits.duplicate_movement_entries, plain_sql.DUPLICATE_MOVEMENT_ENTRIES),
+    "repeated_opening_records": (audits.repeated_opening_records, plain_sql.REPEATED_OPENING_RECORDS),
+    "pack_date_issues": (audits.pack_date_issues, plain_sql.PACK_DATE_ISSUES),
+    "unmapped_stock_items": (audits.unmapped_stock_items, plain_sql.UNMAPPED_STOCK_ITEMS),
+    "sku_map_fanout": (audits.sku_map_fanout, plain_sql.SKU_MAP_FANOUT),
+    "customer_sku_conflicts": (audits.customer_sku_conflicts, plain_sql.CUSTOMER_SKU_CONFLICTS),
+    "unmapped_order_lines": (audits.unmapped_order_lines, plain_sql.UNMAPPED_ORDER_LINES),
+    "ship_date_issues": (audits.ship_date_issues, plain_sql.SHIP_DATE_ISSUES),
+    "weight_entry_mismatch": (audits.weight_entry_mismatch, plain_sql.WEIGHT_ENTRY_MISMATCH),
+    "future_dated_movements": (audits.future_dated_movements, plain_sql.FUTURE_DATED_MOVEMENTS),
+    "closed_with_stock": (audits.closed_with_stock, plain_sql.CLOSED_WITH_STOCK),
+    "name_variant_groups": (audits.name_variant_groups, plain_sql.NAME_VARIANT_GROUPS),
+    "input_quality_summary": (audits.input_quality_summary, plain_sql.INPUT_QUALITY_SUMMARY),
+    "overdue_open_orders": (orders.overdue_open_orders, plain_sql.OVERDUE_OPEN_ORDERS),
+    "weekly_open_demand": (orders.weekly_open_demand, plain_sql.WEEKLY_OPEN_DEMAND),
+    "open_demand_by_region": (orders.open_demand_by_region, plain_sql.OPEN_DEMAND_BY_REGION),
+    "open_demand_by_channel": (orders.open_demand_by_channel, plain_sql.OPEN_DEMAND_BY_CHANNEL),
+    "receiver_open_demand": (orders.receiver_open_demand, plain_sql.RECEIVER_OPEN_DEMAND),
+    "forecast_without_orders": (orders.forecast_without_orders, plain_sql.FORECAST_WITHOUT_ORDERS),
+    "heavy_hitter_items": (analytics.heavy_hitter_items, plain_sql.HEAVY_HITTER_ITEMS),
+    "top_moving_items": (analytics.top_moving_items, plain_sql.TOP_MOVING_ITEMS),
+    "daily_movement_volume": (analytics.daily_movement_volume, plain_sql.DAILY_MOVEMENT_VOLUME),
+    "monthly_sku_flow": (analytics.monthly_sku_flow, plain_sql.MONTHLY_SKU_FLOW),
+    "location_stock_summary": (analytics.location_stock_summary, plain_sql.LOCATION_STOCK_SUMMARY),
+    "shelf_age_buckets": (analytics.shelf_age_buckets, plain_sql.SHELF_AGE_BUCKETS),
+    "lot_trace": (analytics.lot_trace, plain_sql.LOT_TRACE),
+    "retired_depleted_items": (analytics.retired_depleted_items, plain_sql.RETIRED_DEPLETED_ITEMS),
+    "sku_turnover": (analytics.sku_turnover, plain_sql.SKU_TURNOVER),
+    "material_usage_by_category": (analytics.material_usage_by_category, plain_sql.MATERIAL_USAGE_BY_CATEGORY),
+    "gtin_sku_groups": (analytics.gtin_sku_groups, plain_sql.GTIN_SKU_GROUPS),
+    "stock_as_of": (history.stock_as_of, plain_sql.STOCK_AS_OF),
+    "item_movement_statement": (history.item_movement_statement, plain_sql.ITEM_MOVEMENT_STATEMENT),
+    "daily_item_balances": (history.daily_item_balances, plain_sql.DAILY_ITEM_BALANCES),
+    "negative_balance_episodes": (history.negative_balance_episodes, plain_sql.NEGATIVE_BALANCE_EPISODES),
 }
 
 
+# Sheets without such defects legitimately give no rows.
+ALLOWED_EMPTY = {"customer_sku_conflicts", "duplicate_movement_entries"}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_plain_sql(spark, name, folder):
@@ -38,5 +78,5 @@ def test_job_matches_plain_sql(spark, name, folder):
     root = data_dir(folder)
     ours = rows_of(job(spark, root))
     theirs = duckdb_rows(root, sql)
-    assert len(ours) > 0
+    assert len(ours) > 0 or name in ALLOWED_EMPTY
     assert same_rows(ours, theirs), diff_rows(ours, theirs)
