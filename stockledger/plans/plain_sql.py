@@ -638,3 +638,61 @@ SELECT r.inventory_id, r.record_time,
 FROM recs r JOIN running x ON r.inventory_id = x.inventory_id
 GROUP BY r.rid, r.inventory_id, r.record_time, r.number_of_unit
 HAVING min(r.number_of_unit + x.run) < 0"""
+
+# Stored and streamed tables, as the batch rules define their final contents.
+
+STOCK_SNAPSHOT_HISTORY = f"{_PRODUCT_CHAIN} SELECT {AS_OF} AS snapshot_date, * FROM product_inv"
+
+STORED_MOVEMENTS = "SELECT * FROM product_changes"
+
+PRODUCT_BALANCES_WITH_STATUS = f"""WITH {_PRODUCT_SUMS},{_PRODUCT_BALANCES},{_PRODUCT_STATUS}
+SELECT inventory_id, time, unit_rt, gross_weight_rt, net_weight_rt, real_time, status_rt FROM product_stat"""
+
+PRODUCT_ERROR_ALERTS = f"""WITH {_PRODUCT_SUMS},{_PRODUCT_BALANCES},{_PRODUCT_STATUS}
+SELECT inventory_id, time, unit_rt, net_weight_rt, status_rt FROM product_stat
+WHERE starts_with(status_rt, 'error_')"""
+
+OPEN_ORDER_TOTALS = f"""WITH {_OPEN_LINES}
+SELECT product_name, count(*) AS lines, CAST(sum(quantity_unit) AS DECIMAL(18,1)) AS quantity_unit
+FROM open_lines GROUP BY product_name"""
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql}) q) AS row_count"
+
+
+NIGHTLY_TABLE_COUNTS = " UNION ALL ".join(
+    _count(name, sql)
+    for name, sql in [
+        ("product_change_sums", PRODUCT_CHANGE_SUMS),
+        ("product_inventory_report", PRODUCT_INVENTORY_REPORT),
+        ("product_error_report", PRODUCT_ERROR_REPORT),
+        ("labelled_stock_details", LABELLED_STOCK_DETAILS),
+        ("packaged_stock_details", PACKAGED_STOCK_DETAILS),
+        ("bulk_stock_details", BULK_STOCK_DETAILS),
+        ("labelled_stock_summary", LABELLED_STOCK_SUMMARY),
+        ("packaged_stock_summary", PACKAGED_STOCK_SUMMARY),
+        ("bulk_stock_summary", BULK_STOCK_SUMMARY),
+        ("material_change_sums", MATERIAL_CHANGE_SUMS),
+        ("material_inventory_report", MATERIAL_INVENTORY_REPORT),
+        ("material_stock_summary", MATERIAL_STOCK_SUMMARY),
+        ("open_order_lines", OPEN_ORDER_LINES),
+        ("open_order_summary", OPEN_ORDER_SUMMARY),
+        ("open_order_pick_list", OPEN_ORDER_PICK_LIST),
+        ("demand_plan_refresh", DEMAND_PLAN_REFRESH),
+    ]
+)
+
+SHEET_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows"
+    for name in (
+        "product_log",
+        "product_changes",
+        "material_log",
+        "material_changes",
+        "gtin_skus",
+        "customer_skus",
+        "production_forecast",
+        "planned_shipments",
+    )
+)
