@@ -6,6 +6,7 @@ All of these stay inside whole-stage code generation: no Python runs per row.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,3 +78,22 @@ def month_start(c: str | Column) -> Column:
 def week_start(c: str | Column) -> Column:
     """The Monday on or before a date."""
     return F.date_trunc("week", col(c)).cast("date")
+
+
+def exact_sum(c: str | Column, scale: int) -> Column:
+    """Exact sum of a decimal column with ``scale`` fractional digits.
+
+    The values are accumulated as whole units of 10^-scale in a 64-bit
+    integer rather than as wide decimals, so the aggregation buffer stays
+    fixed-width and the arithmetic stays primitive; an overflow raises under
+    ANSI mode. NULLs are skipped and an all-NULL group gives NULL. The result
+    is a decimal(38, scale), to be cast to the reported type.
+    """
+    units = (col(c) * F.lit(10**scale)).cast("long")
+    return F.sum(units).cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))
+
+
+def exact_window_sum(c: str | Column, scale: int, window) -> Column:
+    """``exact_sum`` over a window frame."""
+    units = (col(c) * F.lit(10**scale)).cast("long")
+    return F.sum(units).over(window).cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.expressions import ci_equals, ship_date, tier_sku_column
+from stockledger.functions.expressions import ci_equals, exact_sum, ship_date, tier_sku_column
 from stockledger.operators.skew import broadcast_if_small
 from stockledger.schemas import (
     D18_1,
@@ -53,9 +53,9 @@ def open_order_summary(lines: DataFrame, customer_skus: DataFrame) -> DataFrame:
         F.max("product_gtin").alias("product_gtin"),
         F.concat(F.lit("'"), F.max("case_gtin")).alias("case_gtin"),
         F.max("product_name").alias("product_name"),
-        F.sum("quantity_unit").cast(D18_1).alias("quantity_unit"),
+        exact_sum("quantity_unit", 1).cast(D18_1).alias("quantity_unit"),
         F.max("case_size").alias("case_size"),
-        F.sum("cases").cast(D18_1).alias("cases"),
+        exact_sum("cases", 1).cast(D18_1).alias("cases"),
     )
     return conform(grouped, OPEN_ORDER_SUMMARY).distinct()
 
@@ -89,8 +89,8 @@ def demand_by_product(order_summary: DataFrame, forecast: DataFrame) -> DataFram
     grouped = stacked.groupBy(key.alias("_group")).agg(
         F.max("product_gtin").alias("product_gtin"),
         F.max("product_name").alias("product_name"),
-        F.sum("_ordered").cast(D18_1).alias("po_qty_unit"),
-        F.sum("_forecast").cast(D18_1).alias("threshold_qty_unit"),
+        exact_sum("_ordered", 1).cast(D18_1).alias("po_qty_unit"),
+        exact_sum("_forecast", 1).cast(D18_1).alias("threshold_qty_unit"),
     )
     return conform(grouped, DEMAND_BY_PRODUCT)
 

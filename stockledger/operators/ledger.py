@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.expressions import ci_equals, is_open_status, later_of
-from stockledger.operators.skew import SALT, HotKeys, find_hot_keys
+from stockledger.functions.expressions import ci_equals, exact_sum, is_open_status, later_of
+from stockledger.operators.skew import SALT, HotKeys, find_hot_keys, is_small
 from stockledger.schemas import D10_1, D10_2
 
 UNIT, GROSS, NET = "quantity_change_unit", "quantity_change_gross_weight", "quantity_change_net_weight"
@@ -55,8 +55,10 @@ def counting_pairs(
     requested record columns, the movement ``time`` and movement columns.
 
     The join is an equi-join on the id with ``movement.time > record.time``
-    as a residual, so no nested loop is planned. Hot ids are split across
-    several tasks (see stockledger.operators.skew).
+    as a residual, so no nested loop is planned. When the opening records are
+    counted small enough they are broadcast and the movements are never
+    shuffled; otherwise both sides are shuffled by id and hot ids are split
+    across several tasks (see stockledger.operators.skew).
     """
     mid = ledger.movement_id
     mov = movements.select(mid, "time", *movement_cols).where(
@@ -66,7 +68,12 @@ def counting_pairs(
         F.col(ledger.record_id).alias(mid), F.col("time").alias("record_time"), *record_cols
     ).where(F.col(mid).isNotNull() & F.col("record_time").isNotNull())
     if hot is None:
-        hot = find_hot_keys(mov, mid)
+        if is_small(rec):
+            # The opening records fit in every task: no shuffle of the
+            # movements at all, so a hot item costs nothing extra.
+            hot, rec = HotKeys(), F.broadcast(rec)
+        else:
+            hot = find_hot_keys(mov, mid)
     mov = hot.salt_large(mov, mid, [mid, "time", *movement_cols])
     rec = hot.copy_small(rec, mid)
     m, r = mov.alias("m"), rec.alias("r")
@@ -94,9 +101,9 @@ def change_sums(pairs: DataFrame, ledger: Ledger, with_stage: bool = False) -> D
     """
     mid = ledger.movement_id
     aggs = [
-        F.sum(UNIT).cast(D10_2).alias("unit_change"),
-        F.sum(GROSS).cast(D10_2).alias("gross_weight_change"),
-        F.sum(NET).cast(D10_2).alias("net_weight_sum"),
+        exact_sum(UNIT, 1).cast(D10_2).alias("unit_change"),
+        exact_sum(GROSS, 2).cast(D10_2).alias("gross_weight_change"),
+        exact_sum(NET, 2).cast(D10_2).alias("net_weight_sum"),
         F.min("record_time").alias("start_time"),
         F.max("time").alias("_last_movement"),
     ]

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.expressions import as_date_literal, pack_date, tier_sku_column
+from stockledger.functions.expressions import as_date_literal, exact_sum, pack_date, tier_sku_column
 from stockledger.operators.skew import broadcast_if_small
 from stockledger.operators.status import IN_VAULT
 from stockledger.schemas import (
@@ -92,9 +92,9 @@ def in_vault_tier_summary(inventory: DataFrame, sku_map: DataFrame, tier: str) -
     pairs = tier_pairs(inventory.where(F.col("product_status") == IN_VAULT), sku_map, tier)
     out = pairs.groupBy(F.col("_tier_sku").alias(sku)).agg(
         F.max("product_description").alias("product_description"),
-        F.sum("quantity_unit").cast(D18_1).alias("quantity_unit"),
+        exact_sum("quantity_unit", 1).cast(D18_1).alias("quantity_unit"),
         F.max("unit_name").alias("unit_name"),
-        F.sum("net_weight").cast(D18_2).alias("net_weight"),
+        exact_sum("net_weight", 2).cast(D18_2).alias("net_weight"),
     )
     schema = LABELLED_SUMMARY if tier == "labelled" else PACKAGED_SUMMARY
     return conform(out.orderBy(sku), schema)
@@ -105,9 +105,9 @@ def bulk_summary(bulk_details: DataFrame) -> DataFrame:
     out = bulk_details.groupBy("sku_bulk").agg(
         F.max("product_description").alias("product_description"),
         F.max("stage").alias("stage"),
-        F.sum("quantity_unit").cast(D18_1).alias("quantity_unit"),
+        exact_sum("quantity_unit", 1).cast(D18_1).alias("quantity_unit"),
         F.max("unit_name").alias("unit_name"),
-        F.sum("net_weight").cast(D18_2).alias("net_weight"),
+        exact_sum("net_weight", 2).cast(D18_2).alias("net_weight"),
     )
     return conform(out, BULK_SUMMARY)
 
@@ -142,9 +142,9 @@ def material_summary(stock: DataFrame) -> DataFrame:
         F.max("stage").alias("stage"),
         F.max("category").alias("category"),
         F.max("product_description").alias("product_description"),
-        F.sum("unit_rt").cast(D18_1).alias("number_of_unit"),
+        exact_sum("unit_rt", 1).cast(D18_1).alias("number_of_unit"),
         F.max("unit").alias("unit"),
         F.round(F.avg("net_qty_per_unit"), 2).alias("avg_netqty_per_unit"),
-        F.sum("quantity_gram_or_unit").cast(D18_2).alias("quantity_gram_or_unit"),
+        exact_sum("quantity_gram_or_unit", 2).cast(D18_2).alias("quantity_gram_or_unit"),
     )
     return conform(out.orderBy("category"), MATERIAL_SUMMARY)

@@ -5,7 +5,7 @@ item into a single task. Instead each key's timeline is cut into calendar
 days: a window inside (key, day) gives the running value within the day, and
 a second window over the per-day totals of the key (one row per active day,
 so bounded by the calendar, not by the data volume) gives the carry from all
-earlier days.
+earlier days. Only the rows themselves are shuffled once, by (key, day).
 """
 
 from __future__ import annotations
@@ -13,28 +13,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.functions.expressions import exact_sum, exact_window_sum
+
 DAY = "_day"
 
 
-def running_sums(points: DataFrame, key: str, time: str, values: list[str]) -> DataFrame:
-    """For distinct (key, time) points with per-point sums, add ``running_<v>``.
+def running_sums(rows: DataFrame, key: str, time: str, values: dict[str, int]) -> DataFrame:
+    """Add ``running_<v>``: the sum of ``v`` over the key's rows at or before ``time``.
 
-    ``running_<v>`` sums ``v`` over the key's points at or before ``time``;
-    NULL values count as 0.
+    ``values`` maps each decimal column to its scale. Rows at equal times
+    share their total, and NULL values count as 0.
     """
-    points = points.withColumn(DAY, F.to_date(time))
-    daily = points.groupBy(key, DAY).agg(*[F.sum(v).alias(f"_day_{v}") for v in values])
+    rows = rows.withColumn(DAY, F.to_date(time))
+    within = Window.partitionBy(key, DAY).orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    for v in values:
+        rows = rows.withColumn(f"_in_{v}", F.coalesce(exact_window_sum(v, values[v], within), F.lit(0)))
+    daily = rows.groupBy(key, DAY).agg(*[exact_sum(v, s).alias(f"_day_{v}") for v, s in values.items()])
     before = Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
     carry = daily.select(
-        key, DAY, *[F.coalesce(F.sum(f"_day_{v}").over(before), F.lit(0)).alias(f"_carry_{v}") for v in values]
+        key, DAY, *[F.coalesce(exact_window_sum(f"_day_{v}", values[v], before), F.lit(0)).alias(f"_carry_{v}") for v in values]
     )
-    within = Window.partitionBy(key, DAY).orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    out = points.join(carry, [key, DAY], "inner")
+    out = rows.join(carry, [key, DAY], "inner")
     for v in values:
-        out = out.withColumn(
-            f"running_{v}", F.col(f"_carry_{v}") + F.coalesce(F.sum(v).over(within), F.lit(0))
-        )
-    return out.drop(DAY, *[f"_carry_{v}" for v in values])
+        out = out.withColumn(f"running_{v}", F.col(f"_carry_{v}") + F.col(f"_in_{v}"))
+    return out.drop(DAY, *[f"_in_{v}" for v in values], *[f"_carry_{v}" for v in values])
 
 
 def running_minimum_breaks(points: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -44,12 +46,13 @@ def running_minimum_breaks(points: DataFrame, key: str, time: str, value: str) -
     below any threshold is always one of them. Returns (key, time, value).
     """
     points = points.withColumn(DAY, F.to_date(time))
+    before_rows = Window.partitionBy(key, DAY).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
+    points = points.withColumn("_within_min", F.min(value).over(before_rows))
     daily = points.groupBy(key, DAY).agg(F.min(value).alias("_day_min"))
     before_days = Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
     carry = daily.select(key, DAY, F.min("_day_min").over(before_days).alias("_carry_min"))
-    before_rows = Window.partitionBy(key, DAY).orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
     out = points.join(carry, [key, DAY], "inner").withColumn(
-        "_prev_min", F.least(F.col("_carry_min"), F.min(value).over(before_rows))
+        "_prev_min", F.least(F.col("_carry_min"), F.col("_within_min"))
     )
     lows = out.where(F.col("_prev_min").isNull() | (F.col(value) < F.col("_prev_min")))
     return lows.select(key, time, value)

@@ -65,15 +65,36 @@ def find_hot_keys(df: DataFrame, key: str, pieces: int | None = None, max_pieces
         return HotKeys()
     if pieces is None:
         pieces = int(spark.conf.get(PIECES_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.select(key).where(F.col(key).isNotNull())
-    total = keyed.count()
-    fair = max(1, total // max(1, pieces))
-    rows = keyed.groupBy(key).count().where(F.col("count") > fair).collect()
+    counts = df.select(key).where(F.col(key).isNotNull()).groupBy(key).count()
+    # The total is a scalar subquery over the same grouped counts, so both
+    # share one scan and one shuffle of partial counts.
+    total = counts.select(F.sum("count")).scalar()
+    hot = counts.where(F.col("count") * F.lit(pieces) > total).withColumn("_total", total)
+    rows = hot.collect()
+    if not rows:
+        return HotKeys()
+    fair = max(1, rows[0]["_total"] // max(1, pieces))
     return HotKeys({r[key]: min(max_pieces, max(2, math.ceil(r["count"] / fair))) for r in rows})
 
 
 BROADCAST_ROWS_SETTING = "stockledger.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
+_counted: dict[tuple[int, int], int] = {}
+
+
+def _row_count(df: DataFrame) -> int:
+    """Row count of a plan, remembered per session for plans over unchanged inputs."""
+    key = (id(df.sparkSession), df.semanticHash())
+    if key not in _counted:
+        _counted[key] = df.count()
+    return _counted[key]
+
+
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has been counted at or below ``max_rows`` rows."""
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None) or DEFAULT_BROADCAST_ROWS)
+    return _row_count(df) <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -83,6 +104,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     nothing bounds them; beyond the limit the planner's shuffle join (with
     adaptive execution) is used instead.
     """
-    if max_rows is None:
-        max_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None) or DEFAULT_BROADCAST_ROWS)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df

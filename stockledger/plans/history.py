@@ -8,9 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockledger.functions.expressions import exact_sum, exact_window_sum
 from stockledger.operators import ledger
 from stockledger.operators.running import running_minimum_breaks, running_sums
-from stockledger.operators.skew import SALT, find_hot_keys
+from stockledger.operators.skew import SALT, HotKeys, find_hot_keys, is_small
 from stockledger.plans import product
 from stockledger.plans.inputs import Inputs
 from stockledger.schemas import D18_1, D18_2
@@ -44,8 +45,10 @@ def _pairs(inputs: Inputs) -> DataFrame:
 
 def _running_points(pairs: DataFrame) -> DataFrame:
     """Per (id, movement time): the running unit and gross change of the id."""
-    points = pairs.groupBy(ID, "time").agg(F.sum(UNIT).alias(UNIT), F.sum(GROSS).alias(GROSS))
-    return running_sums(points, ID, "time", [UNIT, GROSS]).select(
+    points = pairs.groupBy(ID, "time").agg(
+        exact_sum(UNIT, 1).cast(D18_1).alias(UNIT), exact_sum(GROSS, 2).cast(D18_2).alias(GROSS)
+    )
+    return running_sums(points, ID, "time", {UNIT: 1, GROSS: 2}).select(
         ID,
         "time",
         F.col(f"running_{UNIT}").cast(D18_1).alias("running_unit_change"),
@@ -56,9 +59,15 @@ def _running_points(pairs: DataFrame) -> DataFrame:
 def item_movement_statement(spark: SparkSession, root: str) -> DataFrame:
     """Every counting pair with the item's running change totals at its time."""
     pairs = _pairs(Inputs(spark, root))
-    running = _running_points(pairs)
-    return pairs.join(running, [ID, "time"], "inner").select(
-        ID, "record_time", "time", UNIT, GROSS, "running_unit_change", "running_gross_change"
+    running = running_sums(pairs, ID, "time", {UNIT: 1, GROSS: 2})
+    return running.select(
+        ID,
+        "record_time",
+        "time",
+        UNIT,
+        GROSS,
+        F.col(f"running_{UNIT}").cast(D18_1).alias("running_unit_change"),
+        F.col(f"running_{GROSS}").cast(D18_2).alias("running_gross_change"),
     )
 
 
@@ -66,8 +75,8 @@ def daily_item_balances(spark: SparkSession, root: str) -> DataFrame:
     """Per item and active day: the day's counting movement totals and the totals at day end."""
     pairs = _pairs(Inputs(spark, root))
     daily = pairs.groupBy(ID, F.to_date("time").alias("day")).agg(
-        F.coalesce(F.sum(UNIT), F.lit(0)).alias("units_moved"),
-        F.coalesce(F.sum(GROSS), F.lit(0)).alias("gross_moved"),
+        F.coalesce(exact_sum(UNIT, 1), F.lit(0)).alias("units_moved"),
+        F.coalesce(exact_sum(GROSS, 2), F.lit(0)).alias("gross_moved"),
     )
     # One row per active day of an item: the window is bounded by the calendar.
     w = Window.partitionBy(ID).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -76,8 +85,8 @@ def daily_item_balances(spark: SparkSession, root: str) -> DataFrame:
         "day",
         F.col("units_moved").cast(D18_1).alias("units_moved"),
         F.col("gross_moved").cast(D18_2).alias("gross_moved"),
-        F.sum("units_moved").over(w).cast(D18_1).alias("end_unit_change"),
-        F.sum("gross_moved").over(w).cast(D18_2).alias("end_gross_change"),
+        exact_window_sum("units_moved", 1, w).cast(D18_1).alias("end_unit_change"),
+        exact_window_sum("gross_moved", 2, w).cast(D18_2).alias("end_gross_change"),
     )
 
 
@@ -99,7 +108,10 @@ def negative_balance_episodes(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(ID, F.col("time").alias("record_time"), "number_of_unit")
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
-    hot = find_hot_keys(lows, ID)
+    if is_small(records):
+        hot, records = HotKeys(), F.broadcast(records)
+    else:
+        hot = find_hot_keys(lows, ID)
     salted_lows = hot.salt_large(lows, ID, [ID, "time"]).alias("l")
     salted_records = hot.copy_small(records, ID).alias("r")
     hits = salted_records.join(
