@@ -4,9 +4,9 @@ Each round is two grouped joins: every right-hand node takes the smallest
 label among its left-hand neighbours, then every left-hand node the smallest
 label among its right-hand neighbours. Labels only decrease, and the loop
 stops when a round changes none; the number of rounds is bounded by the
-diameter of the largest component. Lineage is cut with a reliable checkpoint
-(in spark.checkpoint.dir) every round, so long runs keep a short plan and
-survive executor loss.
+diameter of the largest component. Each round's labels are stored as Parquet
+in the shared checkpoint folder, so long runs keep a short plan and survive
+executor loss.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.session import materialize
+
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 1000) -> DataFrame:
@@ -23,7 +25,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     with a NULL right node. Returns (left, component).
     """
     links = edges.select(left, right).where(F.col(left).isNotNull()).distinct()
-    links = links.checkpoint()
+    links = materialize(links)
     label = links.select(left).distinct().withColumn("component", F.col(left))
     for _ in range(max_rounds):
         right_label = (
@@ -36,8 +38,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         updated = label.join(pulled, left, "left").select(
             left, F.least(F.col("component"), F.col("_via")).alias("component"), F.col("component").alias("_old")
         )
-        # A reliable checkpoint per round keeps each round's plan one round deep.
-        updated = updated.checkpoint()
+        # Storing each round keeps each round's plan one round deep.
+        updated = materialize(updated)
         changed = updated.where(F.col("component") != F.col("_old")).count()
         label = updated.select(left, "component")
         if changed == 0:

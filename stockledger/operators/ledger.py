@@ -116,27 +116,28 @@ def change_sums(pairs: DataFrame, ledger: Ledger, with_stage: bool = False) -> D
     return out.select(*cols, *(["stage_change"] if with_stage else []))
 
 
-def _apply_sums(records: DataFrame, sums: DataFrame, ledger: Ledger) -> DataFrame:
-    """Attach Δunit, Δgross, Δnet (0 when absent) and the id's last activity."""
+def _apply_sums(records: DataFrame, sums: DataFrame, ledger: Ledger, net_weight) -> DataFrame:
+    """Every record with unit_rt, gross_weight_rt, net_weight_rt and real_time.
+
+    Δunit, Δgross and Δnet are the sums of the record's id, 0 when absent or
+    NULL; ``net_weight(q, Δgross, Δnet)`` is the ledger's net-weight rule.
+    """
     s = sums.select(
         F.col(ledger.movement_id).alias("_sid"),
-        F.col("unit_change").alias("_du"),
-        F.col("gross_weight_change").alias("_dg"),
-        F.col("net_weight_sum").alias("_dn"),
+        F.coalesce("unit_change", F.lit(0)).alias("_du"),
+        F.coalesce("gross_weight_change", F.lit(0)).alias("_dg"),
+        F.coalesce("net_weight_sum", F.lit(0)).alias("_dn"),
         F.col("real_time").alias("_sums_time"),
     )
     joined = records.join(s, F.col(ledger.record_id) == F.col("_sid"), "left")
     zero = F.lit(0)
-    return (
-        joined.withColumn("_du", F.coalesce("_du", zero))
-        .withColumn("_dg", F.coalesce("_dg", zero))
-        .withColumn("_dn", F.coalesce("_dn", zero))
-        .withColumn("unit_rt", (F.col("number_of_unit") + F.col("_du")).cast(D10_1))
-        .withColumn("gross_weight_rt", (F.col("gross_weight") + F.col("_dg")).cast(D10_2))
-        .withColumn(
-            "real_time",
-            F.when(F.col("_sid").isNull(), F.col("time")).otherwise(later_of("time", "_sums_time")),
-        )
+    du, dg, dn = (F.coalesce(F.col(c), zero) for c in ("_du", "_dg", "_dn"))
+    return joined.select(
+        *records.columns,
+        (F.col("number_of_unit") + du).cast(D10_1).alias("unit_rt"),
+        (F.col("gross_weight") + dg).cast(D10_2).alias("gross_weight_rt"),
+        net_weight(F.col(ledger.opening_qty), dg, dn).alias("net_weight_rt"),
+        F.when(F.col("_sid").isNull(), F.col("time")).otherwise(later_of("time", "_sums_time")).alias("real_time"),
     )
 
 
@@ -164,21 +165,11 @@ def material_net_weight(q: Column, dg: Column, dn: Column, method: Column) -> Co
 
 def product_balances(records: DataFrame, sums: DataFrame) -> DataFrame:
     """Every given product record with unit_rt, gross_weight_rt, net_weight_rt, real_time."""
-    out = _apply_sums(records, sums, PRODUCT)
-    out = out.withColumn(
-        "net_weight_rt",
-        product_net_weight(
-            F.col("quantity_gram"), F.col("_dg"), F.col("_dn"), F.col("tare_weight"), F.col("calculation_method")
-        ),
-    )
-    return out.drop("_sid", "_du", "_dg", "_dn", "_sums_time")
+    method, tare = F.col("calculation_method"), F.col("tare_weight")
+    return _apply_sums(records, sums, PRODUCT, lambda q, dg, dn: product_net_weight(q, dg, dn, tare, method))
 
 
 def material_balances(records: DataFrame, sums: DataFrame) -> DataFrame:
     """Every given material record with unit_rt, gross_weight_rt, net_weight_rt, real_time."""
-    out = _apply_sums(records, sums, MATERIAL)
-    out = out.withColumn(
-        "net_weight_rt",
-        material_net_weight(F.col("quantity_gram_or_unit"), F.col("_dg"), F.col("_dn"), F.col("calculation_method")),
-    )
-    return out.drop("_sid", "_du", "_dg", "_dn", "_sums_time")
+    method = F.col("calculation_method")
+    return _apply_sums(records, sums, MATERIAL, lambda q, dg, dn: material_net_weight(q, dg, dn, method))

@@ -21,7 +21,7 @@ from stockledger.plans import material, product
 from stockledger.plans.inputs import Inputs
 from stockledger.schemas import PRODUCT_INVENTORY, RAW_TABLES
 from stockledger.session import resolve_as_of, store_dir
-from stockledger.sources.publish import Store
+from stockledger.sources.publish import Store, new_run_id
 
 PRODUCT_TABLES = (
     "product_change_sums",
@@ -44,11 +44,11 @@ def default_store(spark: SparkSession, root: str, name: str) -> str:
     return f"{store_dir(spark)}/{name}/{tag}"
 
 
-def product_ledger_tables(inputs: Inputs, as_of: dt.date) -> dict[str, DataFrame]:
-    """The nine product reports, all derived from one checkpointed stock snapshot."""
-    sums = product.change_sums_of(inputs.product_log, inputs.product_changes).checkpoint()
+def product_ledger_tables(inputs: Inputs, as_of: dt.date, store: Store, run_id: str) -> dict[str, DataFrame]:
+    """The nine product reports, all derived from one stored stock snapshot."""
+    sums = store.stage("product_change_sums", product.change_sums_of(inputs.product_log, inputs.product_changes), run_id)
     stock = product.stock_of(inputs.product_log, inputs.product_changes, as_of, sums)
-    inventory = reports.product_inventory(status.retire_depleted(stock, as_of)).checkpoint()
+    inventory = store.stage("product_stock", reports.product_inventory(status.retire_depleted(stock, as_of)), run_id)
     sku_map = inputs.gtin_skus
     bulk = reports.tier_details(inventory, sku_map, "bulk", as_of)
     return {
@@ -64,10 +64,10 @@ def product_ledger_tables(inputs: Inputs, as_of: dt.date) -> dict[str, DataFrame
     }
 
 
-def material_ledger_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    """The three material reports, derived from one checkpointed stock snapshot."""
-    sums = material.change_sums_of(inputs.material_log, inputs.material_changes).checkpoint()
-    stock = material.stock_of(inputs.material_log, inputs.material_changes, sums).checkpoint()
+def material_ledger_tables(inputs: Inputs, store: Store, run_id: str) -> dict[str, DataFrame]:
+    """The three material reports, derived from one stored stock snapshot."""
+    sums = store.stage("material_change_sums", material.change_sums_of(inputs.material_log, inputs.material_changes), run_id)
+    stock = store.stage("material_stock", material.stock_of(inputs.material_log, inputs.material_changes, sums), run_id)
     return {
         "material_change_sums": sums,
         "material_inventory_report": reports.material_inventory(stock),
@@ -75,9 +75,11 @@ def material_ledger_tables(inputs: Inputs) -> dict[str, DataFrame]:
     }
 
 
-def demand_tables(inputs: Inputs, product_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def demand_tables(
+    inputs: Inputs, product_tables: dict[str, DataFrame], store: Store, run_id: str
+) -> dict[str, DataFrame]:
     """Open orders, their summary and pick list, and the plan against this run's stock."""
-    lines = demand.open_order_lines(inputs.planned_shipments).checkpoint()
+    lines = store.stage("open_order_lines", demand.open_order_lines(inputs.planned_shipments), run_id)
     summary = demand.open_order_summary(lines, inputs.customer_skus)
     merged = demand.demand_by_product(summary, inputs.production_forecast)
     plan = demand.demand_plan(
@@ -101,14 +103,17 @@ def product_ledger_refresh(
     """Run the product ledger, publish its nine reports together, return the item report."""
     as_of = resolve_as_of(spark, as_of)
     target = Store(spark, store or default_store(spark, root, "product_ledger"))
-    run = target.publish(product_ledger_tables(Inputs(spark, root), as_of), label=f"product {as_of}")
+    run = new_run_id()
+    tables = product_ledger_tables(Inputs(spark, root), as_of, target, run)
+    target.publish(tables, run, label=f"product {as_of}")
     return target.read("product_inventory_report", run)
 
 
 def material_ledger_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Run the material ledger, publish its three reports together, return the summary."""
     target = Store(spark, store or default_store(spark, root, "material_ledger"))
-    run = target.publish(material_ledger_tables(Inputs(spark, root)), label="material")
+    run = new_run_id()
+    target.publish(material_ledger_tables(Inputs(spark, root), target, run), run, label="material")
     return target.read("material_stock_summary", run).orderBy("category")
 
 
@@ -118,9 +123,10 @@ def demand_plan_refresh(
     """Run the demand plan on product summaries of the same run, publish it with its order reports."""
     as_of = resolve_as_of(spark, as_of)
     inputs = Inputs(spark, root)
-    stock_tables = product_ledger_tables(inputs, as_of)
     target = Store(spark, store or default_store(spark, root, "demand_plan"))
-    run = target.publish(demand_tables(inputs, stock_tables), label=f"demand {as_of}")
+    run = new_run_id()
+    stock_tables = product_ledger_tables(inputs, as_of, target, run)
+    target.publish(demand_tables(inputs, stock_tables, target, run), run, label=f"demand {as_of}")
     return target.read("demand_plan_refresh", run)
 
 
@@ -134,11 +140,12 @@ def nightly_inventory_close(
     """
     as_of = resolve_as_of(spark, as_of)
     inputs = Inputs(spark, root)
-    tables = product_ledger_tables(inputs, as_of)
-    tables.update(material_ledger_tables(inputs))
-    tables.update(demand_tables(inputs, tables))
     target = Store(spark, store or default_store(spark, root, "nightly_close"))
-    run = target.publish(tables, label=f"nightly {as_of}")
+    run = new_run_id()
+    tables = product_ledger_tables(inputs, as_of, target, run)
+    tables.update(material_ledger_tables(inputs, target, run))
+    tables.update(demand_tables(inputs, tables, target, run))
+    target.publish(tables, run, label=f"nightly {as_of}")
     counts = [
         target.read(name, run).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

@@ -38,3 +38,23 @@ def shared_dir(spark: SparkSession) -> str:
 
 def store_dir(spark: SparkSession, name: str = "ledger_store") -> str:
     return f"{shared_dir(spark)}/{name}"
+
+
+def stage_dir(spark: SparkSession) -> str:
+    """A fresh folder under the shared checkpoint folder for intermediate tables."""
+    import uuid
+
+    return f"{shared_dir(spark)}/stockledger-stage/{uuid.uuid4().hex}"
+
+
+def materialize(df, path: str | None = None):
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the input
+    once and stores it columnar; a lost executor re-reads the files instead of
+    recomputing upstream stages.
+    """
+    spark = df.sparkSession
+    target = path or stage_dir(spark)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

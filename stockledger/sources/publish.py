@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,28 @@ class Store:
     def table_dir(self, name: str, run_id: str) -> str:
         return f"{self.root}/{name}/run={run_id}"
 
-    def publish(self, tables: dict[str, DataFrame], run_id: str | None = None, label: str = "") -> str:
-        """Write every table, then commit them together with one manifest row."""
+    def stage(self, name: str, df: DataFrame, run_id: str) -> DataFrame:
+        """Write an intermediate table of a run (invisible until the manifest) and read it back."""
+        path = f"{self.root}/_stage/run={run_id}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def publish(
+        self, tables: dict[str, DataFrame], run_id: str | None = None, label: str = "", parallel: int = 4
+    ) -> str:
+        """Write every table, then commit them together with one manifest row.
+
+        Independent tables are written by concurrent Spark jobs, so small
+        reports do not wait for each other.
+        """
         run_id = run_id or new_run_id()
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
             df.write.mode("overwrite").parquet(self.table_dir(name, run_id))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            list(pool.map(write, tables.items()))
         manifest_schema = T.StructType(
             [
                 T.StructField("run_id", T.StringType()),
