@@ -56,3 +56,29 @@ def running_minimum_breaks(points: DataFrame, key: str, time: str, value: str) -
     )
     lows = out.where(F.col("_prev_min").isNull() | (F.col(value) < F.col("_prev_min")))
     return lows.select(key, time, value)
+
+
+FAR_FUTURE = "9999-12-31"
+
+
+def interval_positions(
+    rows: DataFrame, key: str, bucket: str, order: list, qty: str, scale: int
+) -> DataFrame:
+    """Lay each key's rows end to end in ``order``: add ``pos_start`` and ``pos_end``.
+
+    Row i of a key covers [sum of the quantities before it, that plus its own).
+    ``bucket`` is a coarse column consistent with ``order`` (e.g. the month
+    of the ordering date); the prefix sum runs inside (key, bucket) and a
+    carry over the key's buckets adds everything before, so a key with very
+    many rows is still spread over many tasks.
+    """
+    within = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in_start", F.coalesce(exact_window_sum(qty, scale, within), F.lit(0)))
+    totals = rows.groupBy(key, bucket).agg(exact_sum(qty, scale).alias("_bucket_total"))
+    before = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(key, bucket, F.coalesce(exact_window_sum("_bucket_total", scale, before), F.lit(0)).alias("_carry"))
+    out = rows.join(carry, [key, bucket], "inner")
+    start = (F.col("_carry") + F.col("_in_start")).cast("decimal(20,2)")
+    return out.withColumn("pos_start", start).withColumn("pos_end", (start + F.col(qty)).cast("decimal(20,2)")).drop(
+        "_in_start", "_carry"
+    )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from stockledger.plans import analytics, audits, demand, history, material, orders, plain_sql, product
+from stockledger.plans import analytics, audits, demand, history, material, orders, plain_sql, planning, product
 from tests.conftest import data_dir, diff_rows, duckdb_rows, rows_of, same_rows
 
 JOBS = {
@@ -64,6 +64,7 @@ JOBS = {
     "item_movement_statement": (history.item_movement_statement, plain_sql.ITEM_MOVEMENT_STATEMENT),
     "daily_item_balances": (history.daily_item_balances, plain_sql.DAILY_ITEM_BALANCES),
     "negative_balance_episodes": (history.negative_balance_episodes, plain_sql.NEGATIVE_BALANCE_EPISODES),
+    "production_shortfall": (planning.production_shortfall, plain_sql.PRODUCTION_SHORTFALL),
 }
 
 
