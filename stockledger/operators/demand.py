@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.expressions import ci_equals, exact_sum, ship_date, tier_sku_column
-from stockledger.operators.skew import broadcast_if_small
+from stockledger.operators.skew import join_per_key
 from stockledger.schemas import (
     D18_1,
     DEMAND_BY_PRODUCT,
@@ -45,8 +45,8 @@ def open_order_summary(lines: DataFrame, customer_skus: DataFrame) -> DataFrame:
     unmapped lines drop and a SKU mapped k times counts k times. The group is
     the text name||case_gtin, so a NULL in either part joins one NULL group.
     """
-    skus = broadcast_if_small(customer_skus.where(F.col("customer_sku").isNotNull()))
-    pairs = lines.join(skus, "customer_sku", "inner")
+    skus = customer_skus.where(F.col("customer_sku").isNotNull())
+    pairs = join_per_key(lines, skus, "customer_sku")
     grouped = pairs.groupBy(F.concat("product_name", "case_gtin").alias("_group")).agg(
         F.min("po_shipdate").alias("earliest_shipdate"),
         F.max("po_shipdate").alias("latest_shipdate"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.expressions import as_date_literal, exact_sum, pack_date, tier_sku_column
-from stockledger.operators.skew import broadcast_if_small
+from stockledger.operators.skew import join_per_key
 from stockledger.operators.status import IN_VAULT
 from stockledger.schemas import (
     BULK_DETAILS,
@@ -59,17 +59,12 @@ def error_report(inventory: DataFrame) -> DataFrame:
     return conform(inventory.where(F.col("product_status").startswith("error_")), PRODUCT_ERRORS)
 
 
-def _tier_map(sku_map: DataFrame, tier: str) -> DataFrame:
-    sku = tier_sku_column(tier)
-    small = sku_map.select(F.col("gtin").alias("product_gtin"), F.col(sku).alias("_tier_sku")).where(
-        F.col("_tier_sku").isNotNull()
-    )
-    return broadcast_if_small(small)
-
-
 def tier_pairs(inventory: DataFrame, sku_map: DataFrame, tier: str) -> DataFrame:
     """Every pair of a report row and a map row whose tier SKU equals its internal SKU."""
-    return inventory.join(_tier_map(sku_map, tier), F.col("internal_sku") == F.col("_tier_sku"), "inner")
+    links = sku_map.select(
+        F.col(tier_sku_column(tier)).alias("internal_sku"), F.col("gtin").alias("product_gtin")
+    ).where(F.col("internal_sku").isNotNull())
+    return join_per_key(inventory, links, "internal_sku").withColumn("_tier_sku", F.col("internal_sku"))
 
 
 def tier_details(inventory: DataFrame, sku_map: DataFrame, tier: str, as_of: dt.date | str) -> DataFrame:

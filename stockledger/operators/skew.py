@@ -105,3 +105,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     adaptive execution) is used instead.
     """
     return F.broadcast(df) if is_small(df, max_rows) else df
+
+
+def join_per_key(large: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a large frame with a per-key lookup on ``key``, safe for hot keys.
+
+    ``small`` holds few rows per key (a catalog or a per-key aggregate). It is
+    broadcast when a count proves it small; otherwise keys holding more than a
+    fair share of ``large`` are split across tasks: their rows of ``large`` are
+    salted and their few rows of ``small`` copied to every piece. Works for
+    inner, left, left_semi and left_anti joins.
+    """
+    if is_small(small):
+        return large.join(F.broadcast(small), key, how)
+    hot = find_hot_keys(large, key)
+    if not hot:
+        return large.join(small, key, how)
+    salted = hot.salt_large(large, key, large.columns)
+    copies = hot.copy_small(small, key)
+    return salted.join(copies, [key, SALT], how).drop(SALT)

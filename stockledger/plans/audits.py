@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.expressions import as_date_literal, ci_equals, is_open_status, pack_date, ship_date
 from stockledger.operators import demand, ledger
+from stockledger.operators.skew import join_per_key
 from stockledger.plans import product
 from stockledger.plans.inputs import Inputs
 from stockledger.schemas import RAW_TABLES
@@ -33,7 +34,7 @@ def orphan_movements(spark: SparkSession, root: str) -> DataFrame:
     """Movements naming an item with no opening record; they change no balance."""
     inputs = Inputs(spark, root)
     moves = inputs.product_changes.where(F.col("inventory_id").isNotNull())
-    return moves.join(_known_ids(inputs.product_log), "inventory_id", "left_anti").select(*MOVEMENT_COLUMNS)
+    return join_per_key(moves, _known_ids(inputs.product_log), "inventory_id", "left_anti").select(*MOVEMENT_COLUMNS)
 
 
 def ignored_early_movements(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +47,7 @@ def ignored_early_movements(spark: SparkSession, root: str) -> DataFrame:
     earliest = inputs.product_log.where(F.col("inventory_id").isNotNull()).groupBy("inventory_id").agg(
         F.min("time").alias("earliest_record_time")
     )
-    moves = inputs.product_changes.join(earliest, "inventory_id", "inner")
+    moves = join_per_key(inputs.product_changes, earliest, "inventory_id")
     ignored = F.col("time").isNull() | F.col("earliest_record_time").isNull() | (
         F.col("time") <= F.col("earliest_record_time")
     )
@@ -107,7 +108,7 @@ def unmapped_stock_items(spark: SparkSession, root: str, as_of: dt.date | str |
     """Stock items whose SKU is on no tier of the GTIN map; they appear in no tier report."""
     inputs = Inputs(spark, root)
     report = product.product_inventory_report(spark, root, as_of)
-    unmapped = report.join(_all_tier_skus(inputs.gtin_skus), "internal_sku", "left_anti")
+    unmapped = join_per_key(report, _all_tier_skus(inputs.gtin_skus), "internal_sku", "left_anti")
     return unmapped.select("inventory_id", "internal_sku", "product_status", "quantity_unit", "net_weight")
 
 
@@ -150,7 +151,7 @@ def unmapped_order_lines(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     lines = demand.open_order_lines(inputs.planned_shipments)
     mapped = inputs.customer_skus.select("customer_sku").where(F.col("customer_sku").isNotNull()).distinct()
-    return lines.join(mapped, "customer_sku", "left_anti").select(
+    return join_per_key(lines, mapped, "customer_sku", "left_anti").select(
         "po_number", "customer_sku", "product_name", "po_shipdate", "quantity_unit"
     )
 

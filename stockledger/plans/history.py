@@ -101,7 +101,6 @@ def negative_balance_episodes(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     running = _running_points(_pairs(inputs))
     lows = running_minimum_breaks(running.select(ID, "time", "running_unit_change"), ID, "time", "running_unit_change")
-    lowest = running.groupBy(ID).agg(F.min("running_unit_change").alias("_lowest_change"))
     records = (
         ledger.open_records(inputs.product_log)
         .where(F.col("number_of_unit").isNotNull() & F.col(ID).isNotNull())
@@ -121,12 +120,17 @@ def negative_balance_episodes(spark: SparkSession, root: str) -> DataFrame:
         & ((F.col("r.number_of_unit") + F.col("l.running_unit_change")) < 0),
         "inner",
     )
-    first = hits.groupBy(
-        F.col(f"r.{ID}").alias(ID), F.col("r.record_time").alias("record_time"), F.col("r.number_of_unit").alias("_units"),
+    # The lowest running change of an id is its last low, and it is among the
+    # hits of every record that goes negative at all.
+    out = hits.groupBy(
+        F.col(f"r.{ID}").alias(ID),
+        F.col("r.record_time").alias("record_time"),
+        F.col("r.number_of_unit").alias("_units"),
         F.col("r._copies").alias("_copies"),
-    ).agg(F.min("l.time").alias("first_negative_time"))
-    out = first.join(lowest, ID, "inner").withColumn(
-        "lowest_unit_balance", (F.col("_units") + F.col("_lowest_change")).cast(D18_1)
+    ).agg(
+        F.min("l.time").alias("first_negative_time"),
+        F.min("l.running_unit_change").alias("_lowest_change"),
     )
+    out = out.withColumn("lowest_unit_balance", (F.col("_units") + F.col("_lowest_change")).cast(D18_1))
     out = out.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return out.select(ID, "record_time", "first_negative_time", "lowest_unit_balance")

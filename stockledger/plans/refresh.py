@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,10 +143,14 @@ def nightly_inventory_close(
     inputs = Inputs(spark, root)
     target = Store(spark, store or default_store(spark, root, "nightly_close"))
     run = new_run_id()
-    tables = product_ledger_tables(inputs, as_of, target, run)
-    tables.update(material_ledger_tables(inputs, target, run))
+    # The product and material ledgers are independent: stage both at once.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        product_job = pool.submit(product_ledger_tables, inputs, as_of, target, run)
+        material_job = pool.submit(material_ledger_tables, inputs, target, run)
+        tables = product_job.result()
+        tables.update(material_job.result())
     tables.update(demand_tables(inputs, tables, target, run))
-    target.publish(tables, run, label=f"nightly {as_of}")
+    target.publish(tables, run, label=f"nightly {as_of}", parallel=8)
     counts = [
         target.read(name, run).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

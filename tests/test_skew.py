@@ -7,7 +7,7 @@ with 32 pieces every id holding more than 1/32 of the movements is split.
 import pytest
 
 from stockledger.operators import ledger, skew
-from stockledger.plans import analytics, anomalies, history, material, product
+from stockledger.plans import analytics, anomalies, audits, demand, history, material, planning, product
 from tests.conftest import data_dir, diff_rows, rows_of, same_rows
 
 JOBS = [
@@ -18,6 +18,14 @@ JOBS = [
     history.negative_balance_episodes,
     analytics.monthly_sku_flow,
     anomalies.movement_anomaly_scores,
+    product.labelled_stock_details,
+    product.bulk_stock_summary,
+    demand.open_order_summary,
+    audits.orphan_movements,
+    audits.ignored_early_movements,
+    audits.unmapped_order_lines,
+    audits.unmapped_stock_items,
+    planning.fifo_order_allocation,
 ]
 
 
