@@ -46,7 +46,7 @@ def open_order_summary(lines: DataFrame, customer_skus: DataFrame) -> DataFrame:
     the text name||case_gtin, so a NULL in either part joins one NULL group.
     """
     skus = customer_skus.where(F.col("customer_sku").isNotNull())
-    pairs = join_per_key(lines, skus, "customer_sku")
+    pairs = join_per_key(lines, skus, "customer_sku", bound=customer_skus)
     grouped = pairs.groupBy(F.concat("product_name", "case_gtin").alias("_group")).agg(
         F.min("po_shipdate").alias("earliest_shipdate"),
         F.max("po_shipdate").alias("latest_shipdate"),

@@ -64,7 +64,7 @@ def tier_pairs(inventory: DataFrame, sku_map: DataFrame, tier: str) -> DataFrame
     links = sku_map.select(
         F.col(tier_sku_column(tier)).alias("internal_sku"), F.col("gtin").alias("product_gtin")
     ).where(F.col("internal_sku").isNotNull())
-    return join_per_key(inventory, links, "internal_sku").withColumn("_tier_sku", F.col("internal_sku"))
+    return join_per_key(inventory, links, "internal_sku", bound=sku_map).withColumn("_tier_sku", F.col("internal_sku"))
 
 
 def tier_details(inventory: DataFrame, sku_map: DataFrame, tier: str, as_of: dt.date | str) -> DataFrame:

@@ -107,16 +107,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-def join_per_key(large: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_per_key(
+    large: DataFrame, small: DataFrame, key: str, how: str = "inner", bound: DataFrame | None = None
+) -> DataFrame:
     """Join a large frame with a per-key lookup on ``key``, safe for hot keys.
 
     ``small`` holds few rows per key (a catalog or a per-key aggregate). It is
-    broadcast when a count proves it small; otherwise keys holding more than a
-    fair share of ``large`` are split across tasks: their rows of ``large`` are
-    salted and their few rows of ``small`` copied to every piece. Works for
-    inner, left, left_semi and left_anti joins.
+    broadcast when a count proves it small; ``bound``, when given, is a frame
+    with at least as many rows (the raw catalog a lookup is projected from),
+    counted instead so that one count serves every lookup of that catalog.
+    Otherwise keys holding more than a fair share of ``large`` are split
+    across tasks: their rows of ``large`` are salted and their few rows of
+    ``small`` copied to every piece. Works for inner, left, left_semi and
+    left_anti joins.
     """
-    if is_small(small):
+    if is_small(small if bound is None else bound):
         return large.join(F.broadcast(small), key, how)
     hot = find_hot_keys(large, key)
     if not hot:

@@ -108,7 +108,9 @@ def unmapped_stock_items(spark: SparkSession, root: str, as_of: dt.date | str |
     """Stock items whose SKU is on no tier of the GTIN map; they appear in no tier report."""
     inputs = Inputs(spark, root)
     report = product.product_inventory_report(spark, root, as_of)
-    unmapped = join_per_key(report, _all_tier_skus(inputs.gtin_skus), "internal_sku", "left_anti")
+    # Three SKU columns per map row: three times the map's rows bound the lookup.
+    map_rows = inputs.gtin_skus.unionByName(inputs.gtin_skus).unionByName(inputs.gtin_skus)
+    unmapped = join_per_key(report, _all_tier_skus(inputs.gtin_skus), "internal_sku", "left_anti", bound=map_rows)
     return unmapped.select("inventory_id", "internal_sku", "product_status", "quantity_unit", "net_weight")
 
 
@@ -151,7 +153,7 @@ def unmapped_order_lines(spark: SparkSession, root: str) -> DataFrame:
     inputs = Inputs(spark, root)
     lines = demand.open_order_lines(inputs.planned_shipments)
     mapped = inputs.customer_skus.select("customer_sku").where(F.col("customer_sku").isNotNull()).distinct()
-    return join_per_key(lines, mapped, "customer_sku", "left_anti").select(
+    return join_per_key(lines, mapped, "customer_sku", "left_anti", bound=inputs.customer_skus).select(
         "po_number", "customer_sku", "product_name", "po_shipdate", "quantity_unit"
     )
 
