@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockledger.operators import demand, reports
 from stockledger.plans import product
@@ -60,3 +61,25 @@ def demand_versus_stock(spark: SparkSession, root: str, as_of: dt.date | str | N
     stock = product.stock_of(inputs.product_log, inputs.product_changes, as_of)
     tiers = tier_summaries_of(product.inventory_of(stock, as_of), inputs.gtin_skus, as_of)
     return demand.demand_plan(demand_of(inputs), inputs.gtin_skus, tiers["labelled"], tiers["packaged"], tiers["bulk"])
+
+
+def stock_by_gtin(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Labelled, packaged and bulk stock per GTIN of the map, as the demand plan looks it up.
+
+    Each tier takes the lowest tier SKU of the GTIN that has a summary row;
+    a tier without one is NULL, not 0.
+    """
+    inputs = Inputs(spark, root)
+    as_of = resolve_as_of(spark, as_of)
+    stock = product.stock_of(inputs.product_log, inputs.product_changes, as_of)
+    tiers = tier_summaries_of(product.inventory_of(stock, as_of), inputs.gtin_skus, as_of)
+    out = inputs.gtin_skus.where(F.col("gtin").isNotNull()).select("gtin").distinct()
+    for tier in ("labelled", "packaged", "bulk"):
+        found = demand.tier_stock_by_gtin(inputs.gtin_skus, tiers[tier], tier)
+        found = found.select(
+            "gtin",
+            F.col("_stock._units").alias(f"{tier}_units"),
+            *([F.col("_stock._net").alias("bulk_net_weight")] if tier == "bulk" else []),
+        )
+        out = out.join(found, "gtin", "left")
+    return out

@@ -720,3 +720,13 @@ SELECT product_gtin, product_name,
        CAST(LEAST(to_package, bulk_units) AS DECIMAL(18,1)) AS package_from_bulk,
        CAST(GREATEST(to_package - bulk_units, 0) AS DECIMAL(18,1)) AS produce_units
 FROM steps2"""
+
+STOCK_BY_GTIN = f"""{_PRODUCT_CHAIN},{_BULK_SUMMARY},{_LABELLED_SUM},{_PACKAGED_SUM},
+{_tier_lookup('labelled', 'labelled_sum', 's.quantity_unit')},
+{_tier_lookup('packaged', 'packaged_sum', 's.quantity_unit')},
+{_tier_lookup('bulk', 'bulk_sum', 's.quantity_unit', 's.net_weight')}
+SELECT g.gtin, l.units AS labelled_units, p.units AS packaged_units, b.units AS bulk_units, b.net AS bulk_net_weight
+FROM (SELECT DISTINCT gtin FROM gtin_skus WHERE gtin IS NOT NULL) g
+LEFT JOIN labelled_lookup l ON g.gtin = l.gtin
+LEFT JOIN packaged_lookup p ON g.gtin = p.gtin
+LEFT JOIN bulk_lookup b ON g.gtin = b.gtin"""

@@ -65,6 +65,7 @@ JOBS = {
     "daily_item_balances": (history.daily_item_balances, plain_sql.DAILY_ITEM_BALANCES),
     "negative_balance_episodes": (history.negative_balance_episodes, plain_sql.NEGATIVE_BALANCE_EPISODES),
     "production_shortfall": (planning.production_shortfall, plain_sql.PRODUCTION_SHORTFALL),
+    "stock_by_gtin": (demand.stock_by_gtin, plain_sql.STOCK_BY_GTIN),
 }
 
 
