@@ -79,12 +79,15 @@ def find_hot_keys(df: DataFrame, key: str, pieces: int | None = None, max_pieces
 
 BROADCAST_ROWS_SETTING = "stockledger.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
-_counted: dict[tuple[int, int], int] = {}
+_counted: dict[tuple, int] = {}
 
 
 def _row_count(df: DataFrame) -> int:
-    """Row count of a plan, remembered per session for plans over unchanged inputs."""
-    key = (id(df.sparkSession), df.semanticHash())
+    """Row count of a plan, remembered per session while its input files stay the same.
+
+    A table that grows by new files gets a new key and is counted again.
+    """
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())))
     if key not in _counted:
         _counted[key] = df.count()
     return _counted[key]

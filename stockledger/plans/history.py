@@ -15,7 +15,7 @@ from stockledger.operators.skew import SALT, HotKeys, find_hot_keys, is_small
 from stockledger.plans import product
 from stockledger.plans.inputs import Inputs
 from stockledger.schemas import D18_1, D18_2
-from stockledger.session import resolve_as_of
+from stockledger.session import materialize, resolve_as_of
 
 ID = "inventory_id"
 UNIT, GROSS = ledger.UNIT, ledger.GROSS
@@ -99,7 +99,8 @@ def negative_balance_episodes(spark: SparkSession, root: str) -> DataFrame:
     records are matched only against those lows.
     """
     inputs = Inputs(spark, root)
-    running = _running_points(_pairs(inputs))
+    # The running changes feed several windows and joins: store them once in the shared folder.
+    running = materialize(_running_points(_pairs(inputs)))
     lows = running_minimum_breaks(running.select(ID, "time", "running_unit_change"), ID, "time", "running_unit_change")
     records = (
         ledger.open_records(inputs.product_log)
