@@ -55,7 +55,13 @@ def read_table(
             check_schema(spark.read.parquet(path).schema, declared, name)
         return spark.read.schema(declared).parquet(path)
     if fmt == "csv":
-        reader = spark.read.schema(declared).option("header", "true")
+        # Leading and trailing spaces are data here ('not started ' is not open).
+        reader = (
+            spark.read.schema(declared)
+            .option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
         if strict:
             reader = reader.option("mode", "FAILFAST").option("enforceSchema", "false")
         return reader.csv(path)
