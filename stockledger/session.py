@@ -30,9 +30,15 @@ def shared_dir(spark: SparkSession) -> str:
     """
     found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that store data"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that store data"
+            )
+        # A single-machine session has no shared storage to lose: give it a fresh folder of its own.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockledger-"))
+        found = spark.sparkContext.getCheckpointDir()
     return found.rstrip("/")
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockledger.plans import demand, material, product, refresh
 from stockledger.sources.publish import Store
@@ -57,6 +58,7 @@ def test_nightly_close_counts_every_table(spark, scratch):
     root = data_dir(ROOT)
     counts = {r["table_name"]: r["row_count"] for r in refresh.nightly_inventory_close(spark, root, store=scratch).collect()}
     assert len(counts) == 16
+    assert set(counts) == set(refresh.PRODUCT_TABLES + refresh.MATERIAL_TABLES + refresh.DEMAND_TABLES)
     assert counts["product_inventory_report"] == product.product_inventory_report(spark, root).count()
     assert counts["material_stock_summary"] == material.material_stock_summary(spark, root).count()
     assert counts["open_order_pick_list"] == demand.open_order_lines(spark, root).count()
@@ -73,7 +75,7 @@ def test_sheet_load_keeps_every_row(spark, scratch):
 def test_sheet_with_other_types_is_rejected(spark, scratch):
     root = data_dir(ROOT)
     # A re-export where the unit count came out as text.
-    bad = spark.read.parquet(f"{root}/product_log.parquet").withColumn("number_of_unit", product.F.col("number_of_unit").cast("string"))
+    bad = spark.read.parquet(f"{root}/product_log.parquet").withColumn("number_of_unit", F.col("number_of_unit").cast("string"))
     bad.write.parquet(f"{scratch}/product_log.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "product_log")
