@@ -48,6 +48,7 @@ def counting_pairs(
     record_cols: tuple[str, ...] = (),
     movement_cols: tuple[str, ...] = CHANGE_COLUMNS,
     hot: HotKeys | None = None,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (opening record, movement) pair in which the movement counts.
 
@@ -58,7 +59,9 @@ def counting_pairs(
     as a residual, so no nested loop is planned. When the opening records are
     counted small enough they are broadcast and the movements are never
     shuffled; otherwise both sides are shuffled by id and hot ids are split
-    across several tasks (see stockledger.operators.skew).
+    across several tasks (see stockledger.operators.skew). For a stream of
+    movements, ``hot_from`` is a static read of the same table in which the
+    hot ids are found.
     """
     mid = ledger.movement_id
     mov = movements.select(mid, "time", *movement_cols).where(
@@ -73,7 +76,7 @@ def counting_pairs(
             # movements at all, so a hot item costs nothing extra.
             hot, rec = HotKeys(), F.broadcast(rec)
         else:
-            hot = find_hot_keys(mov, mid)
+            hot = find_hot_keys(mov if hot_from is None else hot_from, mid)
     mov = hot.salt_large(mov, mid, [mid, "time", *movement_cols])
     rec = hot.copy_small(rec, mid)
     m, r = mov.alias("m"), rec.alias("r")

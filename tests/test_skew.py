@@ -84,3 +84,16 @@ def test_split_pairs_plan_has_salt(spark, forced_split):
     moves = spark.read.parquet(f"{root}/product_changes.parquet")
     plan = ledger.counting_pairs(log, moves, ledger.PRODUCT)._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan and "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_balance_stream_with_split_hot_items(spark, scratch, forced_split):
+    from stockledger.streaming import ledger_streams
+
+    root = data_dir("sf0.001")
+    got = ledger_streams.streaming_product_balances(spark, root, store=f"{scratch}/store")
+    expected = product.stock_of(
+        spark.read.parquet(f"{root}/product_log.parquet"),
+        spark.read.parquet(f"{root}/product_changes.parquet"),
+        product.resolve_as_of(spark, None),
+    ).select("inventory_id", "time", "unit_rt", "gross_weight_rt", "net_weight_rt", "real_time", "status_rt")
+    assert same_rows(rows_of(got), rows_of(expected))
