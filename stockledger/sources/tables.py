@@ -34,6 +34,9 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         )
 
 
+_validated: set[tuple] = set()
+
+
 def read_table(
     spark: SparkSession,
     root: str,
@@ -44,16 +47,21 @@ def read_table(
     """Scan one raw table under its declared schema.
 
     Parquet footers are compared with the declared schema before the scan
-    (only metadata is read). CSV has no types of its own, so it is parsed
-    under the declared schema in FAILFAST mode and any malformed value fails
-    the read.
+    (only metadata is read), once per session for a given set of files: a
+    table that gains files is checked again. CSV has no types of its own, so
+    it is parsed under the declared schema in FAILFAST mode and any
+    malformed value fails the read.
     """
     declared = RAW_TABLES[name]
     path = table_path(root, name, fmt)
     if fmt == "parquet":
+        df = spark.read.schema(declared).parquet(path)
         if strict:
-            check_schema(spark.read.parquet(path).schema, declared, name)
-        return spark.read.schema(declared).parquet(path)
+            key = (id(spark), path, tuple(sorted(df.inputFiles())))
+            if key not in _validated:
+                check_schema(spark.read.parquet(path).schema, declared, name)
+                _validated.add(key)
+        return df
     if fmt == "csv":
         # Leading and trailing spaces are data here ('not started ' is not open).
         reader = (
