@@ -39,10 +39,15 @@ MATERIAL_TABLES = ("material_change_sums", "material_inventory_report", "materia
 DEMAND_TABLES = ("open_order_lines", "open_order_summary", "open_order_pick_list", "demand_plan_refresh")
 
 
+# Layout version of stored tables and stream state; a change of what they hold
+# gets a new version, so a job never resumes state written under other rules.
+STORE_VERSION = "v1"
+
+
 def default_store(spark: SparkSession, root: str, name: str) -> str:
-    """A store folder under the shared checkpoint folder, one per input folder."""
+    """A store folder under the shared checkpoint folder, one per job, layout version and input folder."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{store_dir(spark)}/{name}/{tag}"
+    return f"{store_dir(spark)}/{name}/{STORE_VERSION}/{tag}"
 
 
 def product_ledger_tables(inputs: Inputs, as_of: dt.date, store: Store, run_id: str) -> dict[str, DataFrame]:
