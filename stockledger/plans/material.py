@@ -67,3 +67,23 @@ def material_error_items(spark: SparkSession, root: str) -> DataFrame:
     return report.where(F.col("product_status") == "error").select(
         "nc_inventory_id", "location", "product_description", "quantity_unit", "gross_weight", "net_weight", "check_time"
     )
+
+
+def material_stage_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Open material records whose counting movements name a stage other than the record's.
+
+    Movements record stage changes, but balances keep the opening stage; this
+    lists the records where the two disagree so the sheet can be corrected.
+    The movement stage is the greatest non-NULL stage change among the
+    record id's counting movements.
+    """
+    inputs = Inputs(spark, root)
+    sums = change_sums_of(inputs.material_log, inputs.material_changes).where(F.col("stage_change").isNotNull())
+    records = ledger.open_records(inputs.material_log).select("nc_inventory_id", "time", "stage", "location")
+    joined = records.join(
+        sums.select(F.col("ncinventory_id").alias("nc_inventory_id"), "stage_change", "real_time"), "nc_inventory_id"
+    )
+    return joined.where(~F.col("stage").eqNullSafe(F.col("stage_change"))).select(
+        "nc_inventory_id", "time", "location", F.col("stage").alias("recorded_stage"),
+        F.col("stage_change").alias("moved_stage"), F.col("real_time").alias("last_activity"),
+    )

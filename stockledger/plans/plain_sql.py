@@ -730,3 +730,10 @@ FROM (SELECT DISTINCT gtin FROM gtin_skus WHERE gtin IS NOT NULL) g
 LEFT JOIN labelled_lookup l ON g.gtin = l.gtin
 LEFT JOIN packaged_lookup p ON g.gtin = p.gtin
 LEFT JOIN bulk_lookup b ON g.gtin = b.gtin"""
+
+MATERIAL_STAGE_DRIFT = f"""WITH {_MATERIAL_SUMS}
+SELECT l.nc_inventory_id, l.time, l.location, l.stage AS recorded_stage, s.stage_change AS moved_stage,
+       s.real_time AS last_activity
+FROM material_log l JOIN material_sums s ON l.nc_inventory_id = s.ncinventory_id
+WHERE lower(l.status) IS DISTINCT FROM 'closed' AND s.stage_change IS NOT NULL
+  AND l.stage IS DISTINCT FROM s.stage_change"""

@@ -66,6 +66,7 @@ JOBS = {
     "negative_balance_episodes": (history.negative_balance_episodes, plain_sql.NEGATIVE_BALANCE_EPISODES),
     "production_shortfall": (planning.production_shortfall, plain_sql.PRODUCTION_SHORTFALL),
     "stock_by_gtin": (demand.stock_by_gtin, plain_sql.STOCK_BY_GTIN),
+    "material_stage_drift": (material.material_stage_drift, plain_sql.MATERIAL_STAGE_DRIFT),
 }
 
 
