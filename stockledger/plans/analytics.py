@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockledger.functions.expressions import as_date_literal, month_start
+from stockledger.functions.expressions import as_date_literal, exact_sum, month_start
 from stockledger.operators import ledger, reports, status
 from stockledger.operators.demand import open_order_lines
 from stockledger.operators.graph import bipartite_components
+from stockledger.operators.skew import join_per_key
 from stockledger.plans import product
 from stockledger.plans.inputs import Inputs
 from stockledger.schemas import D10_2, D18_1, D18_2
@@ -254,3 +255,38 @@ def gtin_sku_groups(spark: SparkSession, root: str) -> DataFrame:
     labels = bipartite_components(edges, "gtin", "node")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select("gtin", F.col("component").alias("group_gtin"), "group_size")
+
+
+def lot_recall_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per product lot: the open order lines and units whose GTIN maps to an item of the lot.
+
+    A lot reaches a GTIN when one of its items' SKU is any tier SKU of that
+    GTIN in the map; an order line reaches a GTIN through its customer SKU.
+    Open demand is totalled per GTIN first and joined to the distinct
+    (lot, GTIN) links, so no lot is paired with every line of a busy GTIN.
+    """
+    inputs = Inputs(spark, root)
+    sku_map = inputs.gtin_skus.where(F.col("gtin").isNotNull())
+    tier_links = None
+    for tier in ("labelled", "packaged", "bulk"):
+        part = sku_map.select(F.col(f"sku_{tier}").alias("internal_sku"), "gtin").where(F.col("internal_sku").isNotNull())
+        tier_links = part if tier_links is None else tier_links.unionByName(part)
+    items = inputs.product_log.where(F.col("lot_number").isNotNull() & F.col("internal_sku").isNotNull()).select(
+        "lot_number", "internal_sku"
+    ).distinct()
+    lot_gtins = items.join(tier_links.distinct(), "internal_sku").select("lot_number", "gtin").distinct()
+    lines = open_order_lines(inputs.planned_shipments)
+    skus = inputs.customer_skus.where(F.col("customer_sku").isNotNull()).select(
+        "customer_sku", F.col("product_gtin").alias("gtin")
+    ).where(F.col("gtin").isNotNull())
+    per_gtin = (
+        join_per_key(lines, skus, "customer_sku", bound=inputs.customer_skus)
+        .groupBy("gtin")
+        .agg(F.count(F.lit(1)).alias("_lines"), exact_sum("quantity_unit", 1).alias("_units"))
+    )
+    exposed = lot_gtins.join(per_gtin, "gtin", "inner")
+    return exposed.groupBy("lot_number").agg(
+        F.count(F.lit(1)).alias("gtins"),
+        F.sum("_lines").cast("bigint").alias("open_lines"),
+        F.sum("_units").cast(D18_1).alias("open_units"),
+    )

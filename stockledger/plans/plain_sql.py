@@ -737,3 +737,22 @@ SELECT l.nc_inventory_id, l.time, l.location, l.stage AS recorded_stage, s.stage
 FROM material_log l JOIN material_sums s ON l.nc_inventory_id = s.ncinventory_id
 WHERE lower(l.status) IS DISTINCT FROM 'closed' AND s.stage_change IS NOT NULL
   AND l.stage IS DISTINCT FROM s.stage_change"""
+
+LOT_RECALL_EXPOSURE = f"""WITH {_OPEN_LINES},
+links AS (
+  SELECT DISTINCT sku_labelled AS internal_sku, gtin FROM gtin_skus WHERE gtin IS NOT NULL AND sku_labelled IS NOT NULL
+  UNION SELECT sku_packaged, gtin FROM gtin_skus WHERE gtin IS NOT NULL AND sku_packaged IS NOT NULL
+  UNION SELECT sku_bulk, gtin FROM gtin_skus WHERE gtin IS NOT NULL AND sku_bulk IS NOT NULL
+),
+lot_gtins AS (
+  SELECT DISTINCT p.lot_number, k.gtin FROM product_log p JOIN links k ON p.internal_sku = k.internal_sku
+  WHERE p.lot_number IS NOT NULL
+),
+per_gtin AS (
+  SELECT c.product_gtin AS gtin, count(*) AS lines, sum(o.quantity_unit) AS units
+  FROM open_lines o JOIN customer_skus c ON o.customer_sku = c.customer_sku
+  WHERE c.product_gtin IS NOT NULL GROUP BY c.product_gtin
+)
+SELECT l.lot_number, count(*) AS gtins, CAST(sum(g.lines) AS BIGINT) AS open_lines,
+       CAST(sum(g.units) AS DECIMAL(18,1)) AS open_units
+FROM lot_gtins l JOIN per_gtin g ON l.gtin = g.gtin GROUP BY l.lot_number"""

@@ -67,6 +67,7 @@ JOBS = {
     "production_shortfall": (planning.production_shortfall, plain_sql.PRODUCTION_SHORTFALL),
     "stock_by_gtin": (demand.stock_by_gtin, plain_sql.STOCK_BY_GTIN),
     "material_stage_drift": (material.material_stage_drift, plain_sql.MATERIAL_STAGE_DRIFT),
+    "lot_recall_exposure": (analytics.lot_recall_exposure, plain_sql.LOT_RECALL_EXPOSURE),
 }
 
 

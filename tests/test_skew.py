@@ -26,6 +26,7 @@ JOBS = [
     audits.unmapped_order_lines,
     audits.unmapped_stock_items,
     planning.fifo_order_allocation,
+    analytics.lot_recall_exposure,
 ]
 
 
