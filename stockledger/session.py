@@ -22,24 +22,36 @@ def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None = None) -> dt
     return as_of
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    """This application's own checkpoint folder; Spark puts a random one below the configured folder."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir() and configured:
+        context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (spark.checkpoint.dir).
+    """The cluster's shared folder (spark.checkpoint.dir), the same one in every session.
 
-    Stores, stream checkpoints and lineage cuts all live below it, so they
-    survive the loss of any executor.
+    Stores and stream checkpoints live below it, so they survive the loss of
+    any executor and a later session finds them again.
     """
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that store data"
-            )
-        # A single-machine session has no shared storage to lose: give it a fresh folder of its own.
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockledger-"))
-        found = spark.sparkContext.getCheckpointDir()
-    return found.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    own = _checkpoint_dir(spark)
+    if own:
+        return own.rstrip("/").rpartition("/")[0]
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs that store data"
+        )
+    # A single-machine session has no shared storage to lose: give it a fresh folder of its own.
+    import tempfile
+
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockledger-"))
+    return shared_dir(spark)
 
 
 def store_dir(spark: SparkSession, name: str = "ledger_store") -> str:
@@ -47,10 +59,11 @@ def store_dir(spark: SparkSession, name: str = "ledger_store") -> str:
 
 
 def stage_dir(spark: SparkSession) -> str:
-    """A fresh folder under the shared checkpoint folder for intermediate tables."""
+    """A fresh folder for one intermediate table, below this application's own part of the shared folder."""
     import uuid
 
-    return f"{shared_dir(spark)}/stockledger-stage/{uuid.uuid4().hex}"
+    shared_dir(spark)
+    return f"{_checkpoint_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
 
 
 def materialize(df, path: str | None = None):
@@ -63,4 +76,25 @@ def materialize(df, path: str | None = None):
     spark = df.sparkSession
     target = path or stage_dir(spark)
     df.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
+class Stages:
+    """Intermediate tables of one job, each deleted once the job no longer reads it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: dict[int, tuple] = {}
+
+    def keep(self, df):
+        """Store ``df`` and return the frame that reads the stored copy."""
+        target = stage_dir(self.spark)
+        stored = materialize(df, target)
+        self._made[id(stored)] = (stored, target)
+        return stored
+
+    def drop(self, stored) -> None:
+        """Delete the folder behind a frame that ``keep`` returned."""
+        _, target = self._made.pop(id(stored))
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(target)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
