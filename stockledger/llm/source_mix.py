@@ -158,7 +158,9 @@ def plan_mix(
             queue_order(key, text, seed).alias("place"),
         )
     )
-    return sizes, queue_cutoffs(sizes, source_targets(sizes, weights, budget_share, passes), passes)
+    # Stored, the tables of one row per source have a known size, and joins broadcast them while it is small.
+    targets = materialize(source_targets(sizes, weights, budget_share, passes))
+    return sizes, materialize(queue_cutoffs(sizes, targets, passes))
 
 
 def mix_sources(documents: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source", **options) -> DataFrame:
