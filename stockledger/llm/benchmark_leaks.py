@@ -181,7 +181,7 @@ def _searcher(index):
         for texts in batches:
             yield pd.Series(search_texts(index.value, texts.tolist()), dtype=object)
 
-    return search
+    return search.asNondeterministic()
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -335,7 +335,7 @@ def find_personal_data(documents: DataFrame, labelled: DataFrame, text: str = "t
             yield pd.DataFrame({"pattern_spans": list(map(named, base)), "added_spans": list(map(named, added))})
 
     kept = documents.drop("pattern_spans", "added_spans")
-    return kept.withColumn("_found", found(F.col(text))).select(*kept.columns, "_found.*")
+    return kept.withColumn("_found", found.asNondeterministic()(F.col(text))).select(*kept.columns, "_found.*")
 
 
 def _listed(spans: Column | str) -> Column:
