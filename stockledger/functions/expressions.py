@@ -93,6 +93,14 @@ def exact_sum(c: str | Column, scale: int) -> Column:
     return F.sum(units).cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))
 
 
+def exact_mean(c: str | Column, scale: int) -> Column:
+    """Mean of the non-NULL values of a decimal column, rounded once, half away from zero, to ``scale`` digits."""
+    total, n = F.sum((col(c) * F.lit(10**scale)).cast("long")), F.count(c)
+    # Whole-number division of (2|total| + n) by 2n rounds the quotient half up.
+    size = F.call_function("div", F.abs(total) * 2 + n, F.nullif(n * 2, F.lit(0)))
+    return (F.signum(total).cast("long") * size).cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))
+
+
 def exact_window_sum(c: str | Column, scale: int, window) -> Column:
     """``exact_sum`` over a window frame."""
     units = (col(c) * F.lit(10**scale)).cast("long")

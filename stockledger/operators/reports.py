@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.expressions import as_date_literal, exact_sum, pack_date, tier_sku_column
+from stockledger.functions.expressions import as_date_literal, exact_mean, exact_sum, pack_date, tier_sku_column
 from stockledger.operators.skew import join_per_key
 from stockledger.operators.status import IN_VAULT
 from stockledger.schemas import (
@@ -139,7 +139,7 @@ def material_summary(stock: DataFrame) -> DataFrame:
         F.max("product_description").alias("product_description"),
         exact_sum("unit_rt", 1).cast(D18_1).alias("number_of_unit"),
         F.max("unit").alias("unit"),
-        F.round(F.avg("net_qty_per_unit"), 2).alias("avg_netqty_per_unit"),
+        exact_mean("net_qty_per_unit", 2).alias("avg_netqty_per_unit"),
         exact_sum("quantity_gram_or_unit", 2).cast(D18_2).alias("quantity_gram_or_unit"),
     )
     return conform(out.orderBy("category"), MATERIAL_SUMMARY)

@@ -70,11 +70,20 @@ def cycle_count_sample(
     fraction: float = 0.01,
     seed: int = 20250101,
 ) -> DataFrame:
-    """Bernoulli sample of in-vault stock rows for a physical count; same seed, same sample."""
-    report = product.product_inventory_report(spark, root, as_of)
-    return report.where(F.col("product_status") == status.IN_VAULT).sample(
-        withReplacement=False, fraction=fraction, seed=seed
+    """Bernoulli sample of in-vault stock rows for a physical count.
+
+    Whether a row is counted follows from a hash of its values and the seed,
+    so the sample is the same however the report was computed. Repeated rows
+    are numbered first and drawn one by one.
+    """
+    report = product.product_inventory_report(spark, root, as_of).where(F.col("product_status") == status.IN_VAULT)
+    numbered = (
+        report.groupBy(*report.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     )
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *report.columns), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return numbered.where(draw < fraction).select(*report.columns)
 
 
 def top_moving_items(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
@@ -258,7 +267,7 @@ def gtin_sku_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lot_recall_exposure(spark: SparkSession, root: str) -> DataFrame:
-    """Per product lot: the open order lines and units whose GTIN maps to an item of the lot.
+    """Per product lot: the GTINs it reaches and their open order lines and units, 0 without orders.
 
     A lot reaches a GTIN when one of its items' SKU is any tier SKU of that
     GTIN in the map; an order line reaches a GTIN through its customer SKU.
@@ -278,15 +287,15 @@ def lot_recall_exposure(spark: SparkSession, root: str) -> DataFrame:
     lines = open_order_lines(inputs.planned_shipments)
     skus = inputs.customer_skus.where(F.col("customer_sku").isNotNull()).select(
         "customer_sku", F.col("product_gtin").alias("gtin")
-    ).where(F.col("gtin").isNotNull())
+    ).where(F.col("gtin").isNotNull()).distinct()
     per_gtin = (
         join_per_key(lines, skus, "customer_sku", bound=inputs.customer_skus)
         .groupBy("gtin")
         .agg(F.count(F.lit(1)).alias("_lines"), exact_sum("quantity_unit", 1).alias("_units"))
     )
-    exposed = lot_gtins.join(per_gtin, "gtin", "inner")
+    exposed = lot_gtins.join(per_gtin, "gtin", "left")
     return exposed.groupBy("lot_number").agg(
         F.count(F.lit(1)).alias("gtins"),
-        F.sum("_lines").cast("bigint").alias("open_lines"),
-        F.sum("_units").cast(D18_1).alias("open_units"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("open_lines"),
+        F.coalesce(F.sum("_units"), F.lit(0)).cast(D18_1).alias("open_units"),
     )

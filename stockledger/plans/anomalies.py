@@ -1,17 +1,20 @@
 """How unusual each product movement is for its own item.
 
 A mis-keyed quantity is a wrong magnitude: an extra or missing digit, a
-weight typed as a count. Each non-zero gross and unit change is therefore
-placed on a log10 magnitude scale and compared with the item's own non-zero
-changes by a robust z-score: the distance from the item's median magnitude in
-units of its median absolute deviation (scaled by 1.4826 to match a standard
-deviation for normal data, and never below a tenth of a decade). Zero changes
-score 0; items with fewer than five non-zero changes get no score.
+weight typed as a count. Each gross and unit change is therefore placed on a
+log10 magnitude scale and compared with the item's own changes by a robust
+z-score: the distance from the item's median magnitude in units of its spread,
+taken from the quartiles so that it matches a standard deviation for normal
+data, and never below a tenth of a decade. Zero changes score 0.
 
-Medians come from per-item quantile sketches, which merge map-side, so an
-item with a huge share of the movements is never gathered in one task; the
-per-item statistics are attached with a size-checked broadcast or a salted
-join.
+Few movements say little about an item, so its median and spread are blended
+with the average over all items, which counts as much as five movements. Every
+movement that has a change gets a score.
+
+Quartiles come from per-item quantile sketches, which merge map-side, so an
+item with a huge share of the movements is never gathered in one task. The
+per-item statistics are stored once and attached with a size-checked broadcast
+or a salted join.
 """
 
 from __future__ import annotations
@@ -21,11 +24,13 @@ from pyspark.sql import functions as F
 
 from stockledger.operators.skew import SALT, find_hot_keys, is_small
 from stockledger.plans.inputs import Inputs
+from stockledger.session import materialize
 
 ACCURACY = 10_000
-MAD_TO_SIGMA = 1.4826
+QUARTILES_TO_SIGMA = 1 / 1.349
 MIN_SPREAD = 0.1
-MIN_MOVEMENTS = 5
+# Movements that the average over all items counts for.
+COMMON_WEIGHT = 5
 OUTLIER_SCORE = 5.0
 ID = "inventory_id"
 MEASURES = {"gross": "quantity_change_gross_weight", "unit": "quantity_change_unit"}
@@ -47,28 +52,41 @@ def _magnitude(c: str):
     return F.when(value != 0, F.log10(F.abs(value)))
 
 
-def movement_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Every movement of a named item with magnitude z-scores of its gross and unit change."""
-    moves = Inputs(spark, root).product_changes.where(F.col(ID).isNotNull())
-    moves = moves.select("*", *[_magnitude(c).alias(f"_{k}_mag") for k, c in MEASURES.items()])
-    centres = moves.groupBy(ID).agg(
-        *[F.percentile_approx(f"_{k}_mag", 0.5, ACCURACY).alias(f"_{k}_centre") for k in MEASURES],
-        *[F.count(f"_{k}_mag").alias(f"_{k}_n") for k in MEASURES],
+def item_statistics(moves: DataFrame) -> DataFrame:
+    """Per item and measure: centre and spread of its magnitudes, blended with those of all items."""
+    own = moves.groupBy(ID).agg(
+        *[F.percentile_approx(_magnitude(c), [0.25, 0.5, 0.75], ACCURACY).alias(f"_{k}_q") for k, c in MEASURES.items()],
+        *[F.count(_magnitude(c)).alias(f"_{k}_n") for k, c in MEASURES.items()],
     )
-    scored = _attach(moves, centres)
-    spreads = scored.groupBy(ID).agg(
+    for k in MEASURES:
+        own = own.withColumn(f"_{k}_own", F.col(f"_{k}_q")[1])
+        own = own.withColumn(f"_{k}_width", (F.col(f"_{k}_q")[2] - F.col(f"_{k}_q")[0]) * QUARTILES_TO_SIGMA)
+    own = materialize(own)
+    common = own.agg(
         *[
-            F.percentile_approx(F.abs(F.col(f"_{k}_mag") - F.col(f"_{k}_centre")), 0.5, ACCURACY).alias(f"_{k}_mad")
+            (F.sum(F.col(f"_{k}_{part}") * F.col(f"_{k}_n")) / F.nullif(F.sum(f"_{k}_n"), F.lit(0))).alias(f"{k}_{part}")
             for k in MEASURES
+            for part in ("own", "width")
         ]
-    )
-    scored = _attach(scored, spreads)
+    ).first()
+    blended = []
+    for k in MEASURES:
+        n = F.col(f"_{k}_n")
+        for part, name in (("own", "centre"), ("width", "spread")):
+            value = F.coalesce(F.col(f"_{k}_{part}"), F.lit(0.0)) * n + F.lit(common[f"{k}_{part}"]) * COMMON_WEIGHT
+            blended.append((value / (n + COMMON_WEIGHT)).alias(f"_{k}_{name}"))
+    return own.select(ID, *blended)
+
+
+def movement_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every movement of a named item with magnitude z-scores of its gross and unit change."""
+    moves = Inputs(spark, root).product_changes.where(F.col(ID).isNotNull())
+    scored = _attach(moves, item_statistics(moves))
     out = []
     for k, c in MEASURES.items():
-        spread = F.greatest(F.col(f"_{k}_mad") * MAD_TO_SIGMA, F.lit(MIN_SPREAD))
-        distance = F.abs(F.col(f"_{k}_mag") - F.col(f"_{k}_centre"))
-        enough = F.col(f"_{k}_n") >= MIN_MOVEMENTS
-        score = F.when(enough & (F.col(c) == 0), F.lit(0.0)).when(enough, distance / spread)
+        spread = F.greatest(F.col(f"_{k}_spread"), F.lit(MIN_SPREAD))
+        distance = F.abs(_magnitude(c) - F.col(f"_{k}_centre"))
+        score = F.when(F.col(c) == 0, F.lit(0.0)).otherwise(distance / spread)
         out += [F.pow(F.lit(10.0), F.col(f"_{k}_centre")).alias(f"typical_{k}"), score.alias(f"{k}_score")]
     scored = scored.select("*", *out)
     score = F.greatest("gross_score", "unit_score")

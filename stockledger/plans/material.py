@@ -74,16 +74,23 @@ def material_stage_drift(spark: SparkSession, root: str) -> DataFrame:
 
     Movements record stage changes, but balances keep the opening stage; this
     lists the records where the two disagree so the sheet can be corrected.
-    The movement stage is the greatest non-NULL stage change among the
-    record id's counting movements.
+    Each record is compared with the movements after its own time. Of several
+    other stages the greatest is shown, with the latest movement that names one.
     """
     inputs = Inputs(spark, root)
-    sums = change_sums_of(inputs.material_log, inputs.material_changes).where(F.col("stage_change").isNotNull())
-    records = ledger.open_records(inputs.material_log).select("nc_inventory_id", "time", "stage", "location")
-    joined = records.join(
-        sums.select(F.col("ncinventory_id").alias("nc_inventory_id"), "stage_change", "real_time"), "nc_inventory_id"
+    records = ledger.open_records(inputs.material_log)
+    pairs = ledger.counting_pairs(
+        records, inputs.material_changes, ledger.MATERIAL, record_cols=("stage",), movement_cols=("stage_change",)
+    )
+    moved = (
+        pairs.where(F.col("stage_change").isNotNull() & ~F.col("stage").eqNullSafe(F.col("stage_change")))
+        .groupBy("ncinventory_id", "record_time", F.col("stage").alias("recorded_stage"))
+        .agg(F.max("stage_change").alias("moved_stage"), F.max("time").alias("last_activity"))
     )
-    return joined.where(~F.col("stage").eqNullSafe(F.col("stage_change"))).select(
-        "nc_inventory_id", "time", "location", F.col("stage").alias("recorded_stage"),
-        F.col("stage_change").alias("moved_stage"), F.col("real_time").alias("last_activity"),
+    same = (
+        (F.col("nc_inventory_id") == F.col("ncinventory_id"))
+        & (F.col("time") == F.col("record_time"))
+        & F.col("stage").eqNullSafe(F.col("recorded_stage"))
     )
+    listed = records.select("nc_inventory_id", "time", "location", "stage").join(moved, same)
+    return listed.select("nc_inventory_id", "time", "location", "recorded_stage", "moved_stage", "last_activity")

@@ -207,7 +207,8 @@ MATERIAL_STOCK_SUMMARY = f"""{_MATERIAL_CHAIN}
 SELECT nc_sku, max(location) AS location, max(stage) AS stage, max(category) AS category,
        max(product_description) AS product_description,
        CAST(sum(unit_rt) AS DECIMAL(18,1)) AS number_of_unit, max(unit) AS unit,
-       CAST(round(avg(CAST(net_qty_per_unit AS DECIMAL(18,6))), 2) AS DECIMAL(10,2)) AS avg_netqty_per_unit,
+       CAST(sign(sum(net_qty_per_unit)) * ((2 * abs(CAST(sum(net_qty_per_unit) * 100 AS BIGINT)) + count(net_qty_per_unit))
+            // (2 * count(net_qty_per_unit))) / 100 AS DECIMAL(10,2)) AS avg_netqty_per_unit,
        CAST(sum(quantity_gram_or_unit) AS DECIMAL(18,2)) AS quantity_gram_or_unit
 FROM material_bal GROUP BY nc_sku ORDER BY category NULLS FIRST"""
 
@@ -731,12 +732,18 @@ LEFT JOIN labelled_lookup l ON g.gtin = l.gtin
 LEFT JOIN packaged_lookup p ON g.gtin = p.gtin
 LEFT JOIN bulk_lookup b ON g.gtin = b.gtin"""
 
-MATERIAL_STAGE_DRIFT = f"""WITH {_MATERIAL_SUMS}
-SELECT l.nc_inventory_id, l.time, l.location, l.stage AS recorded_stage, s.stage_change AS moved_stage,
-       s.real_time AS last_activity
-FROM material_log l JOIN material_sums s ON l.nc_inventory_id = s.ncinventory_id
-WHERE lower(l.status) IS DISTINCT FROM 'closed' AND s.stage_change IS NOT NULL
-  AND l.stage IS DISTINCT FROM s.stage_change"""
+MATERIAL_STAGE_DRIFT = """
+WITH moved AS (
+  SELECT r.id, r.time, r.stage, max(c.stage_change) AS moved_stage, max(c.time) AS last_activity
+  FROM (SELECT DISTINCT nc_inventory_id AS id, time, stage FROM material_log
+        WHERE lower(status) IS DISTINCT FROM 'closed') r
+  JOIN material_changes c ON c.ncinventory_id = r.id AND c.time > r.time
+  WHERE c.stage_change IS NOT NULL AND c.stage_change IS DISTINCT FROM r.stage
+  GROUP BY ALL
+)
+SELECT l.nc_inventory_id, l.time, l.location, l.stage AS recorded_stage, m.moved_stage, m.last_activity
+FROM material_log l JOIN moved m ON l.nc_inventory_id = m.id AND l.time = m.time AND l.stage IS NOT DISTINCT FROM m.stage
+WHERE lower(l.status) IS DISTINCT FROM 'closed'"""
 
 LOT_RECALL_EXPOSURE = f"""WITH {_OPEN_LINES},
 links AS (
@@ -750,9 +757,9 @@ lot_gtins AS (
 ),
 per_gtin AS (
   SELECT c.product_gtin AS gtin, count(*) AS lines, sum(o.quantity_unit) AS units
-  FROM open_lines o JOIN customer_skus c ON o.customer_sku = c.customer_sku
+  FROM open_lines o JOIN (SELECT DISTINCT customer_sku, product_gtin FROM customer_skus) c ON o.customer_sku = c.customer_sku
   WHERE c.product_gtin IS NOT NULL GROUP BY c.product_gtin
 )
-SELECT l.lot_number, count(*) AS gtins, CAST(sum(g.lines) AS BIGINT) AS open_lines,
-       CAST(sum(g.units) AS DECIMAL(18,1)) AS open_units
-FROM lot_gtins l JOIN per_gtin g ON l.gtin = g.gtin GROUP BY l.lot_number"""
+SELECT l.lot_number, count(*) AS gtins, CAST(COALESCE(sum(g.lines), 0) AS BIGINT) AS open_lines,
+       CAST(COALESCE(sum(g.units), 0) AS DECIMAL(18,1)) AS open_units
+FROM lot_gtins l LEFT JOIN per_gtin g ON l.gtin = g.gtin GROUP BY l.lot_number"""

@@ -193,17 +193,12 @@ def stock_snapshot_history_upsert(
 ) -> DataFrame:
     """Store the item report for ``as_of`` in a history table partitioned by snapshot date.
 
-    Only the ``as_of`` partition is replaced (dynamic partition overwrite), so
-    other dates are untouched and a rerun of a date never duplicates rows.
+    The folder of ``as_of`` is replaced as a whole, also by an empty report, so
+    other dates are untouched and a rerun of a date leaves nothing of the old one.
     """
     as_of = resolve_as_of(spark, as_of)
     path = history or default_store(spark, root, "inventory_history")
-    report = product.product_inventory_report(spark, root, as_of).withColumn("snapshot_date", F.lit(as_of))
-    (
-        report.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
-    stored = spark.read.parquet(path).where(F.col("snapshot_date") == F.lit(as_of))
-    return stored.select(F.col("snapshot_date").cast("date").alias("snapshot_date"), *PRODUCT_INVENTORY.names)
+    folder = f"{path}/snapshot_date={as_of}"
+    product.product_inventory_report(spark, root, as_of).write.mode("overwrite").parquet(folder)
+    stored = spark.read.parquet(folder)
+    return stored.select(F.lit(as_of).alias("snapshot_date"), *PRODUCT_INVENTORY.names)

@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 from decimal import Decimal as D
 
 import duckdb
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stockledger.plans import anomalies, forecasting, planning
+from stockledger.schemas import RAW_TABLES
 from tests.conftest import data_dir
 
 LINE_SCHEMA = "product_gtin string, po_number string, customer_sku string, po_shipdate date, quantity_unit decimal(10,1)"
@@ -122,44 +122,41 @@ def test_fifo_conserves_units_on_shipped_tables(spark):
         assert filled == min(demand[gtin], supply.get(gtin, 0))
 
 
-def test_weekly_trend_matches_least_squares(spark):
-    root = data_dir("sf0.01")
+def test_weekly_level_weighs_all_weeks(spark):
     last_week = dt.date(2024, 12, 23)
-    weekly = forecasting.weekly_units(spark.read.parquet(f"{root}/planned_shipments.parquet"))
-    fit = {r["product_name"]: r for r in forecasting.fit_weekly_trend(weekly, last_week, 26).collect()}
-    series = defaultdict(dict)
-    for r in weekly.collect():
-        series[r["product_name"]][r["week"]] = 0.0 if r["units"] is None else float(r["units"])
-    checked = 0
-    for name, weeks in series.items():
-        history = [w for w in weeks if w <= last_week]
-        if not history:
-            continue
-        start = max(min(history), last_week - dt.timedelta(weeks=25))
-        ts = list(range(-((last_week - start).days // 7), 1))
-        ys = [weeks.get(last_week + dt.timedelta(weeks=t), 0.0) for t in ts]
-        slope, intercept = (np.polyfit(ts, ys, 1) if len(ts) > 1 else (0.0, ys[0]))
-        assert fit[name]["slope"] == pytest.approx(slope, abs=1e-6)
-        assert fit[name]["intercept"] == pytest.approx(intercept, abs=1e-6)
-        checked += 1
-    assert checked > 10
-
-
-def test_forecast_beats_zero_on_held_out_weeks(spark):
+    rows = [("a", last_week, 10.0), ("a", last_week - dt.timedelta(weeks=60), 30.0), ("b", last_week - dt.timedelta(weeks=3), 8.0), ("b", last_week + dt.timedelta(weeks=1), 99.0)]
+    weekly = spark.createDataFrame(rows, "product_name string, week date, units double")
+    fade = 0.5 ** (1 / forecasting.HALF_LIFE_WEEKS)
+    units = {"a": 10 + 30 * fade**60, "b": 8 * fade**3}
+    weight = {"a": sum(fade**n for n in range(61)), "b": sum(fade**n for n in range(4))}
+    common = sum(units.values()) / sum(weight.values())
+    for r in forecasting.fit_weekly_level(weekly, last_week).collect():
+        name = r["product_name"]
+        pull = forecasting.COMMON_WEEKS * common / (units[name] / weight[name] + common)
+        assert r["level"] == pytest.approx((units[name] + common * pull) / (weight[name] + pull))
+
+
+def test_forecast_beats_a_plain_weekly_mean_on_held_out_weeks(spark):
     root = data_dir("sf0.1")
-    weekly = forecasting.weekly_units(spark.read.parquet(f"{root}/planned_shipments.parquet"))
-    last_week = dt.date(2024, 11, 25)
-    fit = forecasting.fit_weekly_trend(weekly, last_week, 26)
-    predicted = forecasting.forecast_weeks(fit, last_week, 4)
-    actual = weekly.where((F.col("week") > F.lit(last_week)) & (F.col("week") <= F.lit(last_week + dt.timedelta(weeks=4))))
-    joined = predicted.join(actual, ["product_name", "week"], "left").select(
-        F.col("predicted_units").cast("double").alias("p"), F.coalesce(F.col("units").cast("double"), F.lit(0.0)).alias("y")
-    )
-    errors = joined.agg(F.sum(F.abs(F.col("p") - F.col("y"))).alias("model"), F.sum(F.abs("y")).alias("zero")).first()
-    assert errors["model"] < errors["zero"]
+    shipments = spark.read.parquet(f"{root}/planned_shipments.parquet")
+    weekly = forecasting.weekly_units(shipments).cache()
+    assert weekly.where(F.col("product_name") != F.lower(F.trim("product_name"))).count() == 0
+    model = mean = 0
+    for last_week in (dt.date(2024, 10, 14), dt.date(2024, 11, 25), dt.date(2024, 12, 23)):
+        fit = forecasting.fit_weekly_level(weekly, last_week)
+        past = weekly.where(F.col("week") <= F.lit(last_week)).groupBy("product_name").agg(F.sum("units").cast("double").alias("total"))
+        predicted = forecasting.forecast_weeks(fit, last_week).join(past, "product_name")
+        joined = predicted.join(weekly, ["product_name", "week"], "left").select(
+            F.col("predicted_units").cast("double").alias("model"),
+            (F.col("total") / F.col("history_weeks")).alias("mean"),
+            F.coalesce(F.col("units").cast("double"), F.lit(0.0)).alias("actual"),
+        )
+        errors = joined.agg(*[F.sum(F.pow(F.col(c) - F.col("actual"), 2)).alias(c) for c in ("model", "mean")]).first()
+        model, mean = model + errors["model"], mean + errors["mean"]
+    assert model < mean
 
 
-def test_anomaly_scores_match_exact_medians(spark):
+def test_every_movement_with_a_change_gets_a_score(spark):
     root = data_dir("sf0.001")
     got = anomalies.movement_anomaly_scores(spark, root).collect()
     rows = duckdb.sql(f"SELECT * FROM read_parquet('{root}/product_changes.parquet') WHERE inventory_id IS NOT NULL").fetchall()
@@ -168,20 +165,30 @@ def test_anomaly_scores_match_exact_medians(spark):
         if gross is not None and gross != 0:
             mags[item].append(math.log10(abs(float(gross))))
 
-    def lower_median(values):
+    def quantile(values, q):
         values = sorted(values)
-        return values[math.ceil(0.5 * len(values)) - 1]
+        return values[max(0, math.ceil(q * len(values)) - 1)]
 
-    centre = {k: lower_median(v) for k, v in mags.items()}
-    mad = {k: lower_median([abs(x - centre[k]) for x in v]) for k, v in mags.items()}
+    centre = {k: quantile(v, 0.5) for k, v in mags.items()}
+    width = {k: (quantile(v, 0.75) - quantile(v, 0.25)) * anomalies.QUARTILES_TO_SIGMA for k, v in mags.items()}
+    total, weight = sum(map(len, mags.values())), anomalies.COMMON_WEIGHT
+    usual = [sum(part[k] * len(mags[k]) for k in mags) / total for part in (centre, width)]
     assert len(got) == len(rows)
-    checked = 0
     for r in got:
-        g = r["quantity_change_gross_weight"]
-        if g is None or g == 0 or len(mags[r["inventory_id"]]) < anomalies.MIN_MOVEMENTS:
+        g, item = r["quantity_change_gross_weight"], r["inventory_id"]
+        if g is None or g == 0:
+            assert r["gross_score"] == (None if g is None else 0)
             continue
-        k = r["inventory_id"]
-        expected = abs(math.log10(abs(float(g))) - centre[k]) / max(mad[k] * anomalies.MAD_TO_SIGMA, anomalies.MIN_SPREAD)
-        assert r["gross_score"] == pytest.approx(expected, rel=1e-9, abs=1e-9)
-        checked += 1
-    assert checked > 100
+        n = len(mags[item])
+        middle = (centre[item] * n + usual[0] * weight) / (n + weight)
+        spread = (width[item] * n + usual[1] * weight) / (n + weight)
+        expected = abs(math.log10(abs(float(g))) - middle) / max(spread, anomalies.MIN_SPREAD)
+        assert r["gross_score"] == pytest.approx(expected, rel=1e-6, abs=1e-6)
+
+
+def test_a_slipped_digit_stands_out(spark, scratch):
+    # A made-up item with steady draws and one that is a thousand times too large.
+    moves = [("7-1", None, D("-1.0"), None, D("-12.50"), None)] * 30 + [("7-1", None, D("-1.0"), None, D("-12500.00"), None)]
+    spark.createDataFrame(moves, RAW_TABLES["product_changes"]).write.parquet(f"{scratch}/product_changes.parquet")
+    flagged = anomalies.movement_anomaly_scores(spark, scratch).where("is_outlier").collect()
+    assert [r["quantity_change_gross_weight"] for r in flagged] == [D("-12500.00")]
