@@ -69,7 +69,7 @@ def line_fails(line: str) -> bool:
 
 
 def judge(text: str | None, max_lost: float = MAX_LOST_SHARE) -> tuple:
-    """The measures of one text, in the order of ``MEASURES``."""
+    """The measures of one text, in the order of ``MEASURES``; a text that loses no line is not repeated."""
     text = text or ""
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
@@ -88,7 +88,7 @@ def judge(text: str | None, max_lost: float = MAX_LOST_SHARE) -> tuple:
         failed,
         not failed and lost <= max_lost * len(text),
         len(lines) - len(good),
-        "\n".join(good),
+        None if len(good) == len(lines) else "\n".join(good),
     )
 
 
@@ -108,7 +108,10 @@ def judge_quality(documents: DataFrame, text: str = "text", max_lost: float = MA
 
     names = [column.split()[0] for column in MEASURES.split(",")]
     rows = documents.drop(*names)
-    return rows.withColumn("_measures", measured(F.col(text))).select(*rows.columns, "_measures.*")
+    # Declared so, the measures are taken once even when a later filter reads them.
+    judged = rows.withColumn("_measures", measured.asNondeterministic()(F.col(text)))
+    values = [F.col(f"_measures.{name}") for name in names[:-1]]
+    return judged.select(*rows.columns, *values, F.coalesce("_measures.clean_text", F.col(text), F.lit("")).alias("clean_text"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
