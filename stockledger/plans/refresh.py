@@ -41,7 +41,7 @@ DEMAND_TABLES = ("open_order_lines", "open_order_summary", "open_order_pick_list
 
 # Layout version of stored tables and stream state; a change of what they hold
 # gets a new version, so a job never resumes state written under other rules.
-STORE_VERSION = "v1"
+STORE_VERSION = "v2"
 
 
 def default_store(spark: SparkSession, root: str, name: str) -> str:

@@ -79,6 +79,17 @@ def materialize(df, path: str | None = None):
     return spark.read.schema(df.schema).parquet(target)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found.getFileSystem(spark._jsc.hadoopConfiguration()).delete(found, True)
+
+
 class Stages:
     """Intermediate tables of one job, each deleted once the job no longer reads it."""
 
@@ -96,5 +107,4 @@ class Stages:
     def drop(self, stored) -> None:
         """Delete the folder behind a frame that ``keep`` returned."""
         _, target = self._made.pop(id(stored))
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(target)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        delete_folder(self.spark, target)
