@@ -698,30 +698,6 @@ SHEET_ROW_COUNTS = " UNION ALL ".join(
     )
 )
 
-PRODUCTION_SHORTFALL = f"""
-WITH plan AS ({DEMAND_PLAN_REFRESH}),
-need AS (
-  SELECT product_gtin, product_name,
-         COALESCE(po_qty_unit, 0) + COALESCE(threshold_qty_unit, 0) AS demand_units,
-         COALESCE(inventory_labelled_unit, 0) AS labelled_units,
-         COALESCE(inventory_packaged_unit, 0) AS packaged_units,
-         COALESCE(inventory_bulk_unit, 0) AS bulk_units
-  FROM plan
-),
-steps AS (
-  SELECT *, GREATEST(demand_units - labelled_units, 0) AS to_label FROM need
-),
-steps2 AS (
-  SELECT *, GREATEST(to_label - packaged_units, 0) AS to_package FROM steps
-)
-SELECT product_gtin, product_name,
-       CAST(demand_units AS DECIMAL(18,1)) AS demand_units, CAST(labelled_units AS DECIMAL(18,1)) AS labelled_units,
-       CAST(packaged_units AS DECIMAL(18,1)) AS packaged_units, CAST(bulk_units AS DECIMAL(18,1)) AS bulk_units,
-       CAST(LEAST(to_label, packaged_units) AS DECIMAL(18,1)) AS label_from_packaged,
-       CAST(LEAST(to_package, bulk_units) AS DECIMAL(18,1)) AS package_from_bulk,
-       CAST(GREATEST(to_package - bulk_units, 0) AS DECIMAL(18,1)) AS produce_units
-FROM steps2"""
-
 STOCK_BY_GTIN = f"""{_PRODUCT_CHAIN},{_BULK_SUMMARY},{_LABELLED_SUM},{_PACKAGED_SUM},
 {_tier_lookup('labelled', 'labelled_sum', 's.quantity_unit')},
 {_tier_lookup('packaged', 'packaged_sum', 's.quantity_unit')},

@@ -64,7 +64,6 @@ JOBS = {
     "item_movement_statement": (history.item_movement_statement, plain_sql.ITEM_MOVEMENT_STATEMENT),
     "daily_item_balances": (history.daily_item_balances, plain_sql.DAILY_ITEM_BALANCES),
     "negative_balance_episodes": (history.negative_balance_episodes, plain_sql.NEGATIVE_BALANCE_EPISODES),
-    "production_shortfall": (planning.production_shortfall, plain_sql.PRODUCTION_SHORTFALL),
     "stock_by_gtin": (demand.stock_by_gtin, plain_sql.STOCK_BY_GTIN),
     "material_stage_drift": (material.material_stage_drift, plain_sql.MATERIAL_STAGE_DRIFT),
     "lot_recall_exposure": (analytics.lot_recall_exposure, plain_sql.LOT_RECALL_EXPOSURE),

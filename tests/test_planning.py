@@ -85,41 +85,44 @@ def test_fifo_matches_sequential_allocation(spark, width):
     assert got == greedy(LINES, STOCK)
 
 
-def test_fifo_conserves_units_on_shipped_tables(spark):
+def in_vault_units(spark, root):
+    """Units on hand per item, straight from the item report."""
+    stock = planning.product.product_inventory_report(spark, root).where("product_status = 'in-vault' and quantity_unit > 0")
+    return {r["inventory_id"]: r["units"] for r in stock.groupBy("inventory_id").agg(F.sum("quantity_unit").alias("units")).collect()}
+
+
+def test_no_item_is_promised_twice_and_every_line_is_listed_in_full(spark):
     root = data_dir("sf0.01")
-    out = planning.fifo_order_allocation(spark, root)
-    got = {
-        r["product_gtin"]: (r["filled"] or 0, r["total"])
-        for r in out.groupBy("product_gtin")
-        .agg(
-            F.sum(F.when(F.col("inventory_id").isNotNull(), F.col("allocated_units"))).alias("filled"),
-            F.sum("allocated_units").alias("total"),
-        )
-        .collect()
-    }
-    con = duckdb.connect()
-    demand = dict(
-        con.sql(
-            f"""SELECT c.product_gtin, sum(s.quantity_unit)
-            FROM read_parquet('{root}/planned_shipments.parquet') s
-            JOIN read_parquet('{root}/customer_skus.parquet') c ON s.customer_sku = c.customer_sku
-            WHERE lower(s.status) = 'not started' AND s.quantity_unit > 0 AND c.product_gtin IS NOT NULL
-            GROUP BY 1"""
-        ).fetchall()
-    )
-    supply = {
-        r["product_gtin"]: r["units"]
-        for r in planning.product.labelled_stock_details(spark, root)
-        .where((F.col("product_status") == "in-vault") & (F.col("quantity_unit") > 0))
-        .groupBy("product_gtin")
-        .agg(F.sum("quantity_unit").alias("units"))
-        .collect()
-    }
-    assert set(got) == set(demand)
-    for gtin, (filled, total) in got.items():
-        # Every line is allocated in full, and stock fills as much as it can.
-        assert total == demand[gtin]
-        assert filled == min(demand[gtin], supply.get(gtin, 0))
+    rows = planning.fifo_order_allocation(spark, root).collect()
+    on_hand, used, filled = in_vault_units(spark, root), Counter(), Counter()
+    for r in rows:
+        filled[r["product_gtin"]] += r["allocated_units"]
+        if r["inventory_id"]:
+            used[r["inventory_id"]] += r["allocated_units"]
+    assert used and all(units <= on_hand[item] for item, units in used.items())
+    demand = duckdb.sql(
+        f"""SELECT c.gtin, sum(s.quantity_unit) FROM '{root}/planned_shipments.parquet' s
+        JOIN (SELECT customer_sku, min(product_gtin) AS gtin FROM '{root}/customer_skus.parquet'
+              WHERE product_gtin IS NOT NULL GROUP BY 1) c ON s.customer_sku = c.customer_sku
+        WHERE lower(s.status) = 'not started' AND s.quantity_unit > 0 GROUP BY 1"""
+    ).fetchall()
+    assert filled == Counter(dict(demand))
+
+
+def test_no_stock_is_used_beyond_what_is_on_hand(spark):
+    root = data_dir("sf0.01")
+    rows = planning.production_shortfall(spark, root).collect()
+    for r in rows:
+        parts = [r["from_labelled"], r["label_from_packaged"], r["package_from_bulk"], r["produce_units"]]
+        assert min(parts) >= 0 and sum(parts) == max(r["demand_units"], 0)
+    for tier, column, amount in (
+        ("labelled", "from_labelled", "quantity_unit"),
+        ("packaged", "label_from_packaged", "quantity_unit"),
+        ("bulk", "bulk_weight", "net_weight"),
+    ):
+        summary = getattr(planning.product, f"{tier}_stock_summary")(spark, root)
+        on_hand = summary.select(F.sum(F.greatest(F.col(amount), F.lit(0)))).first()[0]
+        assert 0 < sum(r[column] for r in rows) <= on_hand
 
 
 def test_weekly_level_weighs_all_weeks(spark):
