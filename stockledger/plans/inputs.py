@@ -12,7 +12,7 @@ from stockledger.sources.tables import read_table
 class Inputs:
     """The eight raw tables under ``root``, each read once under its declared schema."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str | None = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def product_ledger_tables(inputs: Inputs, as_of: dt.date, store: Store, run_id:
     """The nine product reports, all derived from one stored stock snapshot."""
     sums = store.stage("product_change_sums", product.change_sums_of(inputs.product_log, inputs.product_changes), run_id)
     stock = product.stock_of(inputs.product_log, inputs.product_changes, as_of, sums)
-    inventory = store.stage("product_stock", reports.product_inventory(status.retire_depleted(stock, as_of)), run_id)
+    inventory = store.stage("product_inventory_report", reports.product_inventory(status.retire_depleted(stock, as_of)), run_id)
     sku_map = inputs.gtin_skus
     bulk = reports.tier_details(inventory, sku_map, "bulk", as_of)
     return {
@@ -111,7 +112,7 @@ def product_ledger_refresh(
     target = Store(spark, store or default_store(spark, root, "product_ledger"))
     run = new_run_id()
     tables = product_ledger_tables(Inputs(spark, root), as_of, target, run)
-    target.publish(tables, run, label=f"product {as_of}")
+    target.publish(tables, run, label="product", as_of=as_of)
     return target.read("product_inventory_report", run)
 
 
@@ -132,7 +133,7 @@ def demand_plan_refresh(
     target = Store(spark, store or default_store(spark, root, "demand_plan"))
     run = new_run_id()
     stock_tables = product_ledger_tables(inputs, as_of, target, run)
-    target.publish(demand_tables(inputs, stock_tables, target, run), run, label=f"demand {as_of}")
+    target.publish(demand_tables(inputs, stock_tables, target, run), run, label="demand", as_of=as_of)
     return target.read("demand_plan_refresh", run)
 
 
@@ -155,37 +156,83 @@ def nightly_inventory_close(
         tables = product_job.result()
         tables.update(material_job.result())
     tables.update(demand_tables(inputs, tables, target, run))
-    target.publish(tables, run, label=f"nightly {as_of}", parallel=8)
-    counts = [
-        target.read(name, run).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in tables
-    ]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    target.publish(tables, run, label="nightly", parallel=8, as_of=as_of)
+    return _row_counts(target, run, list(tables), "row_count")
 
 
-def inventory_sheet_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Load the eight raw sheets into the ledger store under their declared schemas.
+def _row_counts(store: Store, run: str, tables: list[str], name: str) -> DataFrame:
+    counts = [store.read(t, run).agg(F.count(F.lit(1)).alias(name)).select(F.lit(t).alias("table_name"), name) for t in tables]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def demand_plan_from_published(
+    spark: SparkSession, root: str, published: str | None = None, store: str | None = None
+) -> DataFrame:
+    """The demand plan from the stock summaries of the last complete product run.
 
-    A sheet whose columns or types differ raises SchemaMismatch before anything
-    is written; rows are stored exactly as read, repeats included.
+    The product run may belong to an earlier session; ``published`` is the
+    folder of its store. Neither opening records nor movements are read. Each
+    row says for which date the stock was computed.
     """
-    inputs = Inputs(spark, root)
+    source = Store(spark, published or default_store(spark, root, "product_ledger"))
+    held = [run for run in source.runs() if "bulk_stock_summary" in run["tables"]]
+    if not held:
+        raise FileNotFoundError(f"no complete product run in {source.root}")
+    summaries = {t: source.read(t, held[-1]["run_id"]) for t in PRODUCT_TABLES if t.endswith("_summary")}
+    target, run = Store(spark, store or default_store(spark, root, "demand_from_published")), new_run_id()
+    tables = demand_tables(Inputs(spark, root), summaries, target, run)
+    target.publish(tables, run, label="demand", as_of=held[-1]["as_of"])
+    plan = target.read("demand_plan_refresh", run)
+    return plan.select(F.lit(held[-1]["as_of"]).alias("stock_date"), *plan.columns)
+
+
+def published_run_retention(
+    spark: SparkSession,
+    root: str,
+    dates: tuple[str, ...] = ("2024-12-30", "2024-12-31", "2025-01-01"),
+    keep: int = 2,
+    store: str | None = None,
+) -> DataFrame:
+    """Close several nights in a row and keep only the newest runs: (as_of, table_name, row_count) of what is left."""
+    path = store or default_store(spark, root, f"retained_close/{new_run_id()}")
+    target = Store(spark, path)
+    for date in dates:
+        nightly_inventory_close(spark, root, date, store=path)
+        target.keep_newest(keep)
+    left = [
+        _row_counts(target, run["run_id"], run["tables"], "row_count").select(F.lit(run["as_of"]).alias("as_of"), "*")
+        for run in target.runs()
+    ]
+    return reduce(DataFrame.unionByName, left)
+
+
+def _load_sheets(spark: SparkSession, root: str, store: str | None, fmt: str | None) -> tuple[Store, str]:
+    """Load the eight raw sheets into a store; nothing becomes visible if any of them fails."""
+    inputs = Inputs(spark, root, fmt)
+    # All columns are compared before the first row is written.
     sheets = {name: inputs.read(name) for name in RAW_TABLES}
     target = Store(spark, store or default_store(spark, root, "sheets"))
-    run = target.publish(sheets, label="sheets")
-    counts = [
-        target.read(name, run).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name in RAW_TABLES
-    ]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    return target, target.publish(sheets, label="sheets")
+
+
+def inventory_sheet_load(spark: SparkSession, root: str, store: str | None = None, fmt: str | None = None) -> DataFrame:
+    """Load the eight raw sheets into the ledger store under their declared schemas.
+
+    A sheet with a file whose columns or types differ raises SchemaMismatch
+    before anything is written; rows are stored exactly as read, repeats included.
+    """
+    target, run = _load_sheets(spark, root, store, fmt)
+    return _row_counts(target, run, list(RAW_TABLES), "rows")
+
+
+def ledger_from_sheets(
+    spark: SparkSession, root: str, as_of: dt.date | str | None = None, store: str | None = None, fmt: str | None = None
+) -> DataFrame:
+    """Load exported sheets into the ledger store and report product stock from the loaded tables."""
+    target, run = _load_sheets(spark, root, store, fmt)
+    as_of = resolve_as_of(spark, as_of)
+    stock = product.stock_of(target.read("product_log", run), target.read("product_changes", run), as_of)
+    return product.inventory_of(stock, as_of)
 
 
 def stock_snapshot_history_upsert(

@@ -8,6 +8,8 @@ CSV) scans, so Catalyst prunes columns and pushes filters into them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,45 +36,64 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         )
 
 
-_validated: set[tuple] = set()
+# Hashes of the files whose columns have been checked in this process.
+_checked: set[int] = set()
+FORMAT_SETTING = "stockledger.inputFormat"
+# Footers read at once when a table has gained many files.
+PARALLEL_CHECKS = 16
+# Stands for NULL in a CSV field; an unquoted blank is NULL too, a quoted one is an empty text.
+CSV_NULL = "\\N"
+
+
+def _check_files(spark: SparkSession, files: list[str], name: str) -> None:
+    """Compare the columns of every file that is new to this process with the declared ones.
+
+    A scan under a declared schema would read a missing column as NULL and
+    widen a narrower one, so each file's own footer is looked at.
+    """
+    declared = RAW_TABLES[name]
+    new = [file for file in files if hash((name, file)) not in _checked]
+    with ThreadPoolExecutor(max_workers=PARALLEL_CHECKS) as pool:
+        for found in pool.map(lambda file: spark.read.parquet(file).schema, new):
+            check_schema(found, declared, name)
+    _checked.update(hash((name, file)) for file in new)
+
+
+def _blank_as_null(column: str, kind: T.DataType) -> Column:
+    text = F.col(f"`{column}`")
+    return text if isinstance(kind, T.StringType) else F.nullif(F.trim(text), F.lit("")).cast(kind)
 
 
 def read_table(
-    spark: SparkSession,
-    root: str,
-    name: str,
-    fmt: str = "parquet",
-    strict: bool = True,
+    spark: SparkSession, root: str, name: str, fmt: str | None = None, strict: bool = True
 ) -> DataFrame:
     """Scan one raw table under its declared schema.
 
-    Parquet footers are compared with the declared schema before the scan
-    (only metadata is read), once per session for a given set of files: a
-    table that gains files is checked again. CSV has no types of its own, so
-    it is parsed under the declared schema in FAILFAST mode and any
-    malformed value fails the read.
+    The format is 'parquet' or 'csv'; when it is not given, the session setting
+    ``stockledger.inputFormat`` decides for all jobs. CSV sheets have a header
+    with exactly the declared columns. Their values are read as text and typed
+    afterwards: a blank number, date or time is NULL, and any other value that
+    does not fit fails the job.
     """
     declared = RAW_TABLES[name]
+    fmt = fmt or spark.conf.get(FORMAT_SETTING, None) or "parquet"
     path = table_path(root, name, fmt)
     if fmt == "parquet":
         df = spark.read.schema(declared).parquet(path)
         if strict:
-            key = (id(spark), path, tuple(sorted(df.inputFiles())))
-            if key not in _validated:
-                check_schema(spark.read.parquet(path).schema, declared, name)
-                _validated.add(key)
+            _check_files(spark, df.inputFiles(), name)
         return df
     if fmt == "csv":
-        # Leading and trailing spaces are data here ('not started ' is not open).
-        reader = (
-            spark.read.schema(declared)
-            .option("header", "true")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
+        texts = T.StructType([T.StructField(field.name, T.StringType()) for field in declared.fields])
+        sheet = (
+            spark.read.schema(texts)
+            .options(header=True, multiLine=True, quote='"', escape='"', nullValue=CSV_NULL)
+            # Outer white space is data here ('not started ' is not open).
+            .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .options(mode="FAILFAST", enforceSchema=False)
+            .csv(path)
         )
-        if strict:
-            reader = reader.option("mode", "FAILFAST").option("enforceSchema", "false")
-        return reader.csv(path)
+        return sheet.select(*[_blank_as_null(f.name, f.dataType).alias(f.name) for f in declared.fields])
     raise ValueError(f"unsupported format {fmt!r}")
 
 

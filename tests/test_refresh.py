@@ -1,11 +1,14 @@
 """Whole-ledger runs, publication as one set, and the ledger store jobs."""
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockledger.plans import demand, material, product, refresh
+from stockledger.schemas import RAW_TABLES
 from stockledger.sources.publish import Store
 from stockledger.sources.tables import SchemaMismatch, read_table
 from tests.conftest import data_dir, rows_of, same_rows
@@ -92,3 +95,55 @@ def test_history_upsert_replaces_only_its_date(spark, scratch):
     assert first == again == product.product_inventory_report(spark, root, day_one).count()
     assert stored.where(stored.snapshot_date == day_one).count() == first
     assert stored.where(stored.snapshot_date == day_two).count() > 0
+
+
+def test_one_bad_file_among_good_ones_fails_before_anything_is_written(spark, scratch):
+    root, narrower, missing = data_dir(ROOT), f"{scratch}/narrower", f"{scratch}/missing"
+    log = spark.read.parquet(f"{root}/product_log.parquet")
+    for folder, other in (
+        (narrower, log.withColumn("internal_sku", F.col("internal_sku").cast("int"))),
+        (missing, log.drop("tare_weight")),
+    ):
+        for name in RAW_TABLES:
+            spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+        other.write.mode("append").parquet(f"{folder}/product_log.parquet")
+        with pytest.raises(SchemaMismatch):
+            refresh.inventory_sheet_load(spark, folder, store=f"{folder}/store")
+        assert not os.path.exists(f"{folder}/store")
+
+
+def test_reports_from_csv_equal_those_from_parquet(spark, scratch):
+    root = data_dir(ROOT)
+    for name in RAW_TABLES:
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        table.write.csv(
+            f"{scratch}/{name}.csv", header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+    expected = rows_of(product.product_inventory_report(spark, root))
+    assert same_rows(rows_of(refresh.ledger_from_sheets(spark, scratch, store=f"{scratch}/store", fmt="csv")), expected)
+    # The setting makes any job read CSV.
+    spark.conf.set("stockledger.inputFormat", "csv")
+    try:
+        assert same_rows(rows_of(product.product_inventory_report(spark, scratch)), expected)
+    finally:
+        spark.conf.unset("stockledger.inputFormat")
+
+
+def test_demand_is_planned_from_the_last_complete_product_run(spark, scratch):
+    root, published = data_dir(ROOT), f"{scratch}/product"
+    with pytest.raises(FileNotFoundError):
+        refresh.demand_plan_from_published(spark, root, published, f"{scratch}/plan")
+    refresh.product_ledger_refresh(spark, root, "2024-12-01", store=published)
+    refresh.product_ledger_refresh(spark, root, "2025-01-01", store=published)
+    plan = refresh.demand_plan_from_published(spark, root, published, f"{scratch}/plan")
+    assert {r["stock_date"] for r in plan.select("stock_date").collect()} == {dt.date(2025, 1, 1)}
+    assert same_rows(rows_of(plan.drop("stock_date")), rows_of(refresh.demand_plan_refresh(spark, root, "2025-01-01", f"{scratch}/own")))
+
+
+def test_old_runs_go_and_the_newest_stay(spark, scratch):
+    root = data_dir(ROOT)
+    left = refresh.published_run_retention(spark, root, ("2024-12-31", "2024-12-30", "2024-12-31"), keep=1, store=scratch).collect()
+    assert len(left) == 16 and {r["as_of"] for r in left} == {dt.date(2024, 12, 31)}
+    expected = {r["table_name"]: r["row_count"] for r in refresh.nightly_inventory_close(spark, root, "2024-12-31", store=f"{scratch}/x").collect()}
+    assert {r["table_name"]: r["row_count"] for r in left} == expected
+    assert len(glob.glob(f"{scratch}/product_change_sums/run=*")) == 1 and not glob.glob(f"{scratch}/material_stock/run=*")
