@@ -62,7 +62,8 @@ def open_order_summary(lines: DataFrame, customer_skus: DataFrame) -> DataFrame:
 
 def open_order_pick_list(lines: DataFrame) -> DataFrame:
     """Open lines in descending order of product name followed by region; NULL texts last."""
-    ordered = lines.orderBy(F.concat("product_name", "cra").desc_nulls_last())
+    # Lines of one busy product are told apart by further columns, so the sort can split them.
+    ordered = lines.orderBy(F.concat("product_name", "cra").desc_nulls_last(), "po_number", "customer_sku", "receiver")
     return conform(ordered, OPEN_ORDER_PICK_LIST)
 
 

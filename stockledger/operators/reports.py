@@ -78,7 +78,7 @@ def tier_details(inventory: DataFrame, sku_map: DataFrame, tier: str, as_of: dt.
     schema = {"labelled": LABELLED_DETAILS, "packaged": PACKAGED_DETAILS, "bulk": BULK_DETAILS}[tier]
     if tier == "bulk":
         pairs = pairs.withColumn("sku_bulk", F.col("_tier_sku").cast("string"))
-    return conform(pairs.orderBy("_tier_sku"), schema)
+    return conform(pairs.orderBy("_tier_sku", "inventory_id"), schema)
 
 
 def in_vault_tier_summary(inventory: DataFrame, sku_map: DataFrame, tier: str) -> DataFrame:

@@ -28,16 +28,24 @@ PIECES_SETTING = "stockledger.skew.pieces"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hot join keys and the number of pieces each is split into."""
+    """Hot join keys and the number of pieces each is split into.
+
+    Rows with a NULL key match nothing, so in outer and anti joins they are
+    spread over ``null_pieces`` tasks.
+    """
 
     pieces: dict = field(default_factory=dict)
+    null_pieces: int = 1
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
+        return bool(self.pieces) or self.null_pieces > 1
 
     def _count(self, key: Column) -> Column:
+        count = F.when(key.isNull(), F.lit(self.null_pieces)).otherwise(F.lit(1))
+        if not self.pieces:
+            return count
         literal = F.create_map(*[F.lit(x) for kv in sorted(self.pieces.items()) for x in kv])
-        return F.coalesce(literal[key], F.lit(1))
+        return F.coalesce(literal[key], count)
 
     def salt_large(self, df: DataFrame, key: str, spread: list[str]) -> DataFrame:
         """Give each row of the large side a salt in [0, pieces(key))."""
@@ -53,7 +61,7 @@ class HotKeys:
         return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), (self._count(F.col(key)) - 1).cast("int"))))
 
 
-def find_hot_keys(df: DataFrame, key: str, pieces: int | None = None, max_pieces: int = 4096) -> HotKeys:
+def find_hot_keys(df: DataFrame, key: str, pieces: int | None = None) -> HotKeys:
     """Keys holding more than a fair share (1/pieces) of the rows of ``df``.
 
     Each hot key is split into ceil(rows / fair share) pieces. The count is a
@@ -74,7 +82,7 @@ def find_hot_keys(df: DataFrame, key: str, pieces: int | None = None, max_pieces
     if not rows:
         return HotKeys()
     fair = max(1, rows[0]["_total"] // max(1, pieces))
-    return HotKeys({r[key]: min(max_pieces, max(2, math.ceil(r["count"] / fair))) for r in rows})
+    return HotKeys({r[key]: max(2, math.ceil(r["count"] / fair)) for r in rows})
 
 
 BROADCAST_ROWS_SETTING = "stockledger.broadcast.maxRows"
@@ -127,6 +135,8 @@ def join_per_key(
     if is_small(small if bound is None else bound):
         return large.join(F.broadcast(small), key, how)
     hot = find_hot_keys(large, key)
+    if how in ("left", "left_anti"):
+        hot = HotKeys(hot.pieces, int(large.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if not hot:
         return large.join(small, key, how)
     salted = hot.salt_large(large, key, large.columns)

@@ -182,7 +182,9 @@ def future_dated_movements(spark: SparkSession, root: str, as_of: dt.date | str
     day = as_date_literal(resolve_as_of(spark, as_of))
     moves = Inputs(spark, root).product_changes
     ahead = F.datediff(F.to_date("time"), day)
-    return moves.where(ahead > 0).select(*MOVEMENT_COLUMNS, ahead.cast("int").alias("days_ahead"))
+    # A comparison of the column itself reaches the scan as a filter.
+    later = F.col("time") >= F.date_add(day, 1).cast("timestamp_ntz")
+    return moves.where(later).select(*MOVEMENT_COLUMNS, ahead.cast("int").alias("days_ahead"))
 
 
 def closed_with_stock(spark: SparkSession, root: str) -> DataFrame:

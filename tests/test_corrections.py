@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.expressions import exact_mean
 from stockledger.operators.graph import connected_components
-from stockledger.plans import analytics, material, refresh
+from stockledger.operators.skew import join_per_key
+from stockledger.plans import analytics, audits, material, refresh
 from stockledger.schemas import RAW_TABLES
 from tests.conftest import data_dir
 
@@ -102,3 +103,22 @@ def test_a_long_chain_is_one_component(spark):
     chain = spark.range(3000).selectExpr("id AS a", "id + 1 AS b").orderBy(F.xxhash64("id"))
     found = connected_components(chain, "a", "b").groupBy("component").count().collect()
     assert [tuple(r) for r in found] == [(0, 3001)]
+
+
+def test_the_date_of_future_movements_is_filtered_in_the_scan(spark):
+    found = audits.future_dated_movements(spark, data_dir("sf0.001"), "2025-01-01")
+    assert "GreaterThanOrEqual(time,2025-01-02" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.where("days_ahead < 1 or time < '2025-01-02'").count() == 0 < found.count()
+
+
+def test_rows_without_a_key_are_spread_and_kept(spark):
+    orders = spark.createDataFrame([(None, n) for n in range(400)] + [("a", 1), ("b", 2)], "k string, n int")
+    known = spark.createDataFrame([("a",), (None,)], "k string")
+    spark.conf.set("stockledger.broadcast.maxRows", "0")
+    try:
+        missing = join_per_key(orders, known, "k", "left_anti")
+        assert "_salt" in missing._jdf.queryExecution().optimizedPlan().toString()
+        assert Counter(r["k"] for r in missing.collect()) == {None: 400, "b": 1}
+        assert join_per_key(orders, known, "k", "left").count() == 402
+    finally:
+        spark.conf.unset("stockledger.broadcast.maxRows")
