@@ -93,6 +93,12 @@ def exact_sum(c: str | Column, scale: int) -> Column:
     return F.sum(units).cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-scale))
 
 
+def normalized_name(c: str | Column) -> Column:
+    """Lower-cased name with outer white space removed and inner runs made one space."""
+    trimmed = F.regexp_replace(F.lower(col(c)), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(trimmed, r"(?U)\s+", " ")
+
+
 def exact_mean(c: str | Column, scale: int) -> Column:
     """Mean of the non-NULL values of a decimal column, rounded once, half away from zero, to ``scale`` digits."""
     total, n = F.sum((col(c) * F.lit(10**scale)).cast("long")), F.count(c)

@@ -8,7 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.functions.expressions import as_date_literal, ci_equals, is_open_status, pack_date, ship_date
+from stockledger.functions.expressions import (
+    as_date_literal,
+    ci_equals,
+    is_open_status,
+    normalized_name,
+    pack_date,
+    ship_date,
+)
 from stockledger.operators import demand, ledger
 from stockledger.operators.skew import join_per_key
 from stockledger.plans import product
@@ -197,12 +204,6 @@ def closed_with_stock(spark: SparkSession, root: str) -> DataFrame:
     return balances.where(nonzero).select("inventory_id", "time", "unit_rt", "net_weight_rt")
 
 
-def normalized_name(c: str) -> F.Column:
-    """Lower-cased name with outer white space removed and inner runs made one space."""
-    trimmed = F.regexp_replace(F.lower(F.col(c)), r"(?U)^\s+|\s+$", "")
-    return F.regexp_replace(trimmed, r"(?U)\s+", " ")
-
-
 def name_variant_groups(spark: SparkSession, root: str) -> DataFrame:
     """Product names that differ only by case or white space across orders and forecast."""
     inputs = Inputs(spark, root)

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.functions.expressions import as_date_literal, ci_equals, exact_sum, ship_date, week_start
+from stockledger.functions.expressions import as_date_literal, ci_equals, exact_sum, normalized_name, ship_date, week_start
 from stockledger.plans.inputs import Inputs
 from stockledger.schemas import D18_1
 from stockledger.session import resolve_as_of
@@ -28,17 +28,12 @@ COMMON_WEEKS = 2
 HORIZON_WEEKS = 4
 
 
-def unified_name(name: str | Column) -> Column:
-    """A product name in lower case, without outer and repeated white space."""
-    return F.trim(F.regexp_replace(F.lower(name), r"(?U)\s+", " "))
-
-
 def weekly_units(shipments: DataFrame) -> DataFrame:
     """Ordered units per product and ship week, over every dated order line that was not cancelled."""
     dated = shipments.withColumn("_date", ship_date("po_shipdate")).where(
         F.col("_date").isNotNull() & F.col("product_name").isNotNull() & ~F.coalesce(ci_equals("status", "cancelled"), F.lit(False))
     )
-    return dated.groupBy(unified_name("product_name").alias("product_name"), week_start("_date").alias("week")).agg(
+    return dated.groupBy(normalized_name("product_name").alias("product_name"), week_start("_date").alias("week")).agg(
         exact_sum("quantity_unit", 1).alias("units")
     )
 
@@ -91,7 +86,7 @@ def demand_forecast(
     predicted = forecast_weeks(fit_weekly_level(weekly_units(inputs.planned_shipments), last_week), last_week, horizon)
     planned = (
         inputs.production_forecast.where(F.col("product_name").isNotNull())
-        .groupBy(unified_name("product_name").alias("product_name"))
+        .groupBy(normalized_name("product_name").alias("product_name"))
         .agg(exact_sum("qty", 1).cast(D18_1).alias("planned_qty"))
     )
     return predicted.join(planned, "product_name", "left")

@@ -739,3 +739,76 @@ per_gtin AS (
 SELECT l.lot_number, count(*) AS gtins, CAST(COALESCE(sum(g.lines), 0) AS BIGINT) AS open_lines,
        CAST(COALESCE(sum(g.units), 0) AS DECIMAL(18,1)) AS open_units
 FROM lot_gtins l LEFT JOIN per_gtin g ON l.gtin = g.gtin GROUP BY l.lot_number"""
+
+_NORMAL_NAME = "regexp_replace(regexp_replace(lower(product_name), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+
+RECOUNT_VARIANCE = """
+WITH counts AS (
+  SELECT inventory_id, time, max(number_of_unit) AS units, max(gross_weight) AS gross
+  FROM product_log WHERE inventory_id IS NOT NULL AND time IS NOT NULL GROUP BY ALL
+),
+recounts AS (
+  SELECT n.*, p.time AS previous_time, p.units AS previous_units, p.gross AS previous_gross
+  FROM counts n ASOF JOIN counts p ON n.inventory_id = p.inventory_id AND n.time > p.time
+)
+SELECT inventory_id, r.time, previous_time, CAST(previous_units + moved_units AS DECIMAL(18,1)), units,
+       CAST(units - previous_units - moved_units AS DECIMAL(18,1)), CAST(previous_gross + moved_gross AS DECIMAL(18,2)),
+       gross, CAST(gross - previous_gross - moved_gross AS DECIMAL(18,2))
+FROM recounts r, LATERAL (
+  SELECT COALESCE(sum(quantity_change_unit), 0) AS moved_units, COALESCE(sum(quantity_change_gross_weight), 0) AS moved_gross
+  FROM product_changes c WHERE c.inventory_id = r.inventory_id AND c.time > r.previous_time AND c.time <= r.time
+)"""
+
+FORECAST_ACCURACY = f"""
+WITH plans AS (SELECT * FROM forecast_history WHERE planned_on + 28 <= DATE '2025-01-01'),
+parts AS (
+  SELECT planned_on, {_NORMAL_NAME} AS product, qty AS planned, NULL AS ordered FROM plans WHERE product_name IS NOT NULL
+  UNION ALL
+  SELECT planned_on, {_NORMAL_NAME}, NULL, quantity_unit
+  FROM (SELECT DISTINCT planned_on FROM plans) p
+  JOIN (SELECT *, {_ship_date('po_shipdate')} AS day FROM planned_shipments) s ON day >= planned_on AND day < planned_on + 28
+  WHERE product_name IS NOT NULL AND lower(trim(status)) IS DISTINCT FROM 'cancelled'
+)
+SELECT planned_on, product, CAST(COALESCE(sum(planned), 0) AS DECIMAL(18,1)), CAST(COALESCE(sum(ordered), 0) AS DECIMAL(18,1)),
+       CAST(COALESCE(sum(ordered), 0) - COALESCE(sum(planned), 0) AS DECIMAL(18,1))
+FROM parts GROUP BY ALL"""
+
+_SKU_ORDERS = f"""{_PRODUCT_CHAIN},{_OPEN_LINES},
+gtins AS (SELECT customer_sku, max(product_gtin) AS gtin FROM customer_skus WHERE product_gtin IS NOT NULL GROUP BY 1),
+skus AS (SELECT gtin, min(sku_labelled) AS sku FROM gtin_skus WHERE sku_labelled IS NOT NULL GROUP BY 1),
+on_hand AS (
+  SELECT internal_sku AS sku, sum(quantity_unit) AS stock FROM product_inv WHERE product_status = 'in-vault' GROUP BY 1
+)"""
+
+LABELLED_STOCKOUT_DATES = f"""{_SKU_ORDERS},
+asked AS (
+  SELECT sku, po_shipdate AS day, COALESCE(quantity_unit, 0) AS units
+  FROM open_lines JOIN gtins USING (customer_sku) JOIN skus USING (gtin)
+),
+days AS (
+  SELECT DISTINCT a.sku, a.day, (SELECT sum(units) FROM asked b WHERE b.sku = a.sku AND b.day <= a.day) AS so_far
+  FROM asked a WHERE a.day IS NOT NULL
+)
+SELECT a.sku, CAST(COALESCE(any_value(stock), 0) AS DECIMAL(18,1)), CAST(sum(units) AS DECIMAL(18,1)),
+       CAST(COALESCE(sum(units) FILTER (day IS NULL), 0) AS DECIMAL(18,1)),
+       (SELECT min(day) FROM days d WHERE d.sku = a.sku AND so_far > COALESCE((SELECT stock FROM on_hand h WHERE h.sku = a.sku), 0)),
+       CAST(GREATEST(sum(units) - COALESCE(any_value(stock), 0), 0) AS DECIMAL(18,1))
+FROM asked a LEFT JOIN on_hand h ON a.sku = h.sku GROUP BY a.sku"""
+
+MATERIAL_REQUIREMENTS_PLAN = f"""{_SKU_ORDERS},{_MATERIAL_SUMS},{_MATERIAL_BALANCES},
+opened AS (SELECT gtin, COALESCE(sum(quantity_unit), 0)::DOUBLE AS units FROM open_lines JOIN gtins USING (customer_sku) GROUP BY 1),
+shared AS (
+  SELECT gtin, units, sku, CASE WHEN sku IS NOT NULL THEN sum(units) OVER (PARTITION BY sku) END AS everyone
+  FROM opened LEFT JOIN skus USING (gtin)
+),
+make AS (
+  SELECT gtin, CASE WHEN units = 0 THEN 0 WHEN everyone > 0 THEN units * GREATEST(1 - COALESCE(stock, 0)::DOUBLE / everyone, 0) ELSE units END AS make
+  FROM shared LEFT JOIN on_hand USING (sku)
+),
+needed AS (
+  SELECT nc_sku, COALESCE(sum(make * qty_per_unit::DOUBLE), 0) AS needed
+  FROM (SELECT DISTINCT * FROM product_materials WHERE nc_sku IS NOT NULL) LEFT JOIN make USING (gtin) GROUP BY 1
+),
+held AS (SELECT nc_sku, sum(unit_rt) AS held FROM material_bal WHERE status_rt = 'in-vault' GROUP BY 1)
+SELECT nc_sku, needed, CAST(COALESCE(held, 0) AS DECIMAL(18,1)), GREATEST(needed - COALESCE(held, 0)::DOUBLE, 0)
+FROM needed LEFT JOIN held USING (nc_sku)"""
