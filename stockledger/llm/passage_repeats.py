@@ -18,6 +18,7 @@ one in each band, instead of with all others.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators.graph import connected_components
-from stockledger.operators.skew import broadcast_if_small
+from stockledger.operators.skew import SALT, HotKeys, broadcast_if_small
 from stockledger.session import materialize
 
 PARAGRAPH_WORDS = 50
@@ -43,6 +44,8 @@ BLOCK_WORDS = 35
 # Bands with up to this many paragraphs are compared pair by pair.
 PAIRWISE_MEMBERS = 12
 WORDS_AT_ONCE = 1 << 20
+# A unit with more than this many fair parts of all repeats is split; so at most one in four partitions has one.
+HOT_PARTS = 4
 
 UNITS = "key long, blocks array<struct<hash: bigint, start: int>>, lines array<struct<hash: bigint, line: int, start: int, stop: int, bands: array<bigint>>>"
 
@@ -196,13 +199,19 @@ def _similar(documents: DataFrame, lines: DataFrame, key: str, text: str) -> Dat
 
 def _repeats(units: DataFrame, group: str) -> DataFrame:
     """Units that an earlier document has too: (key, start, stop, kept_key)."""
-    firsts = (
+    firsts = materialize(
         units.groupBy(group)
-        .agg(F.min("key").alias("kept_key"), F.max("key").alias("last_key"))
+        .agg(F.min("key").alias("kept_key"), F.max("key").alias("last_key"), F.count("*").alias("n"))
         .where("kept_key < last_key")
-        .select(group, "kept_key")
+        .select(group, "kept_key", "n")
     )
-    return units.join(firsts, group).where("key != kept_key").select("key", "start", "stop", "kept_key")
+    # Units that far more documents share than a task's fair part are split over several tasks.
+    parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair = (firsts.agg(F.sum("n")).first()[0] or 0) / parts
+    crowded = firsts.where(F.col("n") > HOT_PARTS * fair).collect()
+    hot = HotKeys({row[group]: math.ceil(row["n"] / fair) for row in crowded})
+    spread, copies = hot.salt_large(units, group, ["key", "start"]), hot.copy_small(firsts.drop("n"), group)
+    return spread.join(copies, [group, SALT]).where("key != kept_key").select("key", "start", "stop", "kept_key")
 
 
 def merge_spans(spans: list[dict]) -> list[dict]:
