@@ -90,6 +90,4 @@ def test_csv_sheet_reads_like_parquet(spark, scratch):
     )
     csv = read_table(spark, scratch, "planned_shipments", fmt="csv")
     assert csv.schema == parquet.schema
-    # CSV cannot tell an empty text from a missing one, so compare with empty texts read as NULL.
-    cleaned = parquet.replace("", None)
-    assert same_rows(rows_of(csv), rows_of(cleaned))
+    assert same_rows(rows_of(csv), rows_of(parquet))
