@@ -18,12 +18,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sentences of public licences and of their usual notices, by identifier.
+# Sentences of public licences and of their usual notices, by identifier. A sentence that texts are cut
+# within, as at a semicolon, stands here in its pieces.
 SENTENCES = {
     "apache2-notice": "Licensed under the Apache License, Version 2.0.",
-    "apache2-grant": 'Licensed under the Apache License, Version 2.0 (the "License").',
+    "apache2-grant": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache2-use": "you may not use this file except in compliance with the License.",
     "apache2-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0.",
+    "apache2-at": "You may obtain a copy of the License at:",
+    "apache2-url": "http://www.apache.org/licenses/LICENSE-2.0.",
     "apache2-asis": 'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     "mit-notice": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
@@ -37,9 +40,14 @@ SENTENCES = {
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "bsd-asis": 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.',
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-free": "This program is free software;",
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
+    "gpl2-version": "either version 2 of the License, or (at your option) any later version.",
+    "gpl3-version": "either version 3 of the License, or (at your option) any later version.",
+    "gpl2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+    "gpl3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
-    "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl-implied": "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "mpl2-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
@@ -56,6 +64,7 @@ RULES = [
     ("Apache-2.0", ["apache2-notice"]),
     ("Apache-2.0", ["apache2-grant", "apache2-use"]),
     ("Apache-2.0", ["apache2-use", "apache2-copy"]),
+    ("Apache-2.0", ["apache2-use", "apache2-at", "apache2-url"]),
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant", "mit-keep", "mit-asis"]),
@@ -63,8 +72,10 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-asis"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("GPL-3.0", ["gpl3-notice"]),
-    ("GPL-3.0", ["gpl-free", "gpl-warranty"]),
-    ("GPL-2.0", ["gpl2-free", "gpl-warranty"]),
+    ("GPL-3.0", ["gpl3-terms", "gpl-warranty"]),
+    ("GPL-3.0", ["gpl-terms", "gpl3-version", "gpl-warranty"]),
+    ("GPL-2.0", ["gpl2-terms", "gpl-warranty"]),
+    ("GPL-2.0", ["gpl-terms", "gpl2-version", "gpl-warranty"]),
     ("MPL-2.0", ["mpl2-terms"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-4.0", ["cc-by-work"]),
@@ -78,12 +89,18 @@ RULES = [
 
 
 # Every sentence above has one of these, so a text without them holds none.
-TRIGGERS = ["licen", "permission", "redistribut", "warrant", "reserved", "public domain", "endorse"]
+TRIGGERS = ["licen", "permission", "redistribut", "warrant", "reserved", "public domain", "endorse", "free software"]
+
+
+# What ends a sentence or a piece of one; the point of "v. 2.0" does not.
+STOP = r"(?<!\bv)[.:;!?]+(?=\s|$)"
+# Lines without a word part paragraphs, also in comments, and so do copyright lines.
+PART = r"\n\W*\n|(?<=\n|^)\W{0,4}copyright (?!notice|holder|owner)[^\n]*\n"
 
 
 def _sentences(text: Column, wrapped: bool) -> Column:
-    """Sentences of a text as lower-case words; ``wrapped`` reads line breaks as spaces, but for those of copyright lines."""
-    ends = r"[.:!?]+(?=\s|$)|\n\s*\n|(?<=\n|^)\W{0,4}copyright [^\n]*\n" if wrapped else r"[.:!?]+(?=\s|$)|\n"
+    """Sentences of a text as lower-case words; ``wrapped`` reads line breaks as spaces, but for those that part paragraphs."""
+    ends = f"{STOP}|{PART}" if wrapped else rf"{STOP}|\n"
     marked = F.regexp_replace(F.lower(text), ends, "\x01")
     return F.split(F.regexp_replace(marked, "[^a-z0-9.+\x01]+", " "), " ?\x01 ?")
 
