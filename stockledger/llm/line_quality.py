@@ -29,11 +29,45 @@ SYMBOLS = "#*$%&|<>"
 SEPARATORS = re.compile(r"[|»•›·]")
 # Two or more symbols or exclamation marks in a row at the end of a word.
 NOISY_WORD = re.compile(r"(?:[#*$%&<>~^=_]{2,}|[!?]{2,})(?=\s|$)")
+# Wording of sites about themselves. Words such as "cookie", "share" or "log in" alone are also those of plain prose.
+SITES = r"(?:facebook|twitter|linkedin|whatsapp|pinterest|reddit|tumblr|telegram|instagram|e-?mail|social media)"
+PHRASES = [
+    r"(?:accept|allow|reject|decline|manage|disable|enable|block|delete) (?:all |our |the use of |non-essential |your )?cookies\b(?! (?:from|in|on) the)",
+    r"cookies? (?:policy|settings|preferences|notice|consent|statement|banner)\b",
+    r"(?:site|website|page|shop|store|blog) (?:also )?(?:uses?|sets?|stores?|places?) (?:\w+ )?cookies\b",
+    r"(?:use|uses|using|use of|set|store) (?:\w+ )?cookies (?:and (?:similar|other) tech|(?:on|in) (?:this|our|your|the) (?:web ?)?(?:site|page|browser|device)"
+    r"|(?:to|for) (?:improv|ensur|personali|provid|enhanc|giv|offer|deliver|analy|mak|remember|track|help|understand))",
+    r"(?:agree|consent) to (?:our |the |its )?(?:use of )?(?:our )?cookies\b",
+    r"(?:enable|activate|turn on|allow|without) javascript\b",
+    r"(?:site|website|page|app|content|feature|form) (?:needs|requires) javascript\b",
+    r"javascript (?:is|must be|has to be|needs to be|seems to be|appears to be) (?:currently )?(?:disabled|enabled|required|turned o|switched o|not )",
+    r"privacy policy\b",
+    r"(?<!in )terms of (?:use|service)\b",
+    r"all rights reserved\b",
+    r"(?:log[ -]?in|sign[ -]in) (?:to (?:your|my|our|post|comment|leave|reply|view|continue|read|vote|access|add|save|see)|or (?:register|sign|create|join)"
+    r"|with (?:your|google|facebook|twitter|apple)|here|now)\b",
+    r"(?:please|must be|must|need to|have to) (?:log(?:ged)?[ -]?in|sign(?:ed)?[ -]in)\b(?! the)",
+    r"sign[ -]up (?:for (?:our|free|a free|updates|e-?mail|news)|to (?:our|get|receive)|with (?:your|google|facebook)|free|here|now|today)\b",
+    r"subscribe (?:to (?:our|this|my)|to the (?:\w+ )?(?:newsletter|channel|podcast|blog|feed|list)|by e-?mail|via|for (?:free|updates|more)|here|now|today)\b",
+    r"(?:sign up|subscribe|join|get|receive) [^.!?]{0,40}\bnewsletters?\b",
+    r"our (?:\w+ )?newsletters?\b",
+    r"click here\b",
+    r"share (?:this )?(?:\w+ )?(?:on|via|by|to|with) " + SITES + r"\b",
+    r"share this (?:article|post|page|story|link|video|entry|item)\b",
+    r"skip to (?:main )?content\b",
+    r"lorem ipsum\b",
+]
+# Link texts, which make a line when nothing but such texts stands in it, or open or end it as a teaser does.
+LINKS = r"(?:log[ -]?in|sign[ -](?:in|up)|subscribe|newsletters?|read more|share this|share on \w+)"
+BESIDE = r"(?:and|or|to|for|now|here|today|free|home|register|join|search|help|contact|about|us|my|your|account|menu|cart)"
 BOILERPLATE = re.compile(
-    r"cookie|javascript|privacy policy|terms of (?:use|service)|all rights reserved|sign (?:in|up)\b|log ?in\b"
-    r"|subscribe|newsletter|click here|read more|share (?:on|this)|skip to content|lorem ipsum",
+    rf"\b(?:{'|'.join(PHRASES)})"
+    rf"|^\W*(?:{BESIDE}\W+)*{LINKS}(?:\W+(?:{LINKS}|{BESIDE}))*\W*$"
+    r"|^\W*read more(?::| about\b| on\b| at\b| from\b)|[^\w\s,;]\s*read more\W*$",
     re.IGNORECASE,
 )
+# A line without any of these has no such wording.
+HINTS = re.compile(r"cookie|javascript|privacy|terms of|reserved|log.?in|logged|sign|subscri|newsletter|click|read more|share|skip to|lorem", re.IGNORECASE)
 # Longer lines are prose that mentions such a phrase.
 BOILERPLATE_WORDS = 25
 
@@ -65,7 +99,7 @@ def line_fails(line: str) -> bool:
         return True
     if 3 * len(NOISY_WORD.findall(line)) >= n_words:
         return True
-    return n_words <= BOILERPLATE_WORDS and bool(BOILERPLATE.search(line))
+    return n_words <= BOILERPLATE_WORDS and bool(HINTS.search(line) and BOILERPLATE.search(line))
 
 
 def judge(text: str | None, max_lost: float = MAX_LOST_SHARE) -> tuple:

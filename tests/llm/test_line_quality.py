@@ -28,6 +28,33 @@ def test_lines_that_fail():
     assert not line_fails("") and not line_fails("A plain sentence, with a comma.")
 
 
+def test_prose_with_the_words_of_boilerplate_stays():
+    clean = [
+        "I wrote about it on my blog in May.", "The catalog in print is out.", "They put the log in the fire.",
+        "Bake the cookies for ten minutes.", "We use cookies as the crust.", "Cookies", "Remove the cookies from the tray.",
+        "The firm lost market share on Monday.", "I share this view.", "We read more books in winter.",
+        "JavaScript is a programming language.", "Few subscribe to the theory.", "The sign in the window was red.",
+        "She edits the newsletter of the club.", "In terms of use of water, rice comes first.",
+    ]
+    assert [line for line in clean if line_fails(line)] == []
+
+
+def test_navigation_wording_fails():
+    lines = [
+        "Accept all cookies", "Cookie policy", "This website uses cookies.", "We use cookies to improve your visit.",
+        "Log in", "Login / Register", "Log in to your account", "Please sign in.", "You must be logged in to post a comment.",
+        "Sign up for our newsletter", "Subscribe now", "Subscribe to our channel", "Read more", "It was late... Read more",
+        "Share on Facebook", "Share this article", "Share this:", "Please enable JavaScript.", "JavaScript is disabled in your browser.",
+        "Click here for details", "Privacy Policy", "Terms of Use", "All rights reserved.", "Skip to main content",
+    ]
+    assert [line for line in lines if not line_fails(line)] == []
+
+
+def test_a_recipe_is_kept_whole():
+    steps = "\n".join(f"{word.capitalize()} the cookies {PROSE.split()[n]}." for n, word in enumerate(WORDS[:30]))
+    assert judge(f"{steps}\n{PROSE}")[6:] == (True, 0, None)
+
+
 def test_a_menu_costs_a_line_but_not_the_document(spark):
     menu = "Home | News | Sport | About"
     rows = [(1, f"{menu}\n{PROSE}"), (2, "\n".join([menu] * 9) + "\n" + PROSE[:300]), (3, PROSE), (4, PROSE[:100])]
