@@ -1,6 +1,7 @@
 """Passages that repeat across documents, exactly or nearly.
 
-Paragraphs are the lines of a text. Each long enough one gets a MinHash
+Paragraphs are the lines of a text, and also the lines up to a blank one taken
+together, as a paragraph may be wrapped. Each long enough one gets a MinHash
 signature over its word shingles, cut into bands that are short so that few
 similar pairs are missed. Paragraphs that share a band are compared by their
 exact Jaccard similarity, and groups are what similar pairs connect; the first
@@ -47,7 +48,7 @@ WORDS_AT_ONCE = 1 << 20
 # A unit with more than this many fair parts of all repeats is split; so at most one in four partitions has one.
 HOT_PARTS = 4
 
-UNITS = "key long, blocks array<struct<hash: bigint, start: int>>, lines array<struct<hash: bigint, line: int, start: int, stop: int, bands: array<bigint>>>"
+UNITS = "key long, blocks array<struct<hash: bigint, start: int>>, lines array<struct<hash: bigint, line: int, n_lines: int, start: int, stop: int, bands: array<bigint>>>"
 
 
 class WordHashes(dict):
@@ -109,12 +110,18 @@ NOTHING = np.zeros(0, dtype=np.int64)
 
 
 def read_units(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-    """Block hashes, their places, and the long paragraphs as (hash, line, start, stop, bands); places count words."""
+    """Block hashes, their places, and the long paragraphs as (hash, line, n_lines, start, stop, bands); places count words."""
     words, lines = [], []
-    for number, line in enumerate((text or "").encode("utf-8", "surrogatepass").lower().split(b"\n")):
+    # Where the lines since the last blank one begin: line and word.
+    first, begin = 0, 0
+    for number, line in enumerate([*(text or "").encode("utf-8", "surrogatepass").lower().split(b"\n"), b""]):
         own = line.split()
         if len(own) >= PARAGRAPH_WORDS:
-            lines.append((number, len(words), len(words) + len(own)))
+            lines.append((number, 1, len(words), len(words) + len(own)))
+        if not own:
+            if number - first > 1 and len(words) - begin >= PARAGRAPH_WORDS:
+                lines.append((first, number - first, begin, len(words)))
+            first, begin = number + 1, len(words)
         words += own
     if len(words) < PARAGRAPH_WORDS:
         return NOTHING, NOTHING, []
@@ -123,8 +130,8 @@ def read_units(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.nda
     starts = block_starts(shingles)
     starts = starts[starts <= len(words) - BLOCK_WORDS]
     paragraphs = [
-        (xxhash.xxh64_intdigest(coded[a:b].tobytes()) - (1 << 63), line, a, b, paragraph_bands(shingles[a : b - SHINGLE_WORDS + 1]))
-        for line, a, b in lines
+        (xxhash.xxh64_intdigest(coded[a:b].tobytes()) - (1 << 63), line, n_lines, a, b, paragraph_bands(shingles[a : b - SHINGLE_WORDS + 1]))
+        for line, n_lines, a, b in lines
     ]
     return _block_hashes(coded, starts), starts, paragraphs
 
@@ -141,11 +148,9 @@ def units_of(keys: pa.Array, texts: pa.Array, hashes: WordHashes) -> pa.RecordBa
     flat = [np.concatenate([NOTHING, *(u[at] for u in units)]) for at in (0, 1)]
     blocks = {"hash": pa.array(flat[0]), "start": pa.array(flat[1].astype(np.int32))}
     paragraphs = [p for u in units for p in u[2]]
-    bands = np.concatenate([NOTHING, *(p[4] for p in paragraphs)])
-    lines = {
-        name: pa.array([p[at] for p in paragraphs], kind)
-        for at, (name, kind) in enumerate({"hash": pa.int64(), "line": pa.int32(), "start": pa.int32(), "stop": pa.int32()}.items())
-    }
+    bands = np.concatenate([NOTHING, *(p[5] for p in paragraphs)])
+    kinds = {"hash": pa.int64()} | dict.fromkeys(["line", "n_lines", "start", "stop"], pa.int32())
+    lines = {name: pa.array([p[at] for p in paragraphs], kind) for at, (name, kind) in enumerate(kinds.items())}
     lines["bands"] = pa.ListArray.from_arrays(pa.array(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32)), pa.array(bands))
     columns = [keys, _list_column([len(u[0]) for u in units], blocks), _list_column([len(u[2]) for u in units], lines)]
     return pa.RecordBatch.from_arrays(columns, ["key", "blocks", "lines"])
@@ -182,12 +187,12 @@ def _similar(documents: DataFrame, lines: DataFrame, key: str, text: str) -> Dat
 
     pairs = materialize(_candidates(lines))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    firsts = lines.groupBy("hash").agg(F.min(F.struct("key", "line")).alias("first"))
-    places = materialize(wanted.join(firsts, "hash").select("hash", "first.key", "first.line"))
+    firsts = lines.groupBy("hash").agg(F.min(F.struct("key", "line", "n_lines")).alias("first"))
+    places = materialize(wanted.join(firsts, "hash").select("hash", "first.key", "first.line", "first.n_lines"))
     named = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     texts = materialize(
         named.join(broadcast_if_small(places), "key")
-        .select("hash", F.get(F.split("text", "\n"), F.col("line")).alias("paragraph"))
+        .select("hash", F.array_join(F.slice(F.split("text", "\n"), F.col("line") + 1, F.col("n_lines")), "\n").alias("paragraph"))
         .groupBy("hash")
         .agg(F.first("paragraph").alias("paragraph"))
     )

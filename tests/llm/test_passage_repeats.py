@@ -34,6 +34,18 @@ def test_shared_passages_and_near_copies_are_found_and_others_left_alone(spark):
         assert any(r.stop - r.start == 140 for r in found[key].spans)
 
 
+def test_near_copies_are_found_when_wrapped(spark):
+    def wrapped(words, width):
+        return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+    original = prose(100).split()
+    # No 35 words in a row are left, but the copy is similar enough.
+    copy = [f"new{n}" if n in (33, 66) else word for n, word in enumerate(original)]
+    rows = [(1, f"{prose(9)}\n\n{wrapped(original, 11)}"), (2, f"{wrapped(copy, 8)}\n \n{prose(20)}"), (3, " ".join(copy)), (4, wrapped(prose(90).split(), 9))]
+    found = {r.doc_id: r for r in find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {key: (r.class_id, [tuple(s) for s in r.spans]) for key, r in found.items()} == {1: (1, []), 2: (1, [(0, 100)]), 3: (1, [(0, 100)])}
+
+
 def test_similarity_is_that_of_shingle_sets():
     words = [str(n) for n in range(40)]
     assert similarity(" ".join(words), " ".join(words)) == 1
