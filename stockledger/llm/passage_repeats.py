@@ -10,7 +10,8 @@ paragraph of a group stays, the others are removed.
 A repeated passage can also stand inside a longer paragraph. Texts are therefore
 also read in blocks of words that begin where the smallest hash of a sliding
 window lies. Two texts that share a passage of more than 50 words share such a
-place and the whole block after it, whatever surrounds the passage.
+place and the whole block after it, whatever surrounds the passage. From the
+blocks, the words on both sides are compared up to the ends of the passage.
 
 Equal paragraphs and blocks are folded before anything is compared. In a band
 shared by many different paragraphs, each is compared with one of them, another
@@ -26,11 +27,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.operators.graph import connected_components
-from stockledger.operators.skew import SALT, HotKeys, broadcast_if_small
+from stockledger.operators.skew import SALT, HotKeys, broadcast_if_small, find_hot_keys
 from stockledger.session import materialize
 
 PARAGRAPH_WORDS = 50
@@ -44,6 +45,8 @@ WINDOW = 16
 BLOCK_WORDS = 35
 # Bands with up to this many paragraphs are compared pair by pair.
 PAIRWISE_MEMBERS = 12
+# A shared passage goes on for fewer words than a window has places, before its first block and after its last.
+BESIDE_WORDS = WINDOW - 1
 WORDS_AT_ONCE = 1 << 20
 # A unit with more than this many fair parts of all repeats is split; so at most one in four partitions has one.
 HOT_PARTS = 4
@@ -203,12 +206,12 @@ def _similar(documents: DataFrame, lines: DataFrame, key: str, text: str) -> Dat
 
 
 def _repeats(units: DataFrame, group: str) -> DataFrame:
-    """Units that an earlier document has too: (key, start, stop, kept_key)."""
+    """Units that an earlier document has too: (key, start, stop, kept_key, kept_start)."""
     firsts = materialize(
         units.groupBy(group)
-        .agg(F.min("key").alias("kept_key"), F.max("key").alias("last_key"), F.count("*").alias("n"))
-        .where("kept_key < last_key")
-        .select(group, "kept_key", "n")
+        .agg(F.min(F.struct("key", "start")).alias("kept"), F.max("key").alias("last_key"), F.count("*").alias("n"))
+        .where("kept.key < last_key")
+        .select(group, F.col("kept.key").alias("kept_key"), F.col("kept.start").alias("kept_start"), "n")
     )
     # Units that far more documents share than a task's fair part are split over several tasks.
     parts = int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -216,7 +219,95 @@ def _repeats(units: DataFrame, group: str) -> DataFrame:
     crowded = firsts.where(F.col("n") > HOT_PARTS * fair).collect()
     hot = HotKeys({row[group]: math.ceil(row["n"] / fair) for row in crowded})
     spread, copies = hot.salt_large(units, group, ["key", "start"]), hot.copy_small(firsts.drop("n"), group)
-    return spread.join(copies, [group, SALT]).where("key != kept_key").select("key", "start", "stop", "kept_key")
+    return spread.join(copies, [group, SALT]).where("key != kept_key").select("key", "start", "stop", "kept_key", "kept_start")
+
+
+def words_beside(text: str | None, places: list[dict], hashes: WordHashes) -> list[dict]:
+    """The hashes of the words before and after each range of words, the nearest first."""
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+
+    def coded(near: list[bytes]) -> bytes:
+        return b"".join(hashes[word].to_bytes(8, "little") for word in near)
+
+    return [
+        {
+            "start": p["start"],
+            "stop": p["stop"],
+            "before": coded(words[max(0, p["start"] - BESIDE_WORDS) : p["start"]][::-1]),
+            "after": coded(words[p["stop"] : p["stop"] + BESIDE_WORDS]),
+        }
+        for p in places
+    ]
+
+
+def common_words(a: bytes, b: bytes) -> int:
+    """How many coded words two lists begin with alike."""
+    at = 0
+    while at < min(len(a), len(b)) and a[at : at + 8] == b[at : at + 8]:
+        at += 8
+    return at // 8
+
+
+def _whole_passages(named: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Repeated blocks joined to passages that reach as far as the kept document has the same words."""
+
+    @F.pandas_udf("array<struct<start: int, stop: int, before: binary, after: binary>>")
+    def beside(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        hashes = WordHashes()
+        for texts, places in batches:
+            yield pd.Series([words_beside(t, p, hashes) for t, p in zip(texts, places)], dtype="object")
+
+    @F.pandas_udf("int")
+    def common(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([common_words(x, y) for x, y in zip(a, b)], dtype="int32")
+
+    # Blocks that overlap and lie at the same distance from those of the kept document make one run.
+    shifted = blocks.groupBy("key", "kept_key", (F.col("kept_start") - F.col("start")).alias("shift")).agg(
+        F.array_sort(F.collect_set("start")).alias("starts")
+    )
+    def far(a: Column, b: Column) -> Column:
+        return F.coalesce(b - a > BLOCK_WORDS, F.lit(True))
+
+    begins = F.filter("starts", lambda s, at: far(F.get("starts", at - 1), s))
+    ends = F.filter("starts", lambda s, at: far(s, F.get("starts", at + 1)))
+    runs = materialize(
+        shifted.select("key", "kept_key", "shift", F.explode(F.arrays_zip(begins.alias("a"), ends.alias("b"))).alias("run"))
+        .select("key", "kept_key", F.col("run.a").alias("start"), (F.col("run.b") + BLOCK_WORDS).alias("stop"), "shift")
+        .withColumns({"kept_start": F.col("start") + F.col("shift"), "kept_stop": F.col("stop") + F.col("shift")})
+        .withColumn("place", F.xxhash64("kept_key", "kept_start", "kept_stop"))
+        .drop("shift")
+    )
+    kept = runs.select(F.col("kept_key").alias("key"), F.col("kept_start").alias("start"), F.col("kept_stop").alias("stop"))
+    places = runs.select("key", "start", "stop").union(kept).distinct()
+    listed = materialize(places.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("places")))
+    # Rows with equal keys may repeat; one of them is enough.
+    sides = materialize(
+        named.join(broadcast_if_small(listed), "key")
+        .select("key", F.explode(beside("text", "places")).alias("p"))
+        .select("key", "p.*")
+        .dropDuplicates(["key", "start", "stop"])
+    )
+    kept_sides = sides.select(
+        F.col("key").alias("kept_key"),
+        F.col("start").alias("kept_start"),
+        F.col("stop").alias("kept_stop"),
+        F.col("before").alias("kept_before"),
+        F.col("after").alias("kept_after"),
+        F.xxhash64("key", "start", "stop").alias("place"),
+    )
+    # Many documents can repeat the same place of one.
+    hot = find_hot_keys(runs, "place")
+    both = (
+        hot.salt_large(runs, "place", ["key", "start"])
+        .join(hot.copy_small(kept_sides, "place"), ["place", "kept_key", "kept_start", "kept_stop", SALT])
+        .join(sides, ["key", "start", "stop"])
+    )
+    return both.select(
+        "key",
+        (F.col("start") - common("before", "kept_before")).alias("start"),
+        (F.col("stop") + common("after", "kept_after")).alias("stop"),
+        "kept_key",
+    )
 
 
 def merge_spans(spans: list[dict]) -> list[dict]:
@@ -259,7 +350,8 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text")
         .join(groups, "hash", "left")
         .select("key", "start", "stop", F.coalesce("component", "hash").alias("paragraph"))
     )
-    repeats = materialize(_repeats(grouped, "paragraph").union(_repeats(blocks, "hash")).distinct())
+    paragraphs = _repeats(grouped, "paragraph").drop("kept_start")
+    repeats = materialize(paragraphs.union(_whole_passages(named, _repeats(blocks, "hash"))).distinct())
     classes = connected_components(repeats, "key", "kept_key")
     removed = repeats.groupBy("key").agg(
         F.array_sort(F.collect_set("kept_key")).alias("kept_in"), F.collect_list(F.struct("start", "stop")).alias("spans")

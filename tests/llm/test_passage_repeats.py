@@ -46,6 +46,20 @@ def test_near_copies_are_found_when_wrapped(spark):
     assert {key: (r.class_id, [tuple(s) for s in r.spans]) for key, r in found.items()} == {1: (1, []), 2: (1, [(0, 100)]), 3: (1, [(0, 100)])}
 
 
+def test_passages_inside_lines_are_removed_to_their_ends(spark):
+    passages = [prose(length) for length in (51, 60, 75, 140)]
+    rows = [
+        (10 * n + copy, " ".join([f"a{n}x{copy}x{w}" for w in range(7 * copy)] + [passage] + [f"b{n}x{copy}x{w}" for w in range(40 - 9 * copy)]))
+        for n, passage in enumerate(passages)
+        for copy in range(4)
+    ]
+    found = {r.doc_id: r for r in find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for n, passage in enumerate(passages):
+        assert [[tuple(s) for s in found[10 * n + copy].spans] for copy in range(4)] == [
+            [], *([(7 * copy, 7 * copy + len(passage.split()))] for copy in (1, 2, 3))
+        ]
+
+
 def test_similarity_is_that_of_shingle_sets():
     words = [str(n) for n in range(40)]
     assert similarity(" ".join(words), " ".join(words)) == 1
