@@ -22,6 +22,7 @@ one join on the length.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -40,50 +41,72 @@ from stockledger.session import materialize
 
 CAPACITY = 1024
 END_ID = 2
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
+# How the vocabulary splits text before it joins bytes, and its one entry that is no text.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 LENGTH_GROUPS = 40
 # Pieces of more than half, a third or an eighth of a sequence count as large.
 LARGE_SHARES = (2, 3, 8)
-REMEMBERED_CHUNKS = 1_000_000
+ROWS_AT_ONCE = 2000
 LETTERS, WIDE_BLANKS = np.zeros(256, bool), np.zeros(256, bool)
 LETTERS[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
 # First bytes of the characters among which are all white-space characters beyond ASCII.
 WIDE_BLANKS[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
-def _chunk_starts(data: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Where texts, given by their offsets, can be cut without changing their tokens.
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Where text can be cut without changing its tokens.
 
-    A byte-level tokenizer never joins a space with what stands before it, nor a
-    letter with a sign that follows it. So a single space between two visible
-    characters starts a new token, and so does a sign behind a letter.
+    A byte-level tokenizer never joins a space with what stands before it, a
+    letter with a sign that follows it, or a line end with a visible character.
     """
-    visible, letter, wide = data > 0x20, LETTERS[data], WIDE_BLANKS[data]
-    cut = data == 0x20
-    cut[1:] &= visible[:-1]
-    cut[:-1] &= visible[1:] & ~wide[1:]
-    for back in (1, 2, 3):
-        cut[back:] &= ~wide[:-back]
-    cut[1:] |= letter[:-1] & ~letter[1:] & visible[1:] & (data[1:] < 0x80)
-    cut[texts[texts < len(data)]] = True
-    return np.flatnonzero(cut)
+    letter, solid = LETTERS[data], data > 0x20
+    wide = np.flatnonzero(WIDE_BLANKS[data])
+    for more in range(3):
+        solid[np.minimum(wide + more, len(data) - 1)] = False
+    cut = np.zeros(len(data), bool)
+    # The mark for the end of a text has letters before a bar and is one entry.
+    cut[1:] = letter[:-1] & ~letter[1:] & (data[1:] > 0x20) & (data[1:] < 0x80) & (data[1:] != ord("|"))
+    cut[1:-1] |= (data[1:-1] == 0x20) & solid[:-2] & solid[2:]
+    cut[2:] |= (data[1:-1] == 0x0A) & solid[:-2] & solid[2:]
+    return cut
+
+
+def _parts(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, and where each starts; a last entry says where they end."""
+    offsets = np.frombuffer(texts.buffers()[1], "<i8")[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _joined(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype("<i8")), pa.py_buffer(data))
 
 
 class Codes:
-    """A tokenizer that remembers the ids of the chunks it has seen, up to a number of them."""
+    """A byte-level vocabulary, from a file that ranks its entries."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(entry): int(rank) for entry, rank in map(bytes.split, lines)}
+        last = len(ranks)
+        self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: last})
+        self._bytes = np.zeros(last + 1, np.int64)
+        self._bytes[[*ranks.values(), last]] = [*map(len, ranks), len(END_OF_TEXT)]
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, list[int]] = {}
+    def of(self, chunks: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks in a row, and where each chunk's ids start and the last ones end.
 
-    def of(self, chunks: list[str]) -> list[list[int]]:
-        if len(self._known) > REMEMBERED_CHUNKS:
-            self._known = {}
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        self._known.update(zip(new, (code.ids for code in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [self._known[chunk] for chunk in chunks]
+        Chunks are tokenized in one go where they can be cut apart again.
+        """
+        data, offsets = _parts(chunks)
+        runs = np.flatnonzero(~_cuts(data)[offsets[:-1]])
+        texts = _joined(data, np.append(offsets[runs], len(data))).to_pylist()
+        codes = (self._encoding.encode(text, allowed_special="all") for text in texts)
+        ids = np.fromiter(chain.from_iterable(codes), np.uint32)
+        return ids, np.searchsorted(np.cumsum(self._bytes[ids]), offsets, "right")
 
 
 @lru_cache(maxsize=1)
@@ -93,24 +116,23 @@ def load_codes(path: str) -> Codes:
 
 
 def token_ids(texts: pa.Array, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and where each text's ids start; a last entry says where they end."""
-    texts = texts.fill_null("").cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], "<i8")[texts.offset : texts.offset + len(texts) + 1]
-    if offsets[0] == offsets[-1]:
-        return np.empty(0, "<u4"), np.zeros(len(offsets), np.int64)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    starts = _chunk_starts(data, offsets)
-    bounds = np.append(starts, len(data))
-    chunks = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds.astype("<i8")), pa.py_buffer(data)).dictionary_encode()
-    known = codes.of(chunks.dictionary.to_pylist())
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    flat = np.fromiter(chain.from_iterable(known), "<u4", sizes.sum())
+    """The ids of all texts in a row, and where each text's ids start; a last entry says where they end.
+
+    Every different chunk between two cuts is tokenized once.
+    """
+    data, offsets = _parts(texts.fill_null("").cast(pa.large_string()))
+    if not len(data):
+        return np.empty(0, np.uint32), offsets
+    cut = _cuts(data)
+    cut[offsets[offsets < len(data)]] = True
+    starts = np.flatnonzero(cut)
+    chunks = _joined(data, np.append(starts, len(data))).dictionary_encode()
+    known, bounds = codes.of(chunks.dictionary)
     which = chunks.indices.to_numpy()
-    ends = np.cumsum(sizes[which])
-    begins = ends - sizes[which]
-    ids = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - begins, sizes[which]) + np.arange(ends[-1])]
-    return ids, np.append(begins, ends[-1])[np.searchsorted(starts, offsets)]
+    sizes = np.diff(bounds)[which]
+    ends = np.cumsum(sizes)
+    ids = known[np.repeat(bounds[which] - ends + sizes, sizes) + np.arange(ends[-1])]
+    return ids, np.append(ends - sizes, ends[-1])[np.searchsorted(starts, offsets)]
 
 
 def _ranks(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -133,7 +155,7 @@ def _cut_into_pieces(documents: DataFrame, key: str, text: str, capacity: int, e
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, seen, task = load_codes(path), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE)):
             ids, bounds = token_ids(batch.column(1), codes)
             rows, pieces, starts, parts = [], [], [], []
             for row, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
@@ -319,9 +341,9 @@ def pack_documents(
     one end token; a NULL text is empty, so it is the end token alone. Longer
     documents are cut into whole sequences, behind a first piece that may be
     shorter. Repeated rows and rows without a key are packed like others, and an
-    empty table gives no rows. ``vocabulary`` is a file of the tokenizers library
-    that every worker can read; without it, ``byte_bpe_50k.json`` in the folder
-    that TOKENIZER_DIR names is used.
+    empty table gives no rows. ``vocabulary`` is a file of ranked byte-level
+    entries that every worker can read; without it, ``byte_bpe_50k.tiktoken`` in
+    the folder that TOKENIZER_DIR names is used.
     """
     spark = documents.sparkSession
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)

@@ -14,7 +14,10 @@ from tokenizers import Tokenizer
 from stockledger.llm.sequence_packing import VOCABULARY, Codes, pack_corpus, pack_documents, plan_sequences, token_ids, training_sequences
 from tests.conftest import data_dir
 
-PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), VOCABULARY)
+FOLDER = os.environ.get("TOKENIZER_DIR", "")
+# The same vocabulary in another library's format: the ids must agree.
+WHOLE = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+CODES = Codes(os.path.join(FOLDER, VOCABULARY))
 
 
 def sequences_of(runs, counts, capacity):
@@ -59,25 +62,20 @@ def test_layouts_beat_best_fit_where_lengths_match_badly():
     assert sequences_of(plan_sequences(counts), counts, 1024) < best_fit_decreasing(counts, 1024)
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from("ab Z'st9.,-\n\t\u00e9\u00a0\u2003\u3000\u201c\u4e2d\U0001d4b3\x85\x1f")), min_size=1, max_size=4))
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["<|endoftext|>", *"ab Z'st9.,-\n\t\u00e9\u00a0\u2003\u3000\u201c\u4e2d\U0001d4b3\x85\x1f"]), max_size=30).map("".join), min_size=1, max_size=4))
 def test_tokens_are_those_of_whole_texts(texts):
-    whole = Tokenizer.from_file(PATH)
     ids, bounds = token_ids(pa.array(texts), CODES)
-    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [whole.encode(text, add_special_tokens=False).ids for text in texts]
-
-
-CODES = Codes(PATH)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [WHOLE.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_sequences_hold_every_document_once(spark, odd_documents):
     packed = pack_documents(odd_documents, capacity=64, keep_ids=True).cache()
     rows = packed.collect()
     joined = {row["sequence_id"]: row["input_ids"] for row in training_sequences(packed).collect()}
-    whole = Tokenizer.from_file(PATH)
     expected = Counter()
     for row in odd_documents.select("doc_id", "text").collect():
-        ids = whole.encode(row["text"] or "", add_special_tokens=False).ids + [2]
+        ids = WHOLE.encode(row["text"] or "", add_special_tokens=False).ids + [2]
         head = len(ids) % 64
         cuts = [0, *range(head or 64, len(ids) + 1, 64)]
         expected.update((row["doc_id"], piece, a, tuple(ids[a:b])) for piece, (a, b) in enumerate(zip(cuts, cuts[1:])))
