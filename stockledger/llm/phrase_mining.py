@@ -34,7 +34,7 @@ COVERED_PERCENT = 100
 BEST = 2000
 UNKNOWN = "und"
 # Text of one shard; an index takes about ten times as much memory while it is built.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 ROWS_AT_ONCE = 1000
 TOP_PIECES = 64
 
