@@ -82,6 +82,13 @@ def material_ledger_tables(inputs: Inputs, store: Store, run_id: str) -> dict[st
     }
 
 
+def _stage_summaries(tables: dict[str, DataFrame], store: Store, run_id: str) -> dict[str, DataFrame]:
+    """The tables with the tier summaries written, so that the demand plan reads them instead of computing them again."""
+    names = [name for name in PRODUCT_TABLES if name.endswith("_summary")]
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return tables | dict(zip(names, pool.map(lambda name: store.stage(name, tables[name], run_id), names)))
+
+
 def demand_tables(
     inputs: Inputs, product_tables: dict[str, DataFrame], store: Store, run_id: str
 ) -> dict[str, DataFrame]:
@@ -132,7 +139,7 @@ def demand_plan_refresh(
     inputs = Inputs(spark, root)
     target = Store(spark, store or default_store(spark, root, "demand_plan"))
     run = new_run_id()
-    stock_tables = product_ledger_tables(inputs, as_of, target, run)
+    stock_tables = _stage_summaries(product_ledger_tables(inputs, as_of, target, run), target, run)
     target.publish(demand_tables(inputs, stock_tables, target, run), run, label="demand", as_of=as_of)
     return target.read("demand_plan_refresh", run)
 
@@ -153,7 +160,7 @@ def nightly_inventory_close(
     with ThreadPoolExecutor(max_workers=2) as pool:
         product_job = pool.submit(product_ledger_tables, inputs, as_of, target, run)
         material_job = pool.submit(material_ledger_tables, inputs, target, run)
-        tables = product_job.result()
+        tables = _stage_summaries(product_job.result(), target, run)
         tables.update(material_job.result())
     tables.update(demand_tables(inputs, tables, target, run))
     target.publish(tables, run, label="nightly", parallel=8, as_of=as_of)

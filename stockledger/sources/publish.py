@@ -19,18 +19,22 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockledger.session import delete_folder
 
 MANIFEST = "_manifest"
 
 
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
 def new_run_id() -> str:
-    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
+    return f"{_now()}-{uuid.uuid4().hex[:8]}"
 
 
-MANIFEST_SCHEMA = "run_id string, label string, as_of date, tables array<string>"
+MANIFEST_SCHEMA = "run_id string, label string, as_of date, tables array<string>, completed string"
 
 
 class Store:
@@ -80,7 +84,7 @@ class Store:
             for path in written.values():
                 delete_folder(self.spark, path)
             raise
-        row = [(run_id, label, as_of, sorted(tables))]
+        row = [(run_id, label, as_of, sorted(tables), _now())]
         manifest = f"{self.root}/{MANIFEST}/run={run_id}"
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(manifest)
         for name in set(written) - set(tables):
@@ -88,9 +92,14 @@ class Store:
         return run_id
 
     def runs(self) -> list:
-        """The manifests of all complete runs, oldest first."""
+        """The manifests of all complete runs, in the order in which they were completed.
+
+        Of two runs at once, the one that started first can be completed last.
+        """
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/{MANIFEST}").orderBy("run_id").collect()
+            manifests = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/{MANIFEST}")
+            # A run id begins with the time of its start, which serves for manifests without a time of completion.
+            return manifests.orderBy(F.coalesce("completed", "run_id"), "run_id").collect()
         except Exception as err:  # no manifest written yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
@@ -102,15 +111,16 @@ class Store:
         A run of the same date replaces an older one. The manifest goes first,
         so readers never find a run whose tables are half gone.
         """
-        newest = {run["as_of"]: run["run_id"] for run in self.runs()}
-        kept = set(sorted(newest.values())[-keep:])
+        complete = [(run["as_of"], run["run_id"]) for run in self.runs()]
+        newest = dict(complete)
+        kept = set([run_id for date, run_id in complete if newest[date] == run_id][-keep:])
         for root, run_id in [made for made in Store._made if made[0] == self.root and made[1] not in kept]:
             delete_folder(self.spark, f"{root}/{MANIFEST}/run={run_id}")
             for path in Store._made.pop((root, run_id)).values():
                 delete_folder(self.spark, path)
 
     def current_run(self, table: str | None = None) -> str | None:
-        """The newest committed run, optionally the newest one holding ``table``."""
+        """The run completed last, optionally the last one holding ``table``."""
         held = [run["run_id"] for run in self.runs() if table is None or table in run["tables"]]
         return held[-1] if held else None
 

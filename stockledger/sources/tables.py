@@ -8,7 +8,9 @@ CSV) scans, so Catalyst prunes columns and pushes filters into them.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,27 +38,44 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         )
 
 
-# Hashes of the files whose columns have been checked in this process.
+# Hashes of the files whose columns have been checked in this process, with their size and time.
 _checked: set[int] = set()
 FORMAT_SETTING = "stockledger.inputFormat"
 # Footers read at once when a table has gained many files.
 PARALLEL_CHECKS = 16
+# Characters of file names that stay as they are in the address of a file.
+SAFE_IN_NAMES = "!$&'()*+,;=:@~"
 # Stands for NULL in a CSV field; an unquoted blank is NULL too, a quoted one is an empty text.
 CSV_NULL = "\\N"
 
 
+_STATUS = re.compile(r"path=([^;]*); isDirectory=false; length=(\d+);.*?modification_time=(\d+)")
+
+
+def _file_versions(spark: SparkSession, files: list[str]) -> dict[str, tuple[str, str]]:
+    """Size and time of change of each file, from one listing of each folder; both change when a file is replaced."""
+    versions = {}
+    for folder in {file.rpartition("/")[0] for file in files}:
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(folder))
+        listed = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+        for name, length, changed in _STATUS.findall(spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(listed)):
+            versions[f"{folder}/{quote(name.rpartition('/')[2], safe=SAFE_IN_NAMES)}"] = (length, changed)
+    return versions
+
+
 def _check_files(spark: SparkSession, files: list[str], name: str) -> None:
-    """Compare the columns of every file that is new to this process with the declared ones.
+    """Compare the columns of every file that is new or changed since this process last looked with the declared ones.
 
     A scan under a declared schema would read a missing column as NULL and
     widen a narrower one, so each file's own footer is looked at.
     """
-    declared = RAW_TABLES[name]
-    new = [file for file in files if hash((name, file)) not in _checked]
+    declared, versions = RAW_TABLES[name], _file_versions(spark, files)
+    new = {hash((name, file, versions.get(file))): file for file in files}
+    new = {mark: file for mark, file in new.items() if mark not in _checked}
     with ThreadPoolExecutor(max_workers=PARALLEL_CHECKS) as pool:
-        for found in pool.map(lambda file: spark.read.parquet(file).schema, new):
+        for found in pool.map(lambda file: spark.read.parquet(file).schema, new.values()):
             check_schema(found, declared, name)
-    _checked.update(hash((name, file)) for file in new)
+    _checked.update(new)
 
 
 def _blank_as_null(column: str, kind: T.DataType) -> Column:

@@ -3,13 +3,14 @@
 import datetime as dt
 import glob
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from stockledger.plans import demand, material, product, refresh
 from stockledger.schemas import RAW_TABLES
-from stockledger.sources.publish import Store
+from stockledger.sources.publish import Store, new_run_id
 from stockledger.sources.tables import SchemaMismatch, read_table
 from tests.conftest import data_dir, rows_of, same_rows
 
@@ -147,3 +148,26 @@ def test_old_runs_go_and_the_newest_stay(spark, scratch):
     expected = {r["table_name"]: r["row_count"] for r in refresh.nightly_inventory_close(spark, root, "2024-12-31", store=f"{scratch}/x").collect()}
     assert {r["table_name"]: r["row_count"] for r in left} == expected
     assert len(glob.glob(f"{scratch}/product_change_sums/run=*")) == 1 and not glob.glob(f"{scratch}/material_stock/run=*")
+
+
+def test_a_replaced_sheet_is_checked_again(spark, scratch):
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{scratch}/in/{name}.parquet")
+    refresh.inventory_sheet_load(spark, f"{scratch}/in", store=f"{scratch}/store")
+    [sheet] = Path(f"{scratch}/in/product_log.parquet").glob("part-*")
+    exported = spark.read.parquet(f"{data_dir('sf0.001')}/product_log.parquet").drop("tare_weight")
+    exported.coalesce(1).write.parquet(f"{scratch}/again")
+    [again] = Path(f"{scratch}/again").glob("part-*")
+    sheet.write_bytes(again.read_bytes())
+    sheet.with_name(f".{sheet.name}.crc").write_bytes(again.with_name(f".{again.name}.crc").read_bytes())
+    with pytest.raises(SchemaMismatch):
+        refresh.inventory_sheet_load(spark, f"{scratch}/in", store=f"{scratch}/store")
+
+
+def test_of_two_runs_at_once_the_one_completed_last_counts(spark, scratch):
+    store = Store(spark, scratch)
+    first, second = new_run_id(), new_run_id()
+    store.publish({"t": spark.range(2)}, second)
+    store.publish({"t": spark.range(1)}, first)
+    assert store.current_run("t") == first
+    assert store.read("t").count() == 1
