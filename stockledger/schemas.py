@@ -117,6 +117,16 @@ PLANNED_SHIPMENTS = _struct(
     ("ship_to", S),
 )
 
+# Movements with who typed them in and when; kept beside the ledger's own sheets.
+MOVEMENT_ENTRIES = _struct(
+    ("inventory_id", S),
+    ("time", TS),
+    ("quantity_change_unit", D10_1),
+    ("quantity_change_gross_weight", D10_2),
+    ("entered_at", TS),
+    ("entered_by", S),
+)
+
 RAW_TABLES: dict[str, T.StructType] = {
     "product_log": PRODUCT_LOG,
     "product_changes": PRODUCT_CHANGES,
