@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.expressions import as_date_literal, exact_sum, normalized_name
+from stockledger.operators import ledger
 from stockledger.operators.demand import open_order_lines, typed_shipments
-from stockledger.operators.skew import broadcast_if_small, join_per_key
+from stockledger.operators.skew import join_per_key
 from stockledger.operators.status import IN_VAULT
 from stockledger.plans import material, product
 from stockledger.plans.inputs import Inputs
@@ -35,14 +36,12 @@ def recount_variance(spark: SparkSession, root: str) -> DataFrame:
         "*",
         *[F.lag(c).over(before).alias(f"previous_{c}") for c in ("time", "counted_units", "counted_gross")],
     ).where(F.col("previous_time").isNotNull())
-    spans = recounts.select("inventory_id", "previous_time", F.col("time").alias("count_time"))
-    moves = inputs.product_changes.select("inventory_id", "time", "quantity_change_unit", "quantity_change_gross_weight")
-    between = (F.col("time") > F.col("previous_time")) & (F.col("time") <= F.col("count_time"))
+    spans = recounts.select("inventory_id", F.col("previous_time").alias("time"), F.col("time").alias("count_time"))
     moved = (
-        moves.join(broadcast_if_small(spans), "inventory_id")
-        .where(between)
+        ledger.counting_pairs(spans, inputs.product_changes, ledger.PRODUCT, ("count_time",), (ledger.UNIT, ledger.GROSS))
+        .where(F.col("time") <= F.col("count_time"))
         .groupBy("inventory_id", F.col("count_time").alias("time"))
-        .agg(exact_sum("quantity_change_unit", 1).alias("_units"), exact_sum("quantity_change_gross_weight", 2).alias("_gross"))
+        .agg(exact_sum(ledger.UNIT, 1).alias("_units"), exact_sum(ledger.GROSS, 2).alias("_gross"))
     )
     joined = recounts.join(moved, ["inventory_id", "time"], "left")
     units = (F.col("previous_counted_units") + F.coalesce("_units", F.lit(0))).cast(D18_1)
