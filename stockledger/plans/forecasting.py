@@ -6,7 +6,7 @@ in case or white space are one product. The expected weekly demand is a mean
 over all weeks in which recent ones weigh more, drawn towards the mean of all
 products while a product has little history and few orders. Both are closed-form sums, so the
 fit runs as grouped aggregates with no group held in one place. The planned
-production forecast of the same product is set beside the prediction.
+production forecast of the same product, spread over its weeks, is set beside the prediction.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ HALF_LIFE_WEEKS = 104
 # Weeks of history that the mean of all products counts for, next to a product that sells little.
 COMMON_WEEKS = 2
 HORIZON_WEEKS = 4
+# Weeks that one production forecast covers.
+PLAN_WEEKS = 4
 
 
 def weekly_units(shipments: DataFrame) -> DataFrame:
@@ -77,8 +79,9 @@ def demand_forecast(
 ) -> DataFrame:
     """Predicted weekly ordered units per product for the weeks after the run date.
 
-    Learns from all order lines that ship before the run date's week, and sets
-    the planned forecast quantity of the same product beside each predicted week.
+    Learns from all order lines that ship before the run date's week. Beside each
+    predicted week stands that week's share of the production forecast for the same
+    product, which plans four weeks.
     """
     as_of = resolve_as_of(spark, as_of)
     last_week = as_of - dt.timedelta(days=as_of.weekday() + 7)
@@ -87,6 +90,6 @@ def demand_forecast(
     planned = (
         inputs.production_forecast.where(F.col("product_name").isNotNull())
         .groupBy(normalized_name("product_name").alias("product_name"))
-        .agg(exact_sum("qty", 1).cast(D18_1).alias("planned_qty"))
+        .agg((exact_sum("qty", 1) / PLAN_WEEKS).cast(D18_1).alias("planned_units"))
     )
     return predicted.join(planned, "product_name", "left")
