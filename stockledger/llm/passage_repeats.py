@@ -14,8 +14,11 @@ place and the whole block after it, whatever surrounds the passage. From the
 blocks, the words on both sides are compared up to the ends of the passage.
 
 Equal paragraphs and blocks are folded before anything is compared. In a band
-shared by many different paragraphs, each is compared with one of them, another
-one in each band, instead of with all others.
+shared by many different paragraphs, each is first compared with the one whose
+shingles are the most common, as an original is among its copies. What this
+leaves in separate groups is searched by a prefix filter: two similar paragraphs
+share one of their rarest shingles. Pairs within a group need no comparison, and
+bit sketches rule out most others before any text is read.
 """
 
 from __future__ import annotations
@@ -45,6 +48,9 @@ WINDOW = 16
 BLOCK_WORDS = 35
 # Bands with up to this many paragraphs are compared pair by pair.
 PAIRWISE_MEMBERS = 12
+# Similar paragraphs differ in at most this share of all their shingles.
+APART_SHARE = (1 - SIMILARITY) / (1 + SIMILARITY)
+SKETCH_BITS = 256
 # A shared passage goes on for fewer words than a window has places, before its first block and after its last.
 BESIDE_WORDS = WINDOW - 1
 WORDS_AT_ONCE = 1 << 20
@@ -112,6 +118,10 @@ def paragraph_bands(shingles: np.ndarray) -> np.ndarray:
 NOTHING = np.zeros(0, dtype=np.int64)
 
 
+def paragraph_hash(coded: np.ndarray) -> int:
+    return xxhash.xxh64_intdigest(coded.tobytes()) - (1 << 63)
+
+
 def read_units(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
     """Block hashes, their places, and the long paragraphs as (hash, line, n_lines, start, stop, bands); places count words."""
     words, lines = [], []
@@ -133,7 +143,7 @@ def read_units(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.nda
     starts = block_starts(shingles)
     starts = starts[starts <= len(words) - BLOCK_WORDS]
     paragraphs = [
-        (xxhash.xxh64_intdigest(coded[a:b].tobytes()) - (1 << 63), line, n_lines, a, b, paragraph_bands(shingles[a : b - SHINGLE_WORDS + 1]))
+        (paragraph_hash(coded[a:b]), line, n_lines, a, b, paragraph_bands(shingles[a : b - SHINGLE_WORDS + 1]))
         for line, n_lines, a, b in lines
     ]
     return _block_hashes(coded, starts), starts, paragraphs
@@ -168,41 +178,123 @@ def similarity(a: str, b: str) -> float:
     return len(sets[0] & sets[1]) / max(1, len(sets[0] | sets[1]))
 
 
-def _candidates(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different paragraphs that share a band."""
-    entries = lines.groupBy("hash").agg(F.first("bands").alias("bands")).select("hash", F.explode("bands").alias("band"))
-    # Each band has its own paragraph that the others are compared with.
-    turn = F.xxhash64("band", "hash")
-    buckets = entries.groupBy("band").agg(F.count("*").alias("members"), F.min_by("hash", turn).alias("a")).where("members > 1")
-    shared = materialize(entries.join(buckets, "band"))
-    few = shared.where(F.col("members") <= PAIRWISE_MEMBERS).select("band", "hash")
-    pairs = few.join(few.withColumnRenamed("hash", "b"), "band").where("hash < b").select(F.col("hash").alias("a"), "b")
-    crowded = shared.where(F.col("members") > PAIRWISE_MEMBERS).select(F.least("a", "hash").alias("a"), F.greatest("a", "hash").alias("b"))
-    return pairs.union(crowded.where("a != b")).distinct()
+def shingle_sketch(shingles: np.ndarray) -> list[int]:
+    """One bit for each slot that an odd number of shingles falls into.
 
+    Two sketches differ in no more bits than the two sets have shingles of their own.
+    """
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2
+    return np.packbits(odd.astype(np.uint8)).view("<i8").tolist()
 
-def _similar(documents: DataFrame, lines: DataFrame, key: str, text: str) -> DataFrame:
-    """Candidate pairs whose exact similarity is high enough."""
 
-    @F.pandas_udf("double")
-    def compared(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype="float64")
+def _paragraph_words(paragraph: str, hashes: WordHashes) -> np.ndarray:
+    words = paragraph.encode("utf-8", "surrogatepass").lower().split()
+    return np.array(list(map(hashes.__getitem__, words)), dtype=np.uint64)
+
+
+def _paragraph_texts(named: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of each wanted paragraph with its number of different shingles and their sketch."""
+
+    @F.pandas_udf("hash long, size int, sketch array<long>")
+    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for paragraphs in batches:
+            rows = []
+            for paragraph in paragraphs:
+                coded = _paragraph_words(paragraph, hashes)
+                shingles = np.unique(_shingles(coded, SHINGLE_WORDS))
+                rows.append((paragraph_hash(coded), len(shingles), shingle_sketch(shingles)))
+            yield pd.DataFrame(rows, columns=["hash", "size", "sketch"])
 
-    pairs = materialize(_candidates(lines))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
     firsts = lines.groupBy("hash").agg(F.min(F.struct("key", "line", "n_lines")).alias("first"))
     places = materialize(wanted.join(firsts, "hash").select("hash", "first.key", "first.line", "first.n_lines"))
-    named = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    texts = materialize(
-        named.join(broadcast_if_small(places), "key")
-        .select("hash", F.array_join(F.slice(F.split("text", "\n"), F.col("line") + 1, F.col("n_lines")), "\n").alias("paragraph"))
+    paragraph = F.array_join(F.slice(F.split("text", "\n"), F.col("line") + 1, F.col("n_lines")), "\n")
+    found = named.join(broadcast_if_small(places), "key").select("hash", paragraph.alias("paragraph"))
+    # Another row with the same key may have another text.
+    checked = found.withColumn("own", measured.asNondeterministic()("paragraph")).where("own.hash = hash")
+    return materialize(
+        checked.groupBy("hash").agg(
+            F.first("paragraph").alias("paragraph"), F.first("own.size").alias("size"), F.first("own.sketch").alias("sketch")
+        )
+    )
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """(hash, common, rare): how common a paragraph's shingles are, and the rarest, one of which any similar paragraph has."""
+
+    @F.pandas_udf("array<long>")
+    def shingled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = WordHashes()
+        for paragraphs in batches:
+            yield pd.Series(
+                [np.unique(_shingles(_paragraph_words(p, hashes), SHINGLE_WORDS)).view(np.int64) for p in paragraphs], dtype="object"
+            )
+
+    entries = texts.select("hash", "size", F.explode(shingled("paragraph")).alias("shingle"))
+    # Shingles of one paragraph alone are the rarest and link nothing.
+    known = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = (
+        entries.join(known, "shingle")
         .groupBy("hash")
-        .agg(F.first("paragraph").alias("paragraph"))
+        .agg(F.first("size").alias("size"), F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    )
+    n_rarest = F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6).cast("int") + 1
+    n_left = F.greatest(F.lit(0), n_rarest - (F.col("size") - F.size("shared")))
+    return ranked.select("hash", (F.col("total") / F.col("size")).alias("common"), F.slice("shared.shingle", F.lit(1), n_left).alias("rare"))
+
+
+def _pairs_between_groups(texts: DataFrame, rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of paragraphs in different groups that may be similar, by their rarest shingles, sizes and sketches."""
+    entries = materialize(
+        rare.join(groups.withColumnRenamed("node", "hash"), "hash", "left")
+        .join(texts.select("hash", "size", "sketch"), "hash")
+        .select("hash", F.coalesce("component", "hash").alias("component"), "size", "sketch", F.explode("rare").alias("shingle"))
+    )
+    sizes = entries.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
+    members = materialize(entries.join(mixed.where("groups > 1").drop("groups"), "shingle"))
+    # One side of each pair lies outside the largest group of its shingle.
+    others = members.where("component != largest").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("hash", "component", "size", "sketch")])
+    hot = find_hot_keys(members, "shingle")
+    both = hot.salt_large(members, "shingle", ["hash"]).join(hot.copy_small(others, "shingle"), ["shingle", SALT])
+    differing = sum((F.bit_count(F.col("sketch")[at].bitwiseXOR(F.col("other_sketch")[at])) for at in range(SKETCH_BITS // 64)), F.lit(0))
+    near = (
+        (F.col("component") != F.col("other_component"))
+        & (F.least("size", "other_size") >= F.greatest("size", "other_size") * SIMILARITY - 1e-6)
+        & (differing <= (F.col("size") + F.col("other_size")) * APART_SHARE + 1e-6)
     )
+    return both.where(near).select(F.least("hash", "other_hash").alias("a"), F.greatest("hash", "other_hash").alias("b")).distinct()
+
+
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs whose exact similarity is high enough."""
+
+    @F.pandas_udf("double")
+    def compared(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype="float64")
+
     joined = pairs.join(texts.select(F.col("hash").alias("a"), F.col("paragraph").alias("left")), "a").join(
         texts.select(F.col("hash").alias("b"), F.col("paragraph").alias("right")), "b"
     )
-    return joined.where(compared("left", "right") >= SIMILARITY).select("a", "b")
+    return materialize(joined.where(compared("left", "right") >= SIMILARITY).select("a", "b"))
+
+
+def similar_paragraphs(named: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of similar paragraphs that connect all similar ones sharing a band."""
+    entries = lines.groupBy("hash").agg(F.first("bands").alias("bands")).select("hash", F.explode("bands").alias("band"))
+    sizes = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    shared = materialize(entries.join(sizes, "band"))
+    texts = _paragraph_texts(named, lines, shared.select("hash").distinct())
+    few = shared.where(F.col("members") <= PAIRWISE_MEMBERS).select("band", "hash")
+    pairs = few.join(few.withColumnRenamed("hash", "b"), "band").where("hash < b").select(F.col("hash").alias("a"), "b")
+    crowded = shared.where(F.col("members") > PAIRWISE_MEMBERS).select("band", "hash")
+    if crowded.isEmpty():
+        return _verified(pairs.distinct(), texts)
+    rare = materialize(_rare_shingles(texts.join(crowded.select("hash").distinct(), "hash", "left_semi")))
+    centres = crowded.join(rare, "hash").groupBy("band").agg(F.max_by("hash", F.struct("common", "hash")).alias("centre"))
+    central = crowded.join(centres, "band").where("hash != centre").select(F.least("hash", "centre").alias("a"), F.greatest("hash", "centre").alias("b"))
+    near = _verified(pairs.union(central).distinct(), texts)
+    return near.union(_verified(_pairs_between_groups(texts, rare, connected_components(near, "a", "b")), texts))
 
 
 def _repeats(units: DataFrame, group: str) -> DataFrame:
@@ -320,6 +412,21 @@ def merge_spans(spans: list[dict]) -> list[dict]:
     return out
 
 
+def read_texts(named: DataFrame) -> DataFrame:
+    """The blocks and paragraphs of each text of (key, text)."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            yield units_of(batch.column("key"), batch.column("text"), hashes)
+
+    return materialize(named.mapInArrow(read, UNITS))
+
+
+def paragraphs_of(units: DataFrame) -> DataFrame:
+    return units.select("key", F.explode("lines").alias("u")).select("key", "u.*")
+
+
 def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents that share passages: (key, class_id, kept_in, spans).
 
@@ -330,21 +437,18 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text")
     document whose passages all stay has no spans. Documents without a
     repeated passage are not listed, nor are those with a NULL key, which
     cannot be named. Rows with equal keys and texts count as one document.
-    ``key`` is an integer column.
+    Paragraphs count from 50 words. A passage inside longer lines is always
+    found from 51 words; one of 35 to 50 words is found only where a block
+    happens to begin inside it. ``key`` is an integer column.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            yield units_of(batch.column("key"), batch.column("text"), hashes)
-
     named = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    units = materialize(named.mapInArrow(read, UNITS))
+    units = read_texts(named)
     blocks = units.select("key", F.explode("blocks").alias("u")).select(
         "u.hash", "key", "u.start", (F.col("u.start") + BLOCK_WORDS).alias("stop")
     )
-    lines = units.select("key", F.explode("lines").alias("u")).select("key", "u.*")
-    groups = connected_components(_similar(documents, lines, key, text), "a", "b").select(F.col("node").alias("hash"), "component")
+    lines = paragraphs_of(units)
+    groups = connected_components(similar_paragraphs(named, lines), "a", "b").select(F.col("node").alias("hash"), "component")
     grouped = (
         lines.select("hash", "key", "start", "stop")
         .join(groups, "hash", "left")

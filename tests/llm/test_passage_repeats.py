@@ -1,6 +1,11 @@
 import random
 
-from stockledger.llm.passage_repeats import SIMILARITY, find_repeats, similarity, without_spans
+from itertools import combinations
+
+from pyspark.sql import functions as F
+
+from stockledger.llm.passage_repeats import SIMILARITY, find_repeats, paragraphs_of, read_texts, similar_paragraphs, similarity, without_spans
+from stockledger.operators.graph import connected_components
 
 random.seed(6)
 WORDS = ["".join(random.choices("abcdefgh", k=5)) for _ in range(3000)]
@@ -60,6 +65,43 @@ def test_passages_inside_lines_are_removed_to_their_ends(spark):
         ]
 
 
+def components(n, links):
+    """The smallest number that each of ``n`` numbers is linked with."""
+    least = list(range(n))
+    for a, b in links:
+        low, high = sorted((least[a], least[b]))
+        least = [low if other == high else other for other in least]
+    return least
+
+
+def test_no_link_is_lost_among_many_similar_paragraphs(spark):
+    texts = []
+    for _ in range(12):
+        original = prose(60).split()
+        texts.append(" ".join(original))
+        for copy in range(40):
+            # One changed word in the middle: similar to the original, rarely to another copy. Every eighth copy has two.
+            places = random.sample(range(8, 52), 1 + (copy % 8 == 0))
+            texts.append(" ".join(random.choice(WORDS) if at in places else word for at, word in enumerate(original)))
+    random.shuffle(texts)
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if similarity(texts[a], texts[b]) >= SIMILARITY]
+    expected = components(len(texts), links)
+    found = {r.doc_id: r.class_id for r in find_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    # Exact blocks may connect more, never less.
+    assert all(found.get(a) is not None and found[a] == found[b] for a, b in links)
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    near = {r.node: r.component for r in connected_components(similar_keys(rows), "a", "b").collect()}
+    assert [near.get(n, n) for n in range(len(texts))] == expected
+
+
+def similar_keys(rows):
+    """Similar paragraphs of one-line texts as pairs of keys."""
+    lines = paragraphs_of(read_texts(rows))
+    pairs, keys = similar_paragraphs(rows, lines), lines.select("hash", "key")
+    left = pairs.join(keys.toDF("a", "left"), "a")
+    return left.join(keys.toDF("b", "right"), "b").select(F.col("left").alias("a"), F.col("right").alias("b"))
+
+
 def test_similarity_is_that_of_shingle_sets():
     words = [str(n) for n in range(40)]
     assert similarity(" ".join(words), " ".join(words)) == 1
