@@ -7,7 +7,9 @@ on neighbouring diagonals: the place in the text minus the place in the passage
 stays within the number of edits. Shared grams are therefore counted in
 overlapping bands of diagonals. Bands that reach the minimum are verified by an
 alignment confined to the band, so no passage within the budget is missed and
-nothing beyond it is reported. Edits are counted in UTF-8 bytes.
+nothing beyond it is reported. Edits are counted in UTF-8 bytes. Short items
+could be met by chance if edits were allowed, so they must stand in a text
+unchanged and between word boundaries.
 
 Every text is searched whole, where it lies; nothing is shuffled. Passages are
 broadcast in blocks of a set size, and a larger benchmark takes more passes
@@ -17,6 +19,7 @@ over each text.
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections.abc import Iterator
 
@@ -30,8 +33,10 @@ GRAM = 8
 EDIT_SHARE = 0.08
 # Longer items are searched as overlapping passages of this many bytes, so that a part of one is found too.
 PASSAGE_BYTES = 200
-# Shorter items say too little to tell a leak from chance.
-SHORTEST_BYTES = 40
+# Shorter items must match letter by letter, as whole words.
+EDITED_BYTES = 40
+# Even shorter items, such as one-word answers, stand in many texts that leak nothing.
+SHORTEST_BYTES = 16
 BLOCK_BYTES = 4_000_000
 # Grams looked up at once, and the size of the first lookup table in bits.
 STEP = 1 << 20
@@ -47,10 +52,17 @@ def plain(text: str | None) -> bytes:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(None, LEFT_OUT)
 
 
-def passages_of(text: str | None) -> list[bytes]:
+def whole_words(passage: bytes) -> re.Pattern:
+    """Finds a plain passage in a lower-case text where it begins and ends with a word."""
+    between = f"[{re.escape(LEFT_OUT.decode())}]*"
+    letters = between.join(map(re.escape, passage.decode("utf-8", "surrogatepass")))
+    return re.compile(rf"(?<![^\W_]){letters}(?![^\W_])")
+
+
+def passages_of(text: str | None, shortest: int = SHORTEST_BYTES) -> list[bytes]:
     """Overlapping passages that cover an item; none for an item that is too short."""
     data = plain(text)
-    if len(data) < SHORTEST_BYTES:
+    if len(data) < max(shortest, GRAM):
         return []
     last = max(0, len(data) - PASSAGE_BYTES)
     return [data[at : at + PASSAGE_BYTES] for at in sorted({*range(0, last, PASSAGE_BYTES // 2), last})]
@@ -72,7 +84,8 @@ class PassageIndex:
         self.items = [item for item, _ in passages]
         self.passages = [data for _, data in passages]
         lengths = np.array([len(p) for p in self.passages], dtype=np.int64)
-        self.edits = (EDIT_SHARE * lengths).astype(np.int64)
+        self.edits = np.where(lengths < EDITED_BYTES, 0, EDIT_SHARE * lengths).astype(np.int64)
+        self.words = {at: whole_words(p) for at, p in enumerate(self.passages) if len(p) < EDITED_BYTES}
         self.least = lengths - GRAM + 1 - GRAM * self.edits
         grams = np.concatenate([_grams(p) for p in self.passages])
         owner = np.repeat(np.arange(len(passages)), lengths - GRAM + 1)
@@ -144,23 +157,25 @@ def search_texts(index: PassageIndex, texts: list[str | None]) -> list[list[dict
     parts = [plain(text) for text in texts]
     starts = np.cumsum([0] + [len(part) + len(GAP) for part in parts])
     for passage, middle, edits in index.search(GAP.join(parts)):
-        leaks, item = found[int(np.searchsorted(starts, middle, "right")) - 1], index.items[passage]
-        leaks[item] = min(edits, leaks.get(item, edits))
+        at, item = int(np.searchsorted(starts, middle, "right")) - 1, index.items[passage]
+        if passage not in index.words or item in found[at] or index.words[passage].search(texts[at].lower()):
+            found[at][item] = min(edits, found[at].get(item, edits))
     return [[{"item_id": item, "edits": edits} for item, edits in sorted(leaks.items())] for leaks in found]
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def find_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", shortest: int = SHORTEST_BYTES) -> DataFrame:
     """Add ``leaks``, the benchmark items that each text holds, as (item_id, edits).
 
     ``benchmark`` has item_id and text. All rows stay, repeated ones too. NULL
     and empty texts leak nothing, and items without text or id are not
-    searched. A column named leaks is replaced.
+    searched. Items with fewer than ``shortest`` bytes of letters and digits are
+    not searched either; it can be lowered to 8. A column named leaks is replaced.
     """
     spark = documents.sparkSession
 
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series) -> pd.Series:
-        return texts.map(passages_of)
+        return texts.map(lambda item: passages_of(item, shortest))
 
     passages = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long"), F.explode(cut("text")).alias("passage")

@@ -68,8 +68,9 @@ BOILERPLATE = re.compile(
 )
 # A line without any of these has no such wording.
 HINTS = re.compile(r"cookie|javascript|privacy|terms of|reserved|log.?in|logged|sign|subscri|newsletter|click|read more|share|skip to|lorem", re.IGNORECASE)
-# Longer lines are prose that mentions such a phrase.
+# A longer stretch of words may be prose that mentions such a phrase; it needs one for each so many words.
 BOILERPLATE_WORDS = 25
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
@@ -90,6 +91,12 @@ def repeated_words(words: list) -> int:
     return sum(covered)
 
 
+def boilerplate_words(text: str) -> int:
+    """The number of words of a sentence or short line of boilerplate; 0 for other text."""
+    n_words = len(text.split())
+    return n_words if n_words and len(BOILERPLATE.findall(text)) * BOILERPLATE_WORDS >= n_words else 0
+
+
 def line_fails(line: str) -> bool:
     """True for a line of navigation, boilerplate or symbol noise; blank lines pass."""
     n_words = len(line.split())
@@ -99,7 +106,12 @@ def line_fails(line: str) -> bool:
         return True
     if 3 * len(NOISY_WORD.findall(line)) >= n_words:
         return True
-    return n_words <= BOILERPLATE_WORDS and bool(HINTS.search(line) and BOILERPLATE.search(line))
+    if not HINTS.search(line):
+        return False
+    if n_words <= BOILERPLATE_WORDS:
+        return boilerplate_words(line) > 0
+    # A long line fails when most of it is sentences of boilerplate.
+    return 2 * sum(map(boilerplate_words, SENTENCE_END.split(line))) > n_words
 
 
 def judge(text: str | None, max_lost: float = MAX_LOST_SHARE) -> tuple:

@@ -44,6 +44,9 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
 LINE_SPACES = str.maketrans("\t\n\v\f\r", "     ")
+# Long words, such as addresses of web pages and lines of data, are read in the parts between these characters.
+LONG_WORD = re.compile(r"[^ ]{61,}")
+PART_END = re.compile(r"[^\w.@+()%-]|_")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -100,6 +103,7 @@ def _reading_order(span: tuple) -> tuple:
 def _runs(text: str) -> Iterator[tuple[list, str, str]]:
     """Neighbouring words with a digit or an ``@``: their spans, and the words before and after them."""
     spaced = text.translate(LINE_SPACES) if HINT.search(text) else ""
+    spaced = LONG_WORD.sub(lambda word: PART_END.sub(" ", word[0]), spaced)
     run, hint = [], HINT.search(spaced)
     while hint:
         start = spaced.rfind(" ", 0, hint.start()) + 1

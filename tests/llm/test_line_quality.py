@@ -50,6 +50,21 @@ def test_navigation_wording_fails():
     assert [line for line in lines if not line_fails(line)] == []
 
 
+def test_long_lines_fail_when_most_of_them_is_boilerplate():
+    banner = (
+        "We use cookies to improve your visit and to measure how our pages are used by visitors. By going on you agree to our use of cookies."
+        " Read our privacy policy for details. All rights reserved."
+    )
+    unbroken = (
+        "we use cookies to improve your visit and by staying here you agree to our use of cookies and to the privacy policy"
+        " of this company and of all its partners"
+    )
+    prose = " ".join(WORDS[:40])
+    assert line_fails(banner) and line_fails(unbroken)
+    assert not line_fails(f"{prose}. All rights reserved.") and not line_fails(f"{prose} privacy policy {prose}")
+    assert not line_fails(f"{banner} {prose}. {prose}.")
+
+
 def test_a_recipe_is_kept_whole():
     steps = "\n".join(f"{word.capitalize()} the cookies {PROSE.split()[n]}." for n, word in enumerate(WORDS[:30]))
     assert judge(f"{steps}\n{PROSE}")[6:] == (True, 0, None)

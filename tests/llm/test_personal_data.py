@@ -58,6 +58,15 @@ def test_accuracy_on_held_out_sentences():
     assert right >= 0.6 * len(rows)
 
 
+def test_numbers_late_in_long_words_are_read():
+    field = fit_field(labelled_examples())
+    # A made-up line of data with a test card number written twice, which the patterns take for one.
+    line = f"id;{'field;' * 30}card;4111111111111111 4111111111111111;{'field;' * 30}end"
+    start = line.index("4111")
+    assert pattern_spans(line) == []
+    assert added_spans(field, [line], [[]]) == [[("card", start, start + 16), ("card", start + 17, start + 33)]]
+
+
 def test_the_field_adds_to_the_patterns(spark, odd_documents):
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     labelled = spark.createDataFrame(labelled_examples(), schema)
