@@ -87,7 +87,7 @@ def forecast_accuracy(spark: SparkSession, root: str, as_of: dt.date | str | Non
     return sums.withColumn("difference", (F.col("ordered_units") - F.col("planned_units")).cast(D18_1))
 
 
-def _ordered_gtins(inputs: Inputs) -> DataFrame:
+def ordered_gtins(inputs: Inputs) -> DataFrame:
     """Open order lines with the one GTIN their customer SKU stands for: the greatest of several."""
     known = inputs.customer_skus.where(F.col("customer_sku").isNotNull() & F.col("product_gtin").isNotNull())
     gtins = known.groupBy("customer_sku").agg(F.max("product_gtin").alias("gtin"))
@@ -100,7 +100,7 @@ def _labelled_skus(inputs: Inputs) -> DataFrame:
     return links.groupBy("gtin").agg(F.min("sku_labelled").alias("sku_labelled"))
 
 
-def _stock_on_hand(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+def stock_on_hand(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     report = product.product_inventory_report(spark, root, as_of).where(F.col("product_status") == IN_VAULT)
     return report.groupBy(F.col("internal_sku").alias("sku_labelled")).agg(exact_sum("quantity_unit", 1).alias("_stock"))
 
@@ -109,10 +109,10 @@ def labelled_stockout_dates(spark: SparkSession, root: str, as_of: dt.date | str
     """Per labelled SKU on order: the ship date from which stock on hand no longer covers the open orders."""
     as_of = resolve_as_of(spark, as_of)
     inputs = Inputs(spark, root)
-    lines = join_per_key(_ordered_gtins(inputs), _labelled_skus(inputs), "gtin", bound=inputs.gtin_skus)
+    lines = join_per_key(ordered_gtins(inputs), _labelled_skus(inputs), "gtin", bound=inputs.gtin_skus)
     daily = lines.groupBy("sku_labelled", "po_shipdate").agg(F.coalesce(exact_sum("quantity_unit", 1), F.lit(0)).alias("_units"))
     so_far = F.sum("_units").over(Window.partitionBy("sku_labelled").orderBy(F.col("po_shipdate").asc_nulls_last()))
-    stocked = daily.withColumn("_so_far", so_far).join(_stock_on_hand(spark, root, as_of), "sku_labelled", "left")
+    stocked = daily.withColumn("_so_far", so_far).join(stock_on_hand(spark, root, as_of), "sku_labelled", "left")
     on_hand = F.coalesce("_stock", F.lit(0)).cast(D18_1)
     undated = F.when(F.col("po_shipdate").isNull(), F.col("_units"))
     out = stocked.withColumn("on_hand", on_hand).groupBy("sku_labelled", "on_hand").agg(
@@ -131,10 +131,10 @@ def material_requirements_plan(spark: SparkSession, root: str, as_of: dt.date |
     """
     as_of = resolve_as_of(spark, as_of)
     inputs = Inputs(spark, root)
-    opened = _ordered_gtins(inputs).groupBy("gtin").agg(F.coalesce(exact_sum("quantity_unit", 1), F.lit(0)).cast("double").alias("_open"))
+    opened = ordered_gtins(inputs).groupBy("gtin").agg(F.coalesce(exact_sum("quantity_unit", 1), F.lit(0)).cast("double").alias("_open"))
     skus = opened.join(_labelled_skus(inputs), "gtin", "left")
     totals = skus.where("sku_labelled is not null").groupBy("sku_labelled").agg(F.sum("_open").alias("_all"))
-    stocked = skus.join(totals, "sku_labelled", "left").join(_stock_on_hand(spark, root, as_of), "sku_labelled", "left")
+    stocked = skus.join(totals, "sku_labelled", "left").join(stock_on_hand(spark, root, as_of), "sku_labelled", "left")
     uncovered = 1 - F.coalesce(F.col("_stock").cast("double"), F.lit(0.0)) / F.nullif("_all", F.lit(0.0))
     make = stocked.select("gtin", (F.col("_open") * F.greatest(F.coalesce(uncovered, F.lit(1.0)), F.lit(0.0))).alias("_make"))
     parts = spark.read.parquet(f"{root}/product_materials.parquet").where(F.col("nc_sku").isNotNull()).distinct()
