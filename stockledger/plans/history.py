@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.expressions import exact_sum, exact_window_sum
 from stockledger.operators import ledger
-from stockledger.operators.running import running_minimum_breaks, running_sums
+from stockledger.operators.running import DAY, running_sums
 from stockledger.operators.skew import SALT, HotKeys, find_hot_keys, is_small
 from stockledger.plans import product
 from stockledger.plans.inputs import Inputs
@@ -43,19 +43,6 @@ def _pairs(inputs: Inputs) -> DataFrame:
     return ledger.counting_pairs(inputs.product_log, inputs.product_changes, ledger.PRODUCT, movement_cols=(UNIT, GROSS))
 
 
-def _running_points(pairs: DataFrame) -> DataFrame:
-    """Per (id, movement time): the running unit and gross change of the id."""
-    points = pairs.groupBy(ID, "time").agg(
-        exact_sum(UNIT, 1).cast(D18_1).alias(UNIT), exact_sum(GROSS, 2).cast(D18_2).alias(GROSS)
-    )
-    return running_sums(points, ID, "time", {UNIT: 1, GROSS: 2}).select(
-        ID,
-        "time",
-        F.col(f"running_{UNIT}").cast(D18_1).alias("running_unit_change"),
-        F.col(f"running_{GROSS}").cast(D18_2).alias("running_gross_change"),
-    )
-
-
 def item_movement_statement(spark: SparkSession, root: str) -> DataFrame:
     """Every counting pair with the item's running change totals at its time."""
     pairs = _pairs(Inputs(spark, root))
@@ -90,6 +77,38 @@ def daily_item_balances(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _unit_lows(inputs: Inputs) -> DataFrame:
+    """(inventory_id, time, running_unit_change) wherever an id's running unit change may be lower than ever before.
+
+    Movements are shuffled once, by id, and all windows run where they then lie.
+    Only an id with more than a fair share of all movements is cut into days;
+    what its earlier days add up to is joined to the lows of each day.
+    """
+    hot = find_hot_keys(inputs.product_changes, ID)
+    pairs = ledger.counting_pairs(
+        inputs.product_log, inputs.product_changes, ledger.PRODUCT, movement_cols=(UNIT,), hot=hot, whole_days=True
+    )
+    cut = F.when(F.col(ID).isin(*hot.pieces), F.col(DAY)) if hot else F.lit(None).cast("date")
+    part = Window.partitionBy(ID, SALT, "_part")
+    upto = part.orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = part.orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    points = pairs.select(ID, "time", SALT, cut.alias("_part"), F.coalesce(UNIT, F.lit(0)).alias(UNIT))
+    points = points.withColumns({"_change": exact_window_sum(UNIT, 1, upto), "_total": exact_window_sum(UNIT, 1, part)})
+    points = points.withColumn("_least", F.min("_change").over(before))
+    lows = materialize(
+        points.where(F.col("_least").isNull() | (F.col("_change") < F.col("_least"))).select(
+            ID, "time", "_part", F.col("_change").cast(D18_1).alias("_change"), F.col("_total").cast(D18_1).alias("_total")
+        )
+    )
+    if not hot:
+        return lows.select(ID, "time", F.col("_change").alias("running_unit_change"))
+    days = lows.where(F.col("_part").isNotNull()).groupBy(ID, "_part").agg(F.first("_total").alias("_total"))
+    earlier = Window.partitionBy(ID).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(ID, "_part", exact_window_sum("_total", 1, earlier).alias("_carry"))
+    change = F.col("_change") + F.coalesce("_carry", F.lit(0))
+    return lows.join(carried, [ID, "_part"], "left").select(ID, "time", change.cast(D18_1).alias("running_unit_change"))
+
+
 def negative_balance_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Open records whose running unit balance ever fell below zero.
 
@@ -99,9 +118,7 @@ def negative_balance_episodes(spark: SparkSession, root: str) -> DataFrame:
     records are matched only against those lows.
     """
     inputs = Inputs(spark, root)
-    # The running changes feed several windows and joins: store them once in the shared folder.
-    running = materialize(_running_points(_pairs(inputs)))
-    lows = running_minimum_breaks(running.select(ID, "time", "running_unit_change"), ID, "time", "running_unit_change")
+    lows = _unit_lows(inputs)
     records = (
         ledger.open_records(inputs.product_log)
         .where(F.col("number_of_unit").isNotNull() & F.col(ID).isNotNull())
