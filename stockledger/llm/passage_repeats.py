@@ -192,6 +192,15 @@ def _paragraph_words(paragraph: str, hashes: WordHashes) -> np.ndarray:
     return np.array(list(map(hashes.__getitem__, words)), dtype=np.uint64)
 
 
+def _with_texts(named: DataFrame, places: DataFrame) -> DataFrame:
+    """Places joined to the texts of their keys.
+
+    Places grow with the corpus, so only their keys are ever broadcast; they keep all other texts out of the shuffle.
+    """
+    keys = places.select("key").distinct()
+    return named.join(broadcast_if_small(keys), "key", "left_semi").join(places, "key")
+
+
 def _paragraph_texts(named: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """The text of each wanted paragraph with its number of different shingles and their sketch."""
 
@@ -209,7 +218,7 @@ def _paragraph_texts(named: DataFrame, lines: DataFrame, wanted: DataFrame) -> D
     firsts = lines.groupBy("hash").agg(F.min(F.struct("key", "line", "n_lines")).alias("first"))
     places = materialize(wanted.join(firsts, "hash").select("hash", "first.key", "first.line", "first.n_lines"))
     paragraph = F.array_join(F.slice(F.split("text", "\n"), F.col("line") + 1, F.col("n_lines")), "\n")
-    found = named.join(broadcast_if_small(places), "key").select("hash", paragraph.alias("paragraph"))
+    found = _with_texts(named, places).select("hash", paragraph.alias("paragraph"))
     # Another row with the same key may have another text.
     checked = found.withColumn("own", measured.asNondeterministic()("paragraph")).where("own.hash = hash")
     return materialize(
@@ -374,7 +383,7 @@ def _whole_passages(named: DataFrame, blocks: DataFrame) -> DataFrame:
     listed = materialize(places.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("places")))
     # Rows with equal keys may repeat; one of them is enough.
     sides = materialize(
-        named.join(broadcast_if_small(listed), "key")
+        _with_texts(named, listed)
         .select("key", F.explode(beside("text", "places")).alias("p"))
         .select("key", "p.*")
         .dropDuplicates(["key", "start", "stop"])

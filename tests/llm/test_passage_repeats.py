@@ -3,6 +3,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from stockledger.llm import passage_repeats
 from stockledger.llm.passage_repeats import SIMILARITY, find_repeats, paragraphs_of, read_texts, similar_paragraphs, similarity, without_spans
 from stockledger.operators.graph import connected_components
 
@@ -116,3 +117,17 @@ def test_removing_words_keeps_the_other_lines():
 def test_odd_rows(odd_documents):
     assert find_repeats(odd_documents).count() == 0
     assert find_repeats(odd_documents.limit(0)).count() == 0
+
+
+def test_only_keys_are_broadcast_to_the_texts(spark):
+    named = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "key long, text string")
+    places = spark.createDataFrame([(1, [4, 5]), (3, [6])], "key long, places array<int>")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = passage_repeats._with_texts(named, places)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(found.select("text", "places").collect()) == [("one", [4, 5]), ("three", [6])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 1 and "LeftSemi" in plan and "SortMergeJoin" in plan
