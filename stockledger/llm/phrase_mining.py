@@ -36,6 +36,8 @@ UNKNOWN = "und"
 # Text of one shard; an index takes about ten times as much memory while it is built.
 SHARD_BYTES = 8 << 20
 ROWS_AT_ONCE = 1000
+# A shard is stored in rows of so many entries, as readers hold thousands of rows at once.
+ROW_ENTRIES = 256
 TOP_PIECES = 64
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -44,8 +46,8 @@ CUTS, BLANKS = np.zeros(256, bool), np.zeros(256, bool)
 CUTS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 BLANKS[[*b" \t"]] = True
 
-SHARD = "shard long, lang string, words array<string>, counts array<long>, codes array<int>"
-FOUND = "shard long, back array<int>, sizes array<long>, heads array<long>, tails array<long>"
+SHARD = "shard long, lang string, part int, words array<string>, counts array<long>, codes array<int>"
+FOUND = "shard long, part int, back array<int>, sizes array<long>, heads array<long>, tails array<long>"
 
 
 def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -72,6 +74,14 @@ def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, np.bincount(codes), np.insert(codes + 1, pieces, 0).astype(np.int32)
 
 
+def in_rows(columns: dict[str, pa.Array]) -> dict[str, pa.Array]:
+    """Long columns cut into lists of ``ROW_ENTRIES``, with the number of each row as ``part``; shorter columns end in empty lists."""
+    rows = max(1, *(-(-len(column) // ROW_ENTRIES) for column in columns.values()))
+    cuts = np.arange(rows + 1) * ROW_ENTRIES
+    lists = {name: pa.ListArray.from_arrays(pa.array(np.minimum(cuts, len(c)), pa.int32()), c) for name, c in columns.items()}
+    return {"part": pa.array(np.arange(rows), pa.int32())} | lists
+
+
 def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards of about equal size from batches (lang, text)."""
     number = TaskContext.get().partitionId() << 32
@@ -83,9 +93,9 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, lang in enumerate(langs.dictionary.to_pylist()):
             texts = block.column(1).filter(pa.array(langs.indices.to_numpy() == at)).combine_chunks()
             words, counts, codes = word_codes(texts)
-            columns = [pa.array([number]), pa.array([lang]), *[pa.array([x], pa.list_(t)) for x, t in ((counts, pa.int64()), (codes, pa.int32()))]]
-            columns.insert(2, pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())))
-            yield pa.RecordBatch.from_arrays(columns, names=["shard", "lang", "words", "counts", "codes"])
+            rows = in_rows({"words": words.cast(pa.string()), "counts": pa.array(counts, pa.int64()), "codes": pa.array(codes, pa.int32())})
+            same = {"shard": pa.repeat(pa.scalar(number, pa.int64()), len(rows["part"])), "lang": pa.repeat(pa.scalar(lang, pa.string()), len(rows["part"]))}
+            yield pa.RecordBatch.from_pydict(same | rows)
             number += 1
 
     held, size = [], 0
@@ -142,14 +152,14 @@ def extend(back: np.ndarray, phrase: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _found(shard: pa.ChunkedArray, *columns: np.ndarray) -> pa.Table:
-    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-    lists = [pa.array([column], pa.list_(kind)) for column, kind in zip(columns, kinds)]
-    return pa.Table.from_arrays([shard.combine_chunks(), *lists], names=["shard", "back", "sizes", "heads", "tails"])
+    kinds = {"back": pa.int32(), "sizes": pa.int64(), "heads": pa.int64(), "tails": pa.int64()}
+    rows = in_rows({name: pa.array(column, kind) for column, (name, kind) in zip(columns, kinds.items())})
+    return pa.table({"shard": pa.repeat(shard[0], len(rows["part"]))} | rows)
 
 
 def _column(table: pa.Table, name: str) -> np.ndarray:
-    """The numbers of a list column that has one row."""
-    return table.column(name).combine_chunks().flatten().to_numpy()
+    """The numbers of a list column over all rows of a shard, in order."""
+    return table.select(["part", name]).sort_by("part").column(name).combine_chunks().flatten().to_numpy()
 
 
 def _names(frequent: pa.Table, size: int) -> np.ndarray:
@@ -193,15 +203,16 @@ def _phrases(documents: DataFrame, text: str, lang: str, max_words: int, min_cou
     """
     texts = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     shards = materialize(texts.mapInArrow(_read_shards, SHARD))
-    words = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))
-    words = words.select("shard", "lang", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    place = (F.col("part") * ROW_ENTRIES + F.col("at")).alias("at")
+    words = shards.select("shard", "lang", "part", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))
+    words = words.select("shard", "lang", place, F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     frequent, places = _take_frequent(words, ["lang", "word"], min_count)
     levels = [frequent.select("id", "lang", F.array("word").alias("words"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))]
-    step, state = _first_step(max_words), shards.select("shard", "codes")
+    step, state = _first_step(max_words), shards.select("shard", "part", "codes")
     for _ in range(1, max_words):
         state = materialize(state.groupBy("shard").cogroup(places.groupBy("within")).applyInArrow(step, FOUND))
-        entries = state.select("shard", F.posexplode(F.arrays_zip("sizes", "heads", "tails")).alias("at", "p"))
-        entries = entries.select("shard", "at", F.col("p.sizes").alias("n"), F.col("p.heads").alias("head"), F.col("p.tails").alias("tail"))
+        entries = state.select("shard", "part", F.posexplode(F.arrays_zip("sizes", "heads", "tails")).alias("at", "p"))
+        entries = entries.select("shard", place, F.col("p.sizes").alias("n"), F.col("p.heads").alias("head"), F.col("p.tails").alias("tail"))
         frequent, places = _take_frequent(entries, ["head", "tail"], min_count)
         heads = levels[-1].select(F.col("id").alias("head"), "lang", "words", "heads")
         tails = levels[-1].select(F.col("id").alias("tail"), F.slice("words", -1, 1).alias("last"), "tails")
@@ -210,7 +221,7 @@ def _phrases(documents: DataFrame, text: str, lang: str, max_words: int, min_cou
             *[F.concat(c, F.array("a")).alias(c) for c in ("heads", "tails")],
         )
         levels.append(materialize(longer))
-        step, state = _next_step, state.select("shard", "back", "sizes")
+        step, state = _next_step, state.select("shard", "part", "back", "sizes")
     return levels, shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
 
 

@@ -5,7 +5,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from stockledger.llm import phrase_mining
 from stockledger.llm.phrase_mining import document_phrases, mine_phrases
 from tests.conftest import data_dir
 
@@ -71,3 +73,20 @@ def test_document_job_equals_plain_counting(spark):
     table = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
     expected = counted([tuple(row) for row in table.select("lang", "text").collect()], 100)
     assert sorted(map(tuple, document_phrases(spark, data_dir("sf0.001")).collect())) == expected
+
+
+def test_long_shards_are_stored_in_small_rows(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [("en", " ".join(rng.choices("abcdefghij", k=3000))) for _ in range(3)]
+    widest, kept = [], phrase_mining.materialize
+
+    def seen(df):
+        stored = kept(df)
+        lists = [name for name, kind in stored.dtypes if kind.startswith("array") and "shard" in stored.columns]
+        widest.extend(stored.agg(*[F.max(F.size(name)) for name in lists]).first() if lists else [])
+        return stored
+
+    monkeypatch.setattr(phrase_mining, "materialize", seen)
+    got = mine_phrases(spark.createDataFrame(rows, "lang string, text string"), min_count=20)
+    assert [tuple(row) for row in got.select(COLUMNS).orderBy("lang", "rank").collect()] == counted(rows, 20)
+    assert max(widest) <= 256
