@@ -1,17 +1,17 @@
 """Fixed phrases of a corpus: runs of words that stand together more often than their parts suggest.
 
 Documents are read once into shards: blocks of text in one language, with words as
-numbers. Each shard gets an FM-index: its positions sorted by the words that
-follow, the word before each of them (the Burrows-Wheeler transform), and the
-step from a position's row to the row of the position before it. The positions
-of a phrase are then an interval of rows. Stepping back from such an interval
-extends the phrase to the left, and the rows reached divide the interval of the
-phrase without its last word, extending that one to the right. So each longer
-phrase is found from both sides at once.
-
-Counts are summed over all shards after each word of length, and only phrases
-that are frequent in the whole corpus are extended. A phrase can't be frequent
-unless both phrases that it extends are, so nothing is missed.
+numbers. Rare words cut the text like punctuation does, as no frequent phrase has
+one. Each shard gets an FM-index: its positions sorted by the words that follow,
+the word before each of them (the Burrows-Wheeler transform), and the step from
+a position's row to the row of the position after it. Equal runs of words are
+then an interval of rows, and stepping ahead from it reads the words.
+
+The runs of all shards meet by their first words, where every phrase is counted
+that a run begins with, whatever its length. So the text is shuffled once, and
+what is shuffled grows with the text, not with the number of frequent phrases.
+Runs that begin with very common words are dealt out by more of their words, and
+the counts of their shorter phrases are added up afterwards.
 """
 
 from __future__ import annotations
@@ -38,6 +38,10 @@ SHARD_BYTES = 8 << 20
 ROWS_AT_ONCE = 1000
 # A shard is stored in rows of so many entries, as readers hold thousands of rows at once.
 ROW_ENTRIES = 256
+# About so many positions of the text are counted together.
+COUNTED_AT_ONCE = 1_000_000
+# Frequent words are numbered in so many series, each in one task.
+SERIES = 1024
 TOP_PIECES = 64
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -47,7 +51,8 @@ CUTS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 BLANKS[[*b" \t"]] = True
 
 SHARD = "shard long, lang string, part int, words array<string>, counts array<long>, codes array<int>"
-FOUND = "shard long, part int, back array<int>, sizes array<long>, heads array<long>, tails array<long>"
+RUNS = "part int, runs binary"
+COUNTED = "id array<int>, a long"
 
 
 def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -111,11 +116,11 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fm_index(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row by row of the sorted positions: the word there, and the row of the position before it.
+    """Row by row of the sorted positions: the word there, and the row of the position after it.
 
     Positions are sorted by ``depth`` words, which is as far as phrases reach. The
-    row before follows from the transform alone: it is the first row of its word
-    plus how often that word has come up so far.
+    row after follows from the transform alone: sorted by the word before them,
+    rows stand in the order of the positions before.
     """
     ranks, width = {1: words.astype(np.int64)}, 1
     rank = ranks[1]
@@ -126,74 +131,111 @@ def fm_index(words: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         rank = np.unique(keys, return_inverse=True)[1]
         ranks[width] = rank
     order = np.argsort(rank, kind="stable")
-    before = words[order - 1]
-    back = np.empty(len(words), np.int32)
-    back[np.argsort(before, kind="stable")] = np.arange(len(words), dtype=np.int32)
-    return words[order], back
+    return words[order], np.argsort(words[order - 1], kind="stable")
 
 
-def extend(back: np.ndarray, phrase: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All phrases one word longer than the given ones, which ``phrase`` names for each row, or has -1.
+def word_runs(first: np.ndarray, ahead: np.ndarray, depth: int) -> np.ndarray:
+    """The different runs of two to ``depth`` words up to the next cut, a column each, with their number in the last row.
 
-    Returns the steps back between the rows that are left, and for each longer phrase,
-    in the order of its rows: their number, the phrase without its last word, and
-    the phrase without its first.
+    Shorter runs are filled up with zeros.
     """
-    rows = np.flatnonzero((phrase >= 0) & (back >= 0))
-    rows = rows[phrase[back[rows]] >= 0]
-    tail = np.full(len(back), -1)
-    tail[back[rows]] = phrase[rows]
-    left = np.flatnonzero(tail >= 0)
-    heads, tails = phrase[left], tail[left]
-    bounds = np.flatnonzero(np.append(True, (heads[1:] != heads[:-1]) | (tails[1:] != tails[:-1]))) if len(left) else left
-    place = np.full(len(back) + 1, -1, np.int32)
-    place[left] = np.arange(len(left), dtype=np.int32)
-    return place[back[left]], np.diff(np.append(bounds, len(left))), heads[bounds], tails[bounds]
+    runs, rows = np.zeros((depth + 1, len(first)), np.int32), np.arange(len(first))
+    runs[0] = first
+    for at in range(1, depth):
+        rows = ahead[rows]
+        runs[at] = np.where(runs[at - 1] > 0, first[rows], 0)
+    bounds = np.flatnonzero(np.append(True, (runs[:, 1:] != runs[:, :-1]).any(axis=0)))
+    runs = runs[:, bounds]
+    runs[depth] = np.diff(np.append(bounds, len(first)))
+    return runs[:, runs[1] > 0]
 
 
-def _found(shard: pa.ChunkedArray, *columns: np.ndarray) -> pa.Table:
-    kinds = {"back": pa.int32(), "sizes": pa.int64(), "heads": pa.int64(), "tails": pa.int64()}
-    rows = in_rows({name: pa.array(column, kind) for column, (name, kind) in zip(columns, kinds.items())})
-    return pa.table({"shard": pa.repeat(shard[0], len(rows["part"]))} | rows)
-
-
-def _column(table: pa.Table, name: str) -> np.ndarray:
-    """The numbers of a list column over all rows of a shard, in order."""
-    return table.select(["part", name]).sort_by("part").column(name).combine_chunks().flatten().to_numpy()
+def run_parts(runs: np.ndarray, common: np.ndarray, parts: int) -> np.ndarray:
+    """The part in which each run is counted, by its first two words, or by more while all before are common.
 
+    ``common`` tells for each word whether it and all before it are. Part // ``parts`` is how many more words.
+    """
+    factor = np.uint64(0x9E3779B97F4A7C15)
+    words = runs[:-1].astype(np.uint64)
+    mixed, more = words[0] * factor + words[1], np.zeros(runs.shape[1], np.int64)
+    for before, word in zip(common[1:], words[2:]):
+        mixed = np.where(before, mixed * factor + word, mixed)
+        more += before
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(33)
+    return more * parts + (mixed % np.uint64(parts)).astype(np.int64)
 
-def _names(frequent: pa.Table, size: int) -> np.ndarray:
-    """The number under which each entry is known in the whole corpus, or -1 for those that are rare."""
-    names = np.full(size, -1)
-    names[frequent.column("at").to_numpy()] = frequent.column("id").to_numpy()
-    return names
 
+def packed(runs: np.ndarray) -> bytes:
+    """Runs as bytes, with the high bytes of all numbers together, as most are zero."""
+    return np.ascontiguousarray(runs, "<i4").view(np.uint8).reshape(*runs.shape, 4).transpose(0, 2, 1).tobytes()
 
-def _first_step(depth: int):
-    def step(shard: pa.Table, frequent: pa.Table) -> pa.Table:
-        codes = _column(shard, "codes")
-        names = _names(frequent, int(codes.max(initial=0)))
-        # Rare words cut the text like punctuation does; one cut in a row is enough.
-        numbers = np.append(0, np.where(names >= 0, np.cumsum(names >= 0), 0))
-        words = numbers[codes]
-        words = words[(words > 0) | (np.roll(words, 1) > 0)] if len(words) else words
-        words = np.append(0, words)
-        first, back = fm_index(words, depth)
-        return _found(shard.column("shard"), *extend(back, np.append(-1, names[names >= 0])[first]))
 
-    return step
+def unpacked(data: bytes, rows: int) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(rows, 4, -1).transpose(0, 2, 1)
+    return np.ascontiguousarray(planes).view("<i4")[:, :, 0]
 
 
-def _next_step(shard: pa.Table, frequent: pa.Table) -> pa.Table:
-    sizes = _column(shard, "sizes")
-    return _found(shard.column("shard"), *extend(_column(shard, "back"), np.repeat(_names(frequent, len(sizes)), sizes)))
+def _column(table: pa.Table, name: str) -> np.ndarray:
+    """The numbers of a list column over all rows of a shard, in order."""
+    return table.select(["part", name]).sort_by("part").column(name).combine_chunks().flatten().to_numpy()
 
 
-def _take_frequent(entries: DataFrame, key: list[str], min_count: int) -> tuple[DataFrame, DataFrame]:
-    """The frequent ones of all shards' entries, each with a number, and where they stand in the shards."""
-    sums = entries.groupBy(*key).agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
-    frequent = materialize(sums.withColumn("id", F.monotonically_increasing_id()))
-    return frequent, entries.join(frequent, key).select(F.col("shard").alias("within"), "at", "id")
+def _index_shards(depth: int, parts: int):
+    def index(shard: pa.Table, frequent: pa.Table) -> pa.Table:
+        codes = _column(shard, "codes")
+        # The number of each word in this shard's index, and in the whole corpus.
+        frequent = frequent.sort_by("at")
+        numbers = np.zeros(int(codes.max(initial=0)) + 1, np.int32)
+        numbers[frequent.column("at").to_numpy() + 1] = np.arange(1, len(frequent) + 1)
+        names, common = np.append(0, frequent.column("id").to_numpy()), np.append(False, frequent.column("common").to_numpy())
+        words = numbers[codes]
+        # One cut in a row is enough.
+        words = np.append(0, words[(words > 0) | (np.roll(words, 1) > 0)])
+        runs = word_runs(*fm_index(words, depth), depth)
+        common = np.logical_and.accumulate(common[runs[:-1]])
+        runs[:-1] = names[runs[:-1]]
+        part = run_parts(runs, common, parts)
+        order = np.argsort(part, kind="stable")
+        found, starts = np.unique(part[order], return_index=True)
+        pieces = [packed(runs[:, rows]) for rows in np.split(order, starts[1:])] if len(found) else []
+        return pa.table({"part": pa.array(found, pa.int32()), "runs": pa.array(pieces, pa.binary())})
+
+    return index
+
+
+def _count_runs(depth: int, parts: int, min_count: int):
+    def count(dealt: pa.Table) -> pa.Table:
+        # Phrases of fewer words than runs were dealt out by are counted in other parts too.
+        whole = dealt.column("part")[0].as_py() // parts + 2
+        runs = np.concatenate([unpacked(piece.as_py(), depth + 1) for piece in dealt.column("runs")], axis=1)
+        phrase, found = runs[0].astype(np.int64), []
+        for size in range(2, depth + 1):
+            keys, at, phrase = np.unique(phrase << 32 | runs[size - 1], return_index=True, return_inverse=True)
+            counts = np.bincount(phrase, runs[-1], len(keys)).astype(np.int64)
+            kept = (counts >= min_count) | (size < whole)
+            ids = pa.array(runs[:size, at[kept]].T.ravel(), pa.int32())
+            offsets = pa.array(np.arange(0, len(ids) + 1, size), pa.int32())
+            found.append(pa.table({"id": pa.ListArray.from_arrays(offsets, ids), "a": counts[kept]}))
+            if size < depth:
+                longer = kept[phrase] & (runs[size] > 0)
+                runs, phrase = runs[:, longer], phrase[longer]
+        return pa.concat_tables(found)
+
+    return count
+
+
+def _frequent_words(words: DataFrame, min_count: int) -> DataFrame:
+    """Where words stand that are frequent in their language: (shard, at, id, a, lang, word).
+
+    Numbers start from 1, with low ones for the most frequent words. Only the first place of a word has its ``lang`` and ``word``.
+    """
+    same = Window.partitionBy("series", "lang", "word")
+    # Each series numbers its own words, so no task sorts all of them.
+    dealt = words.withColumn("series", F.pmod(F.xxhash64("lang", "word"), F.lit(SERIES)).cast("int")).repartition("series")
+    often = dealt.withColumns({"a": F.sum("n").over(same), "first": F.min("shard").over(same)}).where(F.col("a") >= min_count)
+    row = F.dense_rank().over(Window.partitionBy("series").orderBy(F.desc("a"), "lang", "word"))
+    named = [F.when(F.col("shard") == F.col("first"), F.col(name)).alias(name) for name in ("lang", "word")]
+    return materialize(often.select("shard", "at", ((row - 1) * SERIES + F.col("series") + 1).alias("id"), "a", *named))
 
 
 def _phrases(documents: DataFrame, text: str, lang: str, max_words: int, min_count: int) -> tuple[list[DataFrame], DataFrame]:
@@ -203,25 +245,28 @@ def _phrases(documents: DataFrame, text: str, lang: str, max_words: int, min_cou
     """
     texts = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     shards = materialize(texts.mapInArrow(_read_shards, SHARD))
-    place = (F.col("part") * ROW_ENTRIES + F.col("at")).alias("at")
     words = shards.select("shard", "lang", "part", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))
-    words = words.select("shard", "lang", place, F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    frequent, places = _take_frequent(words, ["lang", "word"], min_count)
-    levels = [frequent.select("id", "lang", F.array("word").alias("words"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))]
-    step, state = _first_step(max_words), shards.select("shard", "part", "codes")
-    for _ in range(1, max_words):
-        state = materialize(state.groupBy("shard").cogroup(places.groupBy("within")).applyInArrow(step, FOUND))
-        entries = state.select("shard", "part", F.posexplode(F.arrays_zip("sizes", "heads", "tails")).alias("at", "p"))
-        entries = entries.select("shard", place, F.col("p.sizes").alias("n"), F.col("p.heads").alias("head"), F.col("p.tails").alias("tail"))
-        frequent, places = _take_frequent(entries, ["head", "tail"], min_count)
+    words = words.select(
+        "shard", "lang", (F.col("part") * ROW_ENTRIES + F.col("at")).alias("at"), F.col("w.words").alias("word"), F.col("w.counts").alias("n")
+    )
+    places = _frequent_words(words, min_count)
+    frequent = places.where(F.col("word").isNotNull())
+    total = frequent.agg(F.sum("a")).first()[0] or 0
+    parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // COUNTED_AT_ONCE))
+    places = places.select(F.col("shard").alias("within"), "at", "id", (F.col("a") > total // parts).alias("common"))
+    runs = shards.select("shard", "part", "codes").groupBy("shard").cogroup(places.groupBy("within")).applyInArrow(_index_shards(max_words, parts), RUNS)
+    counted = runs.groupBy("part").applyInArrow(_count_runs(max_words, parts, min_count), COUNTED)
+    phrases = materialize(counted.groupBy("id").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
+    levels = [frequent.select(F.array("id").alias("id"), "lang", F.array("word").alias("words"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))]
+    for size in range(2, max_words + 1):
+        found = phrases.where(F.size("id") == size).select("id", "a", F.slice("id", 1, size - 1).alias("head"), F.slice("id", 2, size - 1).alias("tail"))
         heads = levels[-1].select(F.col("id").alias("head"), "lang", "words", "heads")
         tails = levels[-1].select(F.col("id").alias("tail"), F.slice("words", -1, 1).alias("last"), "tails")
-        longer = frequent.join(heads, "head").join(tails, "tail").select(
+        longer = found.join(heads, "head").join(tails, "tail").select(
             "id", "head", "tail", "lang", F.concat("words", "last").alias("words"), "a",
             *[F.concat(c, F.array("a")).alias(c) for c in ("heads", "tails")],
         )
         levels.append(materialize(longer))
-        step, state = _next_step, state.select("shard", "part", "back", "sizes")
     return levels, shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
 
 

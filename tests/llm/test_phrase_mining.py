@@ -90,3 +90,28 @@ def test_long_shards_are_stored_in_small_rows(spark, monkeypatch):
     got = mine_phrases(spark.createDataFrame(rows, "lang string, text string"), min_count=20)
     assert [tuple(row) for row in got.select(COLUMNS).orderBy("lang", "rank").collect()] == counted(rows, 20)
     assert max(widest) <= 256
+
+
+def test_text_is_stored_once_whatever_the_number_of_frequent_phrases(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [("en", " ".join(rng.choices("abcd", k=2000))) for _ in range(4)]
+    stored, kept = [], phrase_mining.materialize
+
+    def seen(df):
+        stored.append(kept(df))
+        return stored[-1]
+
+    monkeypatch.setattr(phrase_mining, "materialize", seen)
+    table = spark.createDataFrame(rows, "lang string, text string").repartition(4)
+    assert sorted(map(tuple, mine_phrases(table, min_count=5).collect())) == counted(rows, 5)
+    # The text and the places of its words; nothing for each length of phrase.
+    assert sum("shard" in df.columns for df in stored) == 2
+
+
+@pytest.mark.parametrize("words", ["a", "ab", "aaaaaaaaab"])
+def test_runs_of_very_common_words_are_counted_in_several_parts(spark, words):
+    rng = random.Random(8)
+    joins = [" "] * 9 + [". "]
+    rows = [("en", "".join(rng.choice(words) + rng.choice(joins) for _ in range(700))) for _ in range(5)]
+    table = spark.createDataFrame(rows, "lang string, text string").repartition(5)
+    assert sorted(map(tuple, mine_phrases(table, min_count=30).collect())) == counted(rows, 30)
