@@ -50,10 +50,15 @@ BLOCK_WORDS = 35
 PAIRWISE_MEMBERS = 12
 # Similar paragraphs differ in at most this share of all their shingles.
 APART_SHARE = (1 - SIMILARITY) / (1 + SIMILARITY)
-SKETCH_BITS = 256
+# And they have at least this share of all their shingles in common.
+COMMON_SHARE = SIMILARITY / (1 + SIMILARITY)
+# Enough that paragraphs of several hundred words rarely differ in the same bits.
+SKETCH_BITS = 1024
 # A shared passage goes on for fewer words than a window has places, before its first block and after its last.
 BESIDE_WORDS = WINDOW - 1
-WORDS_AT_ONCE = 1 << 20
+# Texts are read together up to about this many words, which stay in a processor's cache.
+WORDS_AT_ONCE = 1 << 16
+PRIME = 0x100000001B3
 # A unit with more than this many fair parts of all repeats is split; so at most one in four partitions has one.
 HOT_PARTS = 4
 
@@ -75,44 +80,53 @@ def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _shingles(words: np.ndarray, size: int) -> np.ndarray:
-    """One hash for each run of ``size`` word hashes."""
-    total = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
-    for at in range(size):
-        total = total * np.uint64(0x100000001B3) + words[at : at + len(total)]
-    return _mixed(total, size)
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial of each run of ``size`` word hashes, built from runs of half the length."""
+    if len(words) < size:
+        return np.zeros(0, dtype=np.uint64)
+    total, length = words, 1
+    for odd in bin(size)[3:]:
+        total = total[:-length] * np.uint64(pow(PRIME, length, 1 << 64)) + total[length:]
+        length *= 2
+        if odd == "1":
+            total = total[:-1] * np.uint64(PRIME) + words[length:]
+            length += 1
+    return total
 
 
-def _block_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(starts), dtype=np.uint64)
-    for at in range(BLOCK_WORDS):
-        total = total * np.uint64(0x100000001B3) + words[starts + at]
-    return _mixed(total, BLOCK_WORDS).view(np.int64)
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` word hashes."""
+    return _mixed(_runs(words, size), size)
 
 
-def block_starts(shingles: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash in each window of shingles."""
+def least_places(shingles: np.ndarray) -> np.ndarray:
+    """For each window of shingles, the first place of its smallest hash."""
     if len(shingles) < WINDOW:
         return np.zeros(0, dtype=np.int64)
-    found = []
-    for at in range(0, len(shingles) - WINDOW + 1, WORDS_AT_ONCE):
-        part = shingles[at : at + WORDS_AT_ONCE + WINDOW - 1]
-        windows = np.lib.stride_tricks.sliding_window_view(part, WINDOW)
-        found.append(windows.argmin(axis=1) + np.arange(at, at + len(windows)))
-    return np.unique(np.concatenate(found))
+    least, places, width = shingles, np.arange(len(shingles)), 1
+    while width < WINDOW:
+        # The second half of a wider window may overlap the first.
+        step = min(width, WINDOW - width)
+        later = least[step:] < least[:-step]
+        least = np.where(later, least[step:], least[:-step])
+        places = np.where(later, places[step:], places[:-step])
+        width += step
+    return places
 
 
-SALTS = np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
-PLACES = np.uint64(0x100000001B3) ** np.arange(BAND_HASHES, dtype=np.uint64)
+SALTS = np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+PLACES = np.uint64(PRIME) ** np.arange(BAND_HASHES, dtype=np.uint64)
 
 
-def paragraph_bands(shingles: np.ndarray) -> np.ndarray:
-    """The band keys of one paragraph's MinHash signature."""
-    least = np.full(len(SALTS), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(shingles), WORDS_AT_ONCE // 16):
-        least = np.minimum(least, _mixed(shingles[at : at + WORDS_AT_ONCE // 16] ^ SALTS, 1).min(axis=1))
-    rows = least.reshape(BANDS, BAND_HASHES) * PLACES
-    return _mixed(rows.sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64), 2).view(np.int64)
+def paragraph_bands(shingles: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The band keys of each paragraph's MinHash signature; a paragraph is a range of shingles."""
+    if not len(starts):
+        return np.zeros((0, BANDS), dtype=np.int64)
+    bounds = np.stack([starts, stops], axis=1).ravel()
+    # The last range may end with the shingles, where reduceat needs one more value.
+    least = [np.minimum.reduceat(np.append(_mixed(shingles ^ salt, 1), np.uint64(0)), bounds)[::2] for salt in SALTS]
+    rows = np.stack(least, axis=1).reshape(-1, BANDS, BAND_HASHES) * PLACES
+    return _mixed(rows.sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64), 2).view(np.int64)
 
 
 NOTHING = np.zeros(0, dtype=np.int64)
@@ -122,8 +136,8 @@ def paragraph_hash(coded: np.ndarray) -> int:
     return xxhash.xxh64_intdigest(coded.tobytes()) - (1 << 63)
 
 
-def read_units(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-    """Block hashes, their places, and the long paragraphs as (hash, line, n_lines, start, stop, bands); places count words."""
+def read_words(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, list[tuple]]:
+    """The word hashes of a text and its long paragraphs as (line, n_lines, start, stop); places count words."""
     words, lines = [], []
     # Where the lines since the last blank one begin: line and word.
     first, begin = 0, 0
@@ -137,19 +151,31 @@ def read_units(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.nda
             first, begin = number + 1, len(words)
         words += own
     if len(words) < PARAGRAPH_WORDS:
-        return NOTHING, NOTHING, []
-    coded = np.array(list(map(hashes.__getitem__, words)), dtype=np.uint64)
-    shingles = _shingles(coded, SHINGLE_WORDS)
-    starts = block_starts(shingles)
-    starts = starts[starts <= len(words) - BLOCK_WORDS]
-    paragraphs = [
-        (paragraph_hash(coded[a:b]), line, n_lines, a, b, paragraph_bands(shingles[a : b - SHINGLE_WORDS + 1]))
-        for line, n_lines, a, b in lines
-    ]
-    return _block_hashes(coded, starts), starts, paragraphs
-
-
-def _list_column(sizes: list[int], fields: dict) -> pa.ListArray:
+        words = []
+    return np.array(list(map(hashes.__getitem__, words)), dtype=np.uint64), lines
+
+
+def read_units(texts: list[tuple[np.ndarray, list[tuple]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple], np.ndarray]:
+    """The units of several texts: blocks of each text, their hashes and places, paragraphs with their hash, and bands."""
+    lengths = np.array([len(words) for words, _ in texts])
+    begins = np.cumsum(lengths) - lengths
+    words = np.concatenate([words for words, _ in texts])
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    left = (begins + lengths)[owner] - np.arange(len(words))
+    shingles = _shingles(words, SHINGLE_WORDS)
+    places = least_places(shingles)
+    # Neither a window nor a block reaches into the next text.
+    starts = np.unique(places[left[: len(places)] >= WINDOW + SHINGLE_WORDS - 1])
+    starts = starts[left[starts] >= BLOCK_WORDS]
+    blocks = _mixed(_runs(words, BLOCK_WORDS)[starts], BLOCK_WORDS).view(np.int64)
+    paragraphs = [(paragraph_hash(coded[line[2] : line[3]]), *line) for coded, lines in texts for line in lines]
+    ranges = np.array([(begin + line[2], begin + line[3]) for begin, (_, lines) in zip(begins, texts) for line in lines], dtype=np.int64)
+    ranges = ranges.reshape(-1, 2)
+    bands = paragraph_bands(shingles, ranges[:, 0], ranges[:, 1] - SHINGLE_WORDS + 1)
+    return np.bincount(owner[starts], minlength=len(texts)), blocks, starts - begins[owner[starts]], paragraphs, bands.ravel()
+
+
+def _list_column(sizes: np.ndarray | list[int], fields: dict) -> pa.ListArray:
     """One list of structs per row, from flat columns."""
     offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
@@ -157,15 +183,22 @@ def _list_column(sizes: list[int], fields: dict) -> pa.ListArray:
 
 def units_of(keys: pa.Array, texts: pa.Array, hashes: WordHashes) -> pa.RecordBatch:
     """A batch of texts as one row of units each."""
-    units = [read_units(text.as_py(), hashes) for text in texts]
-    flat = [np.concatenate([NOTHING, *(u[at] for u in units)]) for at in (0, 1)]
-    blocks = {"hash": pa.array(flat[0]), "start": pa.array(flat[1].astype(np.int32))}
-    paragraphs = [p for u in units for p in u[2]]
-    bands = np.concatenate([NOTHING, *(p[5] for p in paragraphs)])
+    units, n_lines, waiting, n_words = [], [], [], 0
+    for at, text in enumerate(texts, 1):
+        words, lines = read_words(text.as_py(), hashes)
+        waiting.append((words, lines))
+        n_lines.append(len(lines))
+        n_words += len(words)
+        if n_words >= WORDS_AT_ONCE or at == len(texts):
+            units.append(read_units(waiting))
+            waiting, n_words = [], 0
+    n_blocks, hashed, starts, bands = (np.concatenate([NOTHING, *(u[at] for u in units)]) for at in (0, 1, 2, 4))
+    blocks = {"hash": pa.array(hashed), "start": pa.array(starts.astype(np.int32))}
+    paragraphs = [p for u in units for p in u[3]]
     kinds = {"hash": pa.int64()} | dict.fromkeys(["line", "n_lines", "start", "stop"], pa.int32())
     lines = {name: pa.array([p[at] for p in paragraphs], kind) for at, (name, kind) in enumerate(kinds.items())}
     lines["bands"] = pa.ListArray.from_arrays(pa.array(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32)), pa.array(bands))
-    columns = [keys, _list_column([len(u[0]) for u in units], blocks), _list_column([len(u[2]) for u in units], lines)]
+    columns = [keys, _list_column(n_blocks, blocks), _list_column(n_lines, lines)]
     return pa.RecordBatch.from_arrays(columns, ["key", "blocks", "lines"])
 
 
@@ -229,7 +262,10 @@ def _paragraph_texts(named: DataFrame, lines: DataFrame, wanted: DataFrame) -> D
 
 
 def _rare_shingles(texts: DataFrame) -> DataFrame:
-    """(hash, common, rare): how common a paragraph's shingles are, and the rarest, one of which any similar paragraph has."""
+    """(hash, common, alone, rare): how common a paragraph's shingles are, how many no other has, and the next rarest.
+
+    Any similar paragraph has one of the latter.
+    """
 
     @F.pandas_udf("array<long>")
     def shingled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -248,33 +284,48 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
         .agg(F.first("size").alias("size"), F.sum("n").alias("total"), F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
     )
     n_rarest = F.floor(F.col("size") * (1 - SIMILARITY) + 1e-6).cast("int") + 1
-    n_left = F.greatest(F.lit(0), n_rarest - (F.col("size") - F.size("shared")))
-    return ranked.select("hash", (F.col("total") / F.col("size")).alias("common"), F.slice("shared.shingle", F.lit(1), n_left).alias("rare"))
+    alone = F.col("size") - F.size("shared")
+    rare = F.slice("shared.shingle", F.lit(1), F.greatest(F.lit(0), n_rarest - alone))
+    return ranked.select("hash", (F.col("total") / F.col("size")).alias("common"), alone.alias("alone"), rare.alias("rare"))
 
 
 def _pairs_between_groups(texts: DataFrame, rare: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) of paragraphs in different groups that may be similar, by their rarest shingles, sizes and sketches."""
+    """Pairs (a, b) of paragraphs in different groups that may be similar, by their sizes and rarest shingles."""
     entries = materialize(
         rare.join(groups.withColumnRenamed("node", "hash"), "hash", "left")
-        .join(texts.select("hash", "size", "sketch"), "hash")
-        .select("hash", F.coalesce("component", "hash").alias("component"), "size", "sketch", F.explode("rare").alias("shingle"))
+        .join(texts.select("hash", "size"), "hash")
+        .select("hash", F.coalesce("component", "hash").alias("component"), "size", "alone", F.posexplode("rare").alias("at", "shingle"))
+        # How many of the paragraph's shingles are at least as common as this one.
+        .withColumn("rest", F.col("size") - F.col("alone") - F.col("at"))
+        .drop("alone", "at")
     )
     sizes = entries.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     mixed = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
     members = materialize(entries.join(mixed.where("groups > 1").drop("groups"), "shingle"))
     # One side of each pair lies outside the largest group of its shingle.
-    others = members.where("component != largest").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("hash", "component", "size", "sketch")])
+    others = members.where("component != largest").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("hash", "component", "size", "rest")])
     hot = find_hot_keys(members, "shingle")
     both = hot.salt_large(members, "shingle", ["hash"]).join(hot.copy_small(others, "shingle"), ["shingle", SALT])
-    differing = sum((F.bit_count(F.col("sketch")[at].bitwiseXOR(F.col("other_sketch")[at])) for at in range(SKETCH_BITS // 64)), F.lit(0))
     near = (
         (F.col("component") != F.col("other_component"))
         & (F.least("size", "other_size") >= F.greatest("size", "other_size") * SIMILARITY - 1e-6)
-        & (differing <= (F.col("size") + F.col("other_size")) * APART_SHARE + 1e-6)
+        # Similar paragraphs have enough shingles left from the rarest that they share.
+        & (F.least("rest", "other_rest") >= (F.col("size") + F.col("other_size")) * COMMON_SHARE - 1e-6)
     )
     return both.where(near).select(F.least("hash", "other_hash").alias("a"), F.greatest("hash", "other_hash").alias("b")).distinct()
 
 
+def _likely(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that sizes and sketches do not rule out."""
+    left, right = (texts.select(F.col("hash").alias(side), F.struct("size", "sketch").alias(f"own_{side}")) for side in "ab")
+    sizes = [F.col(f"own_{side}.size") for side in "ab"]
+    differing = sum(
+        (F.bit_count(F.col("own_a.sketch")[at].bitwiseXOR(F.col("own_b.sketch")[at])) for at in range(SKETCH_BITS // 64)), F.lit(0)
+    )
+    near = (F.least(*sizes) >= F.greatest(*sizes) * SIMILARITY - 1e-6) & (differing <= (sizes[0] + sizes[1]) * APART_SHARE + 1e-6)
+    return materialize(pairs.join(left, "a").join(right, "b").where(near).select("a", "b"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs whose exact similarity is high enough."""
 
@@ -282,9 +333,10 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     def compared(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype="float64")
 
-    joined = pairs.join(texts.select(F.col("hash").alias("a"), F.col("paragraph").alias("left")), "a").join(
-        texts.select(F.col("hash").alias("b"), F.col("paragraph").alias("right")), "b"
-    )
+    likely = _likely(pairs, texts)
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+    read = texts.select("hash", "paragraph").join(broadcast_if_small(wanted), "hash", "left_semi")
+    joined = likely.join(read.toDF("a", "left"), "a").join(read.toDF("b", "right"), "b")
     return materialize(joined.where(compared("left", "right") >= SIMILARITY).select("a", "b"))
 
 

@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stockledger.llm import passage_repeats
@@ -94,6 +96,40 @@ def test_no_link_is_lost_among_many_similar_paragraphs(spark):
     assert [near.get(n, n) for n in range(len(texts))] == expected
 
 
+def test_long_paragraphs_that_are_not_similar_enough_are_ruled_out_without_their_texts(spark):
+    texts, expected = [], set()
+    for n in range(40):
+        original = prose(400).split()
+        # With 13 new words of 400 a pair is not similar enough, with 6 it is.
+        n_changed = 13 if n % 2 else 6
+        changed = [f"new{n}x{at}" if at % 30 == 15 and at // 30 < n_changed else word for at, word in enumerate(original)]
+        texts += [" ".join(original), " ".join(changed)]
+        if similarity(*texts[-2:]) >= SIMILARITY:
+            expected.add((2 * n, 2 * n + 1))
+    assert len(expected) == 20
+    rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    lines = paragraphs_of(read_texts(rows))
+    keys = {r.hash: r.key for r in lines.collect()}
+    measured = passage_repeats._paragraph_texts(rows, lines, lines.select("hash").distinct())
+    no_groups = spark.createDataFrame([], "node long, component long")
+    pairs = passage_repeats._pairs_between_groups(measured, passage_repeats._rare_shingles(measured), no_groups)
+    assert {tuple(sorted((keys[r.a], keys[r.b]))) for r in pairs.collect()} == expected
+    every = spark.createDataFrame([(a, b) for a, b in combinations(keys, 2)], "a long, b long")
+    assert {tuple(sorted((keys[r.a], keys[r.b]))) for r in passage_repeats._likely(every, measured).collect()} == expected
+
+
+def test_texts_read_together_have_the_units_of_each_alone(monkeypatch):
+    texts = [prose(length) + "\n" + prose(60) for length in (0, 5, 51, 300, 20)] + [None, "", "a b", prose(49), prose(50)]
+    keys = pa.array(range(len(texts)))
+    together = passage_repeats.units_of(keys, pa.array(texts), passage_repeats.WordHashes())
+    monkeypatch.setattr(passage_repeats, "WORDS_AT_ONCE", 0)
+    assert together.equals(passage_repeats.units_of(keys, pa.array(texts), passage_repeats.WordHashes()))
+    # The first place of the smallest hash, also where it repeats.
+    hashes = np.array(random.choices(range(9), k=200), dtype=np.uint64)
+    windows = [hashes[at : at + passage_repeats.WINDOW].argmin() + at for at in range(len(hashes) - passage_repeats.WINDOW + 1)]
+    assert passage_repeats.least_places(hashes).tolist() == windows
+
+
 def similar_keys(rows):
     """Similar paragraphs of one-line texts as pairs of keys."""
     lines = paragraphs_of(read_texts(rows))
